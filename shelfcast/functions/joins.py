@@ -27,3 +27,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (a NULL key is its own group).
+
+    Spark plans ``<=>`` conditions as ordinary hash or sort-merge join keys.
+    """
+    if not keys:
+        raise ValueError("join_null_safe needs at least one key")
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        part = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = part if cond is None else cond & part
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
