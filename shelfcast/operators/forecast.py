@@ -3,13 +3,13 @@
 The model is the additive decomposable form of Taylor & Letham, "Forecasting at
 Scale" (The American Statistician 72(1), 2018):
 
-    y(t) = m + k t + sum_j delta_j * max(t - s_j, 0) + yearly(t) + weekly(t) + noise
+    y(t) = offset + growth * t + sum_j delta_j * max(t - s_j, 0) + yearly(t) + weekly(t) + noise
 
 with time scaled to [0, 1] over the history, 25 potential changepoints ``s_j``
 spread over the first 80% of the observations, yearly Fourier terms of order 10
 (period 365.25 days) and weekly terms of order 3 (when the history spans at
-least two weeks). Coefficients get Gaussian priors (variance 25 for ``m`` and
-``k``, ``2 * 0.05**2`` for changepoint deltas, 100 for seasonal terms) and the
+least two weeks). Coefficients get Gaussian priors (variance 25 for ``offset`` and
+``growth``, ``2 * 0.05**2`` for changepoint deltas, 100 for seasonal terms) and the
 MAP estimate is a ridge solve, iterated a few rounds with the noise variance
 re-estimated from the residuals.
 
@@ -59,8 +59,8 @@ PARAM_FIELDS = [
     T.StructField("last_ds", T.DateType()),
     T.StructField("t_span", T.DoubleType()),
     T.StructField("y_scale", T.DoubleType()),
-    T.StructField("k", T.DoubleType()),
-    T.StructField("m", T.DoubleType()),
+    T.StructField("growth", T.DoubleType()),
+    T.StructField("offset", T.DoubleType()),
     T.StructField("changepoints", T.ArrayType(T.DoubleType())),
     T.StructField("deltas", T.ArrayType(T.DoubleType())),
     T.StructField("yearly", T.ArrayType(T.DoubleType())),
@@ -134,8 +134,8 @@ def fit_series(ds: np.ndarray, y: np.ndarray) -> dict | None:
         "last_ds": pd.Timestamp(ds[-1]).date(),
         "t_span": span,
         "y_scale": scale,
-        "k": float(beta[1]),
-        "m": float(beta[0]),
+        "growth": float(beta[1]),
+        "offset": float(beta[0]),
         "changepoints": [float(c) for c in cps],
         "deltas": [float(d) for d in deltas],
         "yearly": [float(v) for v in seasonal[:2 * YEARLY_ORDER]],
@@ -171,7 +171,13 @@ def fit_models(series: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
         group_keys = ["_series"]
     key_fields = [data.schema[k] for k in group_keys]
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in key_fields] + PARAM_FIELDS)
-    params = (data.select(*group_keys, "ds", F.col("y").cast("double").alias("y"))
+    # Fits are CPU-bound Python work on tiny inputs: spread the series over a fixed
+    # number of tasks by key (adaptive execution would otherwise merge the small
+    # shuffle into a few partitions and run the fits serially).
+    spark = series.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = data.select(*group_keys, "ds", F.col("y").cast("double").alias("y"))
+    params = (rows.repartition(tasks, *group_keys)
               .groupBy(*group_keys).applyInPandas(_fit_group(group_keys), schema))
     return params.drop("_series") if not keys else params
 
@@ -208,7 +214,7 @@ def predict(params: DataFrame, frame: DataFrame, keys: tuple[str, ...] = (),
     days = F.datediff("ds", F.lit(EPOCH)).cast("double")
     bends = F.aggregate(F.zip_with("deltas", "changepoints", lambda d, s: d * F.greatest(t - s, F.lit(0.0))),
                         F.lit(0.0), lambda acc, x: acc + x)
-    trend = F.col("m") + F.col("k") * t + bends
+    trend = F.col("offset") + F.col("growth") * t + bends
     season = (_seasonal(F.col("yearly"), days, YEARLY_PERIOD, YEARLY_ORDER)
               + _seasonal(F.col("weekly"), days, WEEKLY_PERIOD, WEEKLY_ORDER))
     yhat = (trend + season) * F.col("y_scale")

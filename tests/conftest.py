@@ -44,6 +44,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", "4g"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
