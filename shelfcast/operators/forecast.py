@@ -29,10 +29,12 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import sys
 from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,6 +94,20 @@ def _changepoints(t: np.ndarray) -> np.ndarray:
     return t[idx[1:]]
 
 
+def _design(days: np.ndarray, first_day: float, span: float, cps: np.ndarray, weekly_order: int) -> np.ndarray:
+    t = (days - first_day) / span
+    return np.column_stack([
+        np.ones_like(t), t,
+        np.maximum(t[:, None] - cps[None, :], 0.0) if len(cps) else np.zeros((len(t), 0)),
+        _fourier(days, YEARLY_PERIOD, YEARLY_ORDER),
+        _fourier(days, WEEKLY_PERIOD, weekly_order),
+    ])
+
+
+def _epoch_days(ds: np.ndarray) -> np.ndarray:
+    return (ds - np.datetime64(EPOCH, "D")).astype(np.int64).astype(float)
+
+
 def fit_series(ds: np.ndarray, y: np.ndarray) -> dict | None:
     """Fit one series (``ds`` as datetime64[D], ``y`` float); None if under two days."""
     keep = ~np.isnan(y)
@@ -100,19 +116,14 @@ def fit_series(ds: np.ndarray, y: np.ndarray) -> dict | None:
     ds, y = ds[order], y[order]
     if len(ds) < 2:
         return None
-    days = (ds - np.datetime64(EPOCH, "D")).astype(np.int64).astype(float)
+    days = _epoch_days(ds)
     span = float(days[-1] - days[0]) or 1.0
     t = (days - days[0]) / span
     scale = float(np.max(np.abs(y))) or 1.0
     ys = y / scale
     cps = _changepoints(t)
     weekly_order = WEEKLY_ORDER if span >= 14 else 0
-    x = np.column_stack([
-        np.ones_like(t), t,
-        np.maximum(t[:, None] - cps[None, :], 0.0) if len(cps) else np.zeros((len(t), 0)),
-        _fourier(days, YEARLY_PERIOD, YEARLY_ORDER),
-        _fourier(days, WEEKLY_PERIOD, weekly_order),
-    ])
+    x = _design(days, days[0], span, cps, weekly_order)
     prior = np.concatenate([[PRIOR_TREND, PRIOR_TREND], np.full(len(cps), PRIOR_DELTA),
                             np.full(2 * YEARLY_ORDER + 2 * weekly_order, PRIOR_SEASONAL)])
     xtx, xty = x.T @ x, x.T @ ys
@@ -147,6 +158,27 @@ def fit_series(ds: np.ndarray, y: np.ndarray) -> dict | None:
     }
 
 
+def score_series(params: dict, ds: np.ndarray, width: float = BAND_WIDTH) -> tuple[np.ndarray, ...]:
+    """Point estimate and band for dates ``ds`` (datetime64[D]) from fitted parameters."""
+    days = _epoch_days(ds)
+    first_day = float(_epoch_days(np.array([np.datetime64(params["first_ds"], "D")]))[0])
+    cps = np.asarray(params["changepoints"], dtype=float)
+    x = _design(days, first_day, params["t_span"], cps, WEEKLY_ORDER)
+    beta = np.concatenate([[params["offset"], params["growth"]], params["deltas"], params["yearly"],
+                           params["weekly"]])
+    yhat = (x @ beta) * params["y_scale"]
+    h = np.maximum((days - first_day) / params["t_span"] - 1.0, 0.0)
+    trend_sd = params["y_scale"] * np.sqrt(params["trend_rate_var"] * h ** 3) * NormalDist().inv_cdf(0.5 + width / 2)
+    lower = np.sqrt(params["band_low"] ** 2 + trend_sd ** 2)
+    upper = np.sqrt(params["band_high"] ** 2 + trend_sd ** 2)
+    return yhat, yhat - lower, yhat + upper
+
+
+# The per-series fit runs in Python workers; ship this module's code with each
+# task so executors need no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _fit_group(keys: list[str]):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         ds = pd.to_datetime(pdf["ds"]).to_numpy(dtype="datetime64[D]")
@@ -159,27 +191,55 @@ def _fit_group(keys: list[str]):
     return fit
 
 
+def _forecast_group(keys: list[str], periods: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        ds = pd.to_datetime(pdf["ds"]).to_numpy(dtype="datetime64[D]")
+        params = fit_series(ds, pdf["y"].to_numpy(dtype=float))
+        if params is None:
+            return pd.DataFrame(columns=keys + PREDICTION_COLUMNS)
+        history = np.unique(ds)
+        future = history[-1] + np.arange(1, periods + 1).astype("timedelta64[D]")
+        dates = np.concatenate([history, future])
+        yhat, lower, upper = score_series(params, dates)
+        out = pd.DataFrame({"ds": dates.astype("datetime64[D]").astype(object),
+                            "is_future": np.arange(len(dates)) >= len(history),
+                            "yhat": yhat, "yhat_lower": lower, "yhat_upper": upper})
+        for k in keys:
+            out.insert(0, k, pdf[k].iloc[0])
+        return out[keys + PREDICTION_COLUMNS]
+    return run
+
+
+PREDICTION_COLUMNS = ["ds", "is_future", "yhat", "yhat_lower", "yhat_upper"]
+
+
 # --- Spark side ----------------------------------------------------------------
 
 
 def fit_models(series: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """One parameter row per series of ``(*keys, ds, y)``; series under two days are skipped."""
-    data = series.where(F.col("ds").isNotNull() & F.col("y").isNotNull())
+    group_keys, data = _grouped_input(series.where(F.col("y").isNotNull()), keys)
+    schema = T.StructType([T.StructField(k, data.schema[k].dataType, True) for k in group_keys] + PARAM_FIELDS)
+    params = data.groupBy(*group_keys).applyInPandas(_fit_group(group_keys), schema)
+    return params.drop("_series") if not keys else params
+
+
+def _grouped_input(series: DataFrame, keys: tuple[str, ...]) -> tuple[list[str], DataFrame]:
+    """Series rows with a non-NULL date, spread over a fixed number of tasks by series key.
+
+    Fits are CPU-bound Python work on small inputs, so adaptive execution must not
+    merge the shuffle into a few partitions: an explicit repartition keeps one
+    task per core (or per shuffle partition on a cluster).
+    """
+    data = series.where(F.col("ds").isNotNull())
     group_keys = list(keys)
     if not group_keys:
         data = data.withColumn("_series", F.lit(0))
         group_keys = ["_series"]
-    key_fields = [data.schema[k] for k in group_keys]
-    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in key_fields] + PARAM_FIELDS)
-    # Fits are CPU-bound Python work on tiny inputs: spread the series over a fixed
-    # number of tasks by key (adaptive execution would otherwise merge the small
-    # shuffle into a few partitions and run the fits serially).
     spark = series.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = data.select(*group_keys, "ds", F.col("y").cast("double").alias("y"))
-    params = (rows.repartition(tasks, *group_keys)
-              .groupBy(*group_keys).applyInPandas(_fit_group(group_keys), schema))
-    return params.drop("_series") if not keys else params
+    return group_keys, rows.repartition(tasks, *group_keys)
 
 
 def future_frame(series: DataFrame, keys: tuple[str, ...] = (), periods: int = HORIZON_DAYS) -> DataFrame:
@@ -232,10 +292,20 @@ def forecast(series: DataFrame, keys: tuple[str, ...] = (), periods: int = HORIZ
              params: DataFrame | None = None) -> DataFrame:
     """History and ``periods`` future days per series: ``(*keys, ds, is_future, yhat, band)``.
 
-    Series without a fitted model (under two days) produce no rows.
+    Without ``params`` each series is fitted and scored in the same Python
+    group (one shuffle, vectorised scoring). With a stored parameter table the
+    dates are scored by Spark expressions instead. Series without a model
+    (under two days) produce no rows.
     """
-    params = params if params is not None else fit_models(series, keys)
-    return predict(params, future_frame(series, keys, periods), keys)
+    if params is not None:
+        return predict(params, future_frame(series, keys, periods), keys)
+    group_keys, data = _grouped_input(series, keys)
+    schema = T.StructType([data.schema[k] for k in group_keys] + [
+        T.StructField("ds", T.DateType()), T.StructField("is_future", T.BooleanType()),
+        T.StructField("yhat", T.DoubleType()), T.StructField("yhat_lower", T.DoubleType()),
+        T.StructField("yhat_upper", T.DoubleType())])
+    out = data.groupBy(*group_keys).applyInPandas(_forecast_group(group_keys, periods), schema)
+    return out.drop("_series") if not keys else out
 
 
 def as_gold(pred: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:

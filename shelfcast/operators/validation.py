@@ -27,11 +27,6 @@ from . import cleaning
 VIOLATION_COLS = ["target", "rule", "key_text"]
 
 
-def _rows(df: DataFrame, target: str, rule: str) -> DataFrame:
-    return df.select(F.lit(target).alias("target"), F.lit(rule).alias("rule"),
-                     F.col("_key_text").alias("key_text"))
-
-
 def _too_long(cols: dict[str, int]):
     out = F.lit(False)
     for c, limit in cols.items():
@@ -39,18 +34,6 @@ def _too_long(cols: dict[str, int]):
     return out
 
 
-def _duplicates(delta: DataFrame, key: str) -> DataFrame:
-    """Delta rows whose id occurs in two or more rows of the delta.
-
-    Ids are counted with a partial aggregate and the (usually tiny) set of
-    repeated ids is semi-joined back, so a heavily repeated id never forms one
-    oversized group; adaptive execution broadcasts that set when it is small.
-    """
-    repeated = (delta.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select(key))
-    return delta.join(repeated, key, "left_semi")
-
-
 class Deltas:
     """The five deltas of one staging batch against the current star."""
 
@@ -73,67 +56,95 @@ class Deltas:
         }
 
 
+def _rule_rows(delta: DataFrame, target: str, rules: list[tuple[str, object]]) -> DataFrame:
+    """Evaluate several rules in one pass: one output row per (delta row, broken rule)."""
+    broken = F.filter(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in rules]), lambda r: r.isNotNull())
+    return delta.select(F.lit(target).alias("target"), F.explode(broken).alias("rule"),
+                        F.col("_key_text").alias("key_text"))
+
+
+def _with_repeat_flag(delta: DataFrame, key: str) -> DataFrame:
+    """Flag delta rows whose id occurs in two or more delta rows.
+
+    Ids are counted with a partial aggregate and only the repeated ones are
+    joined back, so a heavily repeated id never forms one oversized group;
+    adaptive execution broadcasts the repeated-id set when it is small.
+    """
+    repeated = (delta.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                .select(key, F.lit(True).alias("_repeated")))
+    return delta.join(repeated, key, "left")
+
+
 def constraint_violations(d: Deltas) -> DataFrame:
     """One row per offending staged row and rule: ``(target, rule, key_text)``."""
     t = d.tables
-    parts = [
+    null_keys = [
         # Keys that are NULL or do not parse, counted on the staged rows.
-        _rows(t.stg_products.where(parse_int("product_id", 64).isNull())
-              .withColumn("_key_text", F.col("product_id")), "products", "null_key"),
-        _rows(t.stg_stores.where(parse_int("store_id", 64).isNull())
-              .withColumn("_key_text", F.col("store_id")), "stores", "null_key"),
-        _rows(cleaning.clean_inventory(t.stg_inventory)
-              .where(F.col("store_id").isNull() | F.col("product_id").isNull()), "inventory", "null_key"),
-        _rows(t.stg_sales.where(parse_int("sale_id", 64).isNull())
-              .withColumn("_key_text", F.col("sale_id")), "sales", "null_key"),
-        _rows(t.stg_calendar.where(parse_date("date").isNull())
-              .withColumn("_key_text", F.col("date")), "calendar", "null_key"),
-        # Duplicate ids inside a delta.
-        _rows(_duplicates(d.products, "product_id"), "products", "duplicate_key"),
-        _rows(_duplicates(d.stores, "store_id"), "stores", "duplicate_key"),
-        _rows(_duplicates(d.sales, "sale_id"), "sales", "duplicate_key"),
-        # NOT NULL names and text lengths.
-        _rows(d.products.where(F.col("product_name").isNull()), "products", "null_name"),
-        _rows(d.stores.where(F.col("store_name").isNull()), "stores", "null_name"),
-        _rows(d.products.where(_too_long({"product_name": NAME_MAX, "product_category": ATTRIBUTE_MAX})),
-              "products", "too_long"),
-        _rows(d.stores.where(_too_long({"store_name": NAME_MAX, "store_city": ATTRIBUTE_MAX,
-                                        "store_location": ATTRIBUTE_MAX})), "stores", "too_long"),
-        # Values present in staging that did not parse.
-        _rows(d.products.where("_bad_cast"), "products", "bad_cast"),
-        _rows(d.stores.where("_bad_cast"), "stores", "bad_cast"),
-        _rows(d.inventory.where("_bad_cast"), "inventory", "bad_cast"),
-        _rows(d.sales.where("_bad_cast"), "sales", "bad_cast"),
+        t.stg_products.where(parse_int("product_id", 64).isNull())
+        .select(F.lit("products").alias("target"), F.col("product_id").alias("key_text")),
+        t.stg_stores.where(parse_int("store_id", 64).isNull())
+        .select(F.lit("stores").alias("target"), F.col("store_id").alias("key_text")),
+        cleaning.clean_inventory(t.stg_inventory).where(F.col("store_id").isNull() | F.col("product_id").isNull())
+        .select(F.lit("inventory").alias("target"), F.col("_key_text").alias("key_text")),
+        t.stg_sales.where(parse_int("sale_id", 64).isNull())
+        .select(F.lit("sales").alias("target"), F.col("sale_id").alias("key_text")),
+        t.stg_calendar.where(parse_date("date").isNull())
+        .select(F.lit("calendar").alias("target"), F.col("date").alias("key_text")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = None
+    for part in null_keys:
+        part = part.select("target", F.lit("null_key").alias("rule"), "key_text")
+        out = part if out is None else out.unionByName(part)
+    repeated = F.coalesce(F.col("_repeated"), F.lit(False))
+    products = _rule_rows(_with_repeat_flag(d.products, "product_id"), "products", [
+        ("duplicate_key", repeated),
+        ("null_name", F.col("product_name").isNull()),
+        ("too_long", _too_long({"product_name": NAME_MAX, "product_category": ATTRIBUTE_MAX})),
+        ("bad_cast", F.col("_bad_cast")),
+    ])
+    stores = _rule_rows(_with_repeat_flag(d.stores, "store_id"), "stores", [
+        ("duplicate_key", repeated),
+        ("null_name", F.col("store_name").isNull()),
+        ("too_long", _too_long({"store_name": NAME_MAX, "store_city": ATTRIBUTE_MAX,
+                                "store_location": ATTRIBUTE_MAX})),
+        ("bad_cast", F.col("_bad_cast")),
+    ])
+    inventory = _rule_rows(d.inventory, "inventory", [("bad_cast", F.col("_bad_cast"))])
+    sales = _rule_rows(_with_repeat_flag(d.sales, "sale_id"), "sales", [
+        ("duplicate_key", repeated), ("bad_cast", F.col("_bad_cast"))])
+    for part in (products, stores, inventory, sales):
+        out = out.unionByName(part)
     return out
 
 
-def _orphans(child: DataFrame, column: str, parents: DataFrame, source: str) -> DataFrame:
-    ids = (child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("key_value"))
-           .agg(F.count(F.lit(1)).alias("n_rows")))
-    missing = ids.join(parents.select(F.col(column).alias("key_value")), "key_value", "left_anti")
-    return missing.select(F.lit(source).alias("source"), F.lit(column).alias("column_name"),
-                          F.col("key_value").cast("bigint").alias("key_value"), "n_rows")
-
-
 def orphan_keys(d: Deltas) -> DataFrame:
-    """Store and product ids without a parent, per child source and column."""
+    """Store and product ids without a parent, per child source and column.
+
+    All children are stacked into ``(source, column_name, key_value)`` and
+    counted in one partial aggregate, then anti-joined once with the parent ids
+    (existing dimension rows plus the batch's new ones).
+    """
     t = d.tables
-    stores = t.dim_stores.select("store_id").unionByName(d.stores.select("store_id")).distinct()
-    products = t.dim_products.select("product_id").unionByName(d.products.select("product_id")).distinct()
-    children = [
-        ("stg_sales", d.sales), ("stg_inventory", d.inventory), ("fact_sales", t.fact_sales),
-        ("fact_inventory", t.fact_inventory), ("reorder_requests", t.reorder_requests),
-    ]
-    out = None
+    children = [("stg_sales", d.sales), ("stg_inventory", d.inventory), ("fact_sales", t.fact_sales),
+                ("fact_inventory", t.fact_inventory), ("reorder_requests", t.reorder_requests)]
+    stacked = None
     for source, child in children:
-        for column, parents in (("store_id", stores), ("product_id", products)):
-            part = _orphans(child, column, parents, source)
-            out = part if out is None else out.unionByName(part)
-    return out
+        part = child.select(F.lit(source).alias("source"), F.explode(F.array(
+            F.struct(F.lit("store_id").alias("column_name"), F.col("store_id").cast("bigint").alias("key_value")),
+            F.struct(F.lit("product_id").alias("column_name"), F.col("product_id").cast("bigint").alias("key_value")),
+        )).alias("k")).select("source", "k.column_name", "k.key_value")
+        stacked = part if stacked is None else stacked.unionByName(part)
+    ids = (stacked.where(F.col("key_value").isNotNull())
+           .groupBy("source", "column_name", "key_value").agg(F.count(F.lit(1)).alias("n_rows")))
+    parents = (t.dim_stores.select(F.lit("store_id").alias("column_name"), F.col("store_id").alias("key_value"))
+               .unionByName(d.stores.select(F.lit("store_id").alias("column_name"),
+                                            F.col("store_id").alias("key_value")))
+               .unionByName(t.dim_products.select(F.lit("product_id").alias("column_name"),
+                                                  F.col("product_id").alias("key_value")))
+               .unionByName(d.products.select(F.lit("product_id").alias("column_name"),
+                                              F.col("product_id").alias("key_value"))))
+    return ids.join(parents, ["column_name", "key_value"], "left_anti") \
+        .select("source", "column_name", "key_value", "n_rows")
 
 
 def batch_summary(d: Deltas, violations: DataFrame, orphans: DataFrame) -> DataFrame:

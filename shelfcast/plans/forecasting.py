@@ -91,8 +91,7 @@ def run_company_forecast(spark: SparkSession, root: str, run_ts: dt.datetime | N
         return CompanyForecast(empty, None, False)
     work = run_dir(spark, "company-forecast")
     series = _saved(series, f"{work}/series")
-    params = _saved(fc.fit_models(series), f"{work}/params")
-    pred = _saved(fc.forecast(series, params=params), f"{work}/prediction")
+    pred = _saved(fc.forecast(series), f"{work}/prediction")
     gold = fc.as_gold(pred)
     metrics = fc.forecast_metrics(fc.forecast_errors(pred.where(~F.col("is_future")), series), run_ts=run_ts)
     metrics = metrics.select("mae", "mape", "rmse", "accuracy", "last_run")
@@ -114,10 +113,9 @@ def company_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _per_series(spark: SparkSession, series: DataFrame, keys: tuple[str, ...], job: str) -> DataFrame:
-    work = run_dir(spark, job)
-    series = _saved(series, f"{work}/series")
-    params = _saved(fc.fit_models(series, keys), f"{work}/params")
-    return fc.as_gold(fc.forecast(series, keys, params=params), keys)
+    """Fit and score every series in one pass; the predictions are stored once."""
+    pred = _saved(fc.forecast(series, keys), run_dir(spark, job) + "/prediction")
+    return fc.as_gold(pred, keys)
 
 
 def forecast_per_category(spark: SparkSession, root: str) -> DataFrame:
@@ -142,11 +140,10 @@ def forecast_vs_actual_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Fitted against actual daily units per category over the history."""
     t = Tables(spark, root)
     series = sl.daily_series_by_category(t.fact_sales, t.dim_products)
+    keys = ("product_category",)
     work = run_dir(spark, "fit-vs-actual")
     series = _saved(series, f"{work}/series")
-    keys = ("product_category",)
-    params = _saved(fc.fit_models(series, keys), f"{work}/params")
-    fitted_days = fc.predict(params, series.select(*keys, "ds"), keys)
+    fitted_days = _saved(fc.forecast(series, keys).where(~F.col("is_future")), f"{work}/fitted")
     joined = join_null_safe(series, fitted_days.select(*keys, "ds", "yhat"), [*keys, "ds"], "left")
     return joined.select("product_category", "ds", F.col("y").alias("actual_units"),
                          F.col("yhat").alias("fitted_units"))

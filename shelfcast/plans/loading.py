@@ -126,6 +126,99 @@ def ignored_sale_changes(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.ignored_sale_changes(t.stg_sales, t.fact_sales)
 
 
+_INVENTORY_DELTA_SQL = f"""
+SELECT * FROM (
+  SELECT {sql_int('store_id', 64)} AS store_id, {sql_int('product_id', 64)} AS product_id,
+         {sql_int('stock_on_hand')} AS stock_on_hand, stock_on_hand AS raw_stock
+  FROM stg_inventory) c
+WHERE store_id IS NOT NULL AND product_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM fact_inventory f WHERE f.store_id = c.store_id AND f.product_id = c.product_id)
+"""
+
+_PRODUCT_DELTA_SQL = f"""
+SELECT product_id, product_name, product_category, product_cost, product_price,
+       MIN(raw_id) AS key_text, bool_or(bad) AS bad
+FROM (SELECT {sql_int('product_id', 64)} AS product_id, product_name, product_category,
+             {sql_money('product_cost')} AS product_cost, {sql_money('product_price')} AS product_price,
+             product_id AS raw_id,
+             (product_cost IS NOT NULL AND {sql_money('product_cost')} IS NULL)
+             OR (product_price IS NOT NULL AND {sql_money('product_price')} IS NULL) AS bad
+      FROM stg_products) c
+WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM dim_products)
+GROUP BY product_id, product_name, product_category, product_cost, product_price
+"""
+
+_STORE_DELTA_SQL = f"""
+SELECT store_id, store_name, store_city, store_location, store_open_date,
+       MIN(raw_id) AS key_text, bool_or(bad) AS bad
+FROM (SELECT {sql_int('store_id', 64)} AS store_id, store_name, store_city, store_location,
+             {sql_date('store_open_date')} AS store_open_date, store_id AS raw_id,
+             store_open_date IS NOT NULL AND {sql_date('store_open_date')} IS NULL AS bad
+      FROM stg_stores) c
+WHERE store_id IS NOT NULL AND store_id NOT IN (SELECT store_id FROM dim_stores)
+GROUP BY store_id, store_name, store_city, store_location, store_open_date
+"""
+
+_SALES_DELTA_SQL = f"""
+SELECT * FROM (
+  SELECT {sql_int('sale_id', 64)} AS sale_id, sale_id AS raw_id,
+         (date IS NOT NULL AND {sql_date('date')} IS NULL)
+         OR (store_id IS NOT NULL AND {sql_int('store_id', 64)} IS NULL)
+         OR (product_id IS NOT NULL AND {sql_int('product_id', 64)} IS NULL)
+         OR (units IS NOT NULL AND {sql_int('units')} IS NULL) AS bad,
+         {sql_int('store_id', 64)} AS store_id, {sql_int('product_id', 64)} AS product_id
+  FROM stg_sales) c
+WHERE sale_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM fact_sales f WHERE f.sale_id = c.sale_id)
+"""
+
+FIND_CONSTRAINT_VIOLATIONS_SQL = f"""
+WITH pd AS ({_PRODUCT_DELTA_SQL}), sd AS ({_STORE_DELTA_SQL}), id AS ({_INVENTORY_DELTA_SQL}),
+sa AS ({_SALES_DELTA_SQL})
+SELECT 'products' AS target, 'null_key' AS rule, product_id AS key_text FROM stg_products
+WHERE {sql_int('product_id', 64)} IS NULL
+UNION ALL SELECT 'stores', 'null_key', store_id FROM stg_stores WHERE {sql_int('store_id', 64)} IS NULL
+UNION ALL SELECT 'inventory', 'null_key', coalesce(store_id, '') || '|' || coalesce(product_id, '')
+FROM stg_inventory WHERE {sql_int('store_id', 64)} IS NULL OR {sql_int('product_id', 64)} IS NULL
+UNION ALL SELECT 'sales', 'null_key', sale_id FROM stg_sales WHERE {sql_int('sale_id', 64)} IS NULL
+UNION ALL SELECT 'calendar', 'null_key', date FROM stg_calendar WHERE {sql_date('date')} IS NULL
+UNION ALL SELECT 'products', 'duplicate_key', key_text FROM pd
+WHERE product_id IN (SELECT product_id FROM pd GROUP BY product_id HAVING COUNT(*) > 1)
+UNION ALL SELECT 'stores', 'duplicate_key', key_text FROM sd
+WHERE store_id IN (SELECT store_id FROM sd GROUP BY store_id HAVING COUNT(*) > 1)
+UNION ALL SELECT 'sales', 'duplicate_key', raw_id FROM sa
+WHERE sale_id IN (SELECT sale_id FROM sa GROUP BY sale_id HAVING COUNT(*) > 1)
+UNION ALL SELECT 'products', 'null_name', key_text FROM pd WHERE product_name IS NULL
+UNION ALL SELECT 'stores', 'null_name', key_text FROM sd WHERE store_name IS NULL
+UNION ALL SELECT 'products', 'too_long', key_text FROM pd
+WHERE length(product_name) > 255 OR length(product_category) > 100
+UNION ALL SELECT 'stores', 'too_long', key_text FROM sd
+WHERE length(store_name) > 255 OR length(store_city) > 100 OR length(store_location) > 100
+UNION ALL SELECT 'products', 'bad_cast', key_text FROM pd WHERE bad
+UNION ALL SELECT 'stores', 'bad_cast', key_text FROM sd WHERE bad
+UNION ALL SELECT 'inventory', 'bad_cast', CAST(store_id AS VARCHAR) || '|' || CAST(product_id AS VARCHAR)
+FROM id WHERE raw_stock IS NOT NULL AND stock_on_hand IS NULL
+UNION ALL SELECT 'sales', 'bad_cast', raw_id FROM sa WHERE bad
+"""
+
+FIND_ORPHAN_KEYS_SQL = f"""
+WITH pd AS ({_PRODUCT_DELTA_SQL}), sd AS ({_STORE_DELTA_SQL}), id AS ({_INVENTORY_DELTA_SQL}),
+sa AS ({_SALES_DELTA_SQL}),
+stores AS (SELECT store_id FROM dim_stores UNION SELECT store_id FROM sd),
+products AS (SELECT product_id FROM dim_products UNION SELECT product_id FROM pd),
+children AS (
+  SELECT 'stg_sales' AS source, store_id, product_id FROM sa
+  UNION ALL SELECT 'stg_inventory', store_id, product_id FROM id
+  UNION ALL SELECT 'fact_sales', store_id, product_id FROM fact_sales
+  UNION ALL SELECT 'fact_inventory', store_id, product_id FROM fact_inventory
+  UNION ALL SELECT 'reorder_requests', store_id, product_id FROM reorder_requests)
+SELECT source, 'store_id' AS column_name, store_id AS key_value, COUNT(*) AS n_rows FROM children
+WHERE store_id IS NOT NULL AND store_id NOT IN (SELECT store_id FROM stores) GROUP BY 1, 2, 3
+UNION ALL
+SELECT source, 'product_id', product_id, COUNT(*) FROM children
+WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products) GROUP BY 1, 2, 3
+"""
+
+
 def find_constraint_violations(spark: SparkSession, root: str,
                                run_ts: dt.datetime = BATCH_RUN_TS) -> DataFrame:
     """Staged rows that would break a key, not-null, length or type rule of the star."""

@@ -7,11 +7,15 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+# The library is imported from the repository itself (no install needed).
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 
 def _data_dir() -> str:
     value = os.environ.get("TEST_DATA_DIR")

@@ -99,3 +99,15 @@ def test_fit_does_not_depend_on_partitioning(spark):
     assert one.keys() == many.keys()
     for k in one:
         assert one[k] == pytest.approx(many[k], rel=1e-9)
+
+
+def test_stored_parameters_score_like_the_fused_pass(spark):
+    series = spark.createDataFrame(planted(300, key="a") + planted(200, key="b", seed=5), "k string, ds date, y double")
+    fused = {(r.k, r.ds): r for r in fc.forecast(series, ("k",)).collect()}
+    stored = {(r.k, r.ds): r for r in fc.forecast(series, ("k",), params=fc.fit_models(series, ("k",))).collect()}
+    assert fused.keys() == stored.keys()
+    for key, a in fused.items():
+        b = stored[key]
+        assert a.is_future == b.is_future
+        for col in ("yhat", "yhat_lower", "yhat_upper"):
+            assert getattr(a, col) == pytest.approx(getattr(b, col), rel=1e-7, abs=1e-6)
