@@ -18,6 +18,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.ids import assign_ids
 from ..functions.parsing import failed_parse, parse_date, parse_int, parse_money
@@ -36,9 +37,33 @@ def _any(flags: list[Column]) -> Column:
     return out
 
 
-def new_rows(batch: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``batch`` whose typed key is not in ``target`` (reads only the key)."""
-    return batch.join(target.select(*keys), keys, "left_anti")
+def clean_currency(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Replace money text columns with exact ``decimal(18,2)`` amounts (NULL when unusable)."""
+    return df.withColumns({c: parse_money(c) for c in cols})
+
+
+def clean_dates(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Replace ISO or month-first date text columns with dates (NULL when unusable)."""
+    return df.withColumns({c: parse_date(c) for c in cols})
+
+
+def new_rows(batch: DataFrame, target: DataFrame, keys: list[str], prune_range: bool = False) -> DataFrame:
+    """Rows of ``batch`` whose typed key is not in ``target`` (reads only the key).
+
+    With ``prune_range`` (for a large target and a single numeric key) the
+    target is first limited to the batch's key range, computed with one
+    aggregate over the (small) batch. The bounds reach
+    the target's scan as pushed filters, so Parquet row groups outside the range
+    are skipped and only ids inside it are shuffled for the anti-join.
+    """
+    target_keys = target.select(*keys)
+    if prune_range and len(keys) == 1 and isinstance(batch.schema[keys[0]].dataType, (T.LongType, T.IntegerType)):
+        k = keys[0]
+        lo, hi = batch.agg(F.min(k), F.max(k)).first()
+        if lo is None:
+            return batch
+        target_keys = target_keys.where(F.col(k).between(lo, hi))
+    return batch.join(target_keys, keys, "left_anti")
 
 
 def clean_money_values(stg_products: DataFrame) -> DataFrame:
@@ -140,7 +165,7 @@ def inventory_delta(stg: DataFrame, fact: DataFrame, run_ts: datetime) -> DataFr
 
 def sale_delta(stg: DataFrame, fact: DataFrame) -> DataFrame:
     cleaned = clean_sales(stg).where(F.col("sale_id").isNotNull())
-    return new_rows(cleaned, fact, ["sale_id"])
+    return new_rows(cleaned, fact, ["sale_id"], prune_range=True)
 
 
 def calendar_delta(stg: DataFrame, dim: DataFrame) -> DataFrame:
@@ -186,6 +211,10 @@ def ignored_sale_changes(stg: DataFrame, fact: DataFrame) -> DataFrame:
     """Re-delivered sales whose parsed values differ from the loaded row (ignored by the load)."""
     staged = clean_sales(stg).where(F.col("sale_id").isNotNull()).select(*SALE_COLS)
     loaded = fact.select(*[F.col(c).alias(f"loaded_{c}") if c != "sale_id" else F.col(c) for c in SALE_COLS])
+    lo, hi = staged.agg(F.min("sale_id"), F.max("sale_id")).first()
+    if lo is not None:
+        # Only loaded rows inside the staged id range can match; the bounds prune the scan.
+        loaded = loaded.where(F.col("sale_id").between(lo, hi))
     joined = staged.join(loaded, "sale_id")
     differs = ~_all_equal([(F.col(c), F.col(f"loaded_{c}")) for c in SALE_COLS if c != "sale_id"])
     return (joined.where(differs).groupBy("sale_id", F.col("loaded_units"))

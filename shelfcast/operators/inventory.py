@@ -32,23 +32,30 @@ def _anchor(sales: DataFrame, as_of) -> Column:
     return F.lit(as_of).cast("date")
 
 
-def window_units(sales: DataFrame, start: Column, end: Column) -> DataFrame:
-    """Units per (store, product) for sale dates in ``[start, end]``."""
-    in_window = sales.where((F.col("sale_date") >= start) & (F.col("sale_date") <= end))
-    return in_window.groupBy(*PAIR).agg(F.sum("units").cast("bigint").alias("units"))
+def window_units(sales: DataFrame, start: Column, end: Column | None = None) -> DataFrame:
+    """Units per (store, product) for sale dates in ``[start, end]`` (no upper bound when ``end`` is None)."""
+    cond = F.col("sale_date") >= start
+    if end is not None:
+        cond = cond & (F.col("sale_date") <= end)
+    return sales.where(cond).groupBy(*PAIR).agg(F.sum("units").cast("bigint").alias("units"))
+
+
+def _upper(anchor: Column, as_of) -> Column | None:
+    # Anchored on the latest sale date, every sale is on or before it already.
+    return None if as_of is None else anchor
 
 
 def trailing_units(sales: DataFrame, months: int = 1, as_of=None) -> DataFrame:
     """Units per (product, store) from ``months`` calendar months before the anchor."""
     anchor = _anchor(sales, as_of)
-    units = window_units(sales, F.add_months(anchor, -months), anchor)
+    units = window_units(sales, F.add_months(anchor, -months), _upper(anchor, as_of))
     return units.select("product_id", "store_id", F.col("units").alias("units_sold"))
 
 
 def weekly_velocity(sales: DataFrame, weeks: int = 4, as_of=None, with_units: bool = False) -> DataFrame:
     """Average weekly units per (store, product) over the last ``weeks`` weeks."""
     anchor = _anchor(sales, as_of)
-    units = window_units(sales, F.date_sub(anchor, 7 * weeks), anchor)
+    units = window_units(sales, F.date_sub(anchor, 7 * weeks), _upper(anchor, as_of))
     cols = ["store_id", "product_id", (F.col("units") / F.lit(float(weeks))).alias("avg_weekly_sales")]
     if with_units:
         cols.append(F.col("units").alias("window_units"))

@@ -117,6 +117,11 @@ def constraint_violations(d: Deltas) -> DataFrame:
     return out
 
 
+def orphan_rows(child: DataFrame, parent: DataFrame, keys: list[str]) -> DataFrame:
+    """Child rows whose non-NULL foreign key has no parent row (NULL keys pass)."""
+    return child.dropna(subset=keys).join(parent.select(*keys).distinct(), keys, "left_anti")
+
+
 def orphan_keys(d: Deltas) -> DataFrame:
     """Store and product ids without a parent, per child source and column.
 
