@@ -19,6 +19,7 @@ from .loading import BATCH_RUN_TS, run_star_batch
 log = logging.getLogger(__name__)
 
 HIGH_WATER_PROPERTY = "shelfcast.max_issued_request_id"
+RUN_PROPERTY = "shelfcast.refreshed_for_run"
 
 
 def publish_reorder_queue(spark: SparkSession, root: str, full_name: str, location: str,
@@ -28,10 +29,14 @@ def publish_reorder_queue(spark: SparkSession, root: str, full_name: str, locati
     The current queue is the catalog table when it exists, otherwise the
     ``reorder_requests`` table under ``root``. The new version is written in
     full, then the table is switched to it in one catalog step; the highest id
-    ever issued is kept as a table property so no id is handed out twice.
+    ever issued is kept as a table property so no id is handed out twice. A
+    queue already refreshed for the same ``run_ts`` is left as it is, so a
+    rerun of the same scheduled run changes nothing.
     """
     t = Tables(spark, root)
     exists = catalog.table_exists(spark, full_name)
+    if exists and catalog.table_property(spark, full_name, RUN_PROPERTY) == run_ts.isoformat():
+        return spark.table(full_name)
     current = spark.table(full_name) if exists else t.reorder_requests
     high_water = int(catalog.table_property(spark, full_name, HIGH_WATER_PROPERTY) or 0)
     suggestions = inv.reorder_suggestions(t.fact_inventory, t.fact_sales)
@@ -39,7 +44,8 @@ def publish_reorder_queue(spark: SparkSession, root: str, full_name: str, locati
     path = catalog.publish_version(new_queue, full_name, location)
     issued = spark.read.parquet(path).agg(F.max("request_id")).first()[0]
     mark = max(high_water, int(issued or 0))
-    spark.sql(f"ALTER TABLE {full_name} SET TBLPROPERTIES ('{HIGH_WATER_PROPERTY}'='{mark}')")
+    spark.sql(f"ALTER TABLE {full_name} SET TBLPROPERTIES "
+              f"('{HIGH_WATER_PROPERTY}'='{mark}', '{RUN_PROPERTY}'='{run_ts.isoformat()}')")
     return spark.table(full_name)
 
 

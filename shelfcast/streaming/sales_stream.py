@@ -159,6 +159,25 @@ def accepted_sales(spark: SparkSession, handles: StreamHandles) -> DataFrame:
                     "lowest.product_id", "lowest.units")
 
 
+def append_accepted(spark: SparkSession, handles: StreamHandles, fact_path: str) -> int:
+    """Append accepted rows whose sale id is not yet in the sales fact folder; returns rows added.
+
+    The anti-join on sale id makes this idempotent: running it again after a
+    crash or a resumed stream adds only what is still missing.
+    """
+    fact = spark.read.parquet(fact_path)
+    fresh = accepted_sales(spark, handles).join(fact.select("sale_id"), "sale_id", "left_anti")
+    fresh = fresh.select(*[F.col(c).cast(fact.schema[c].dataType) for c in fact.columns])
+    work = handles.decisions.rsplit("/", 1)[0] + "/_append"
+    fresh.write.mode("overwrite").parquet(work)
+    staged = spark.read.parquet(work)
+    n = staged.count()
+    if n:
+        staged.repartitionByRange(F.col("sale_date").asc_nulls_last()).sortWithinPartitions("sale_date") \
+            .write.mode("append").parquet(fact_path)
+    return n
+
+
 def quarantine(spark: SparkSession, handles: StreamHandles) -> DataFrame:
     """Every staged row that does not load, once per occurrence, raw texts and a reason."""
     raw = spark.read.parquet(handles.raw_log)

@@ -91,7 +91,10 @@ def test_queue_ids_are_never_reused_across_refreshes(spark, sf001):
     first_pending = {r.request_id for r in first if r.status == "Pending"}
     original_max = read_table(spark, sf001, "reorder_requests").agg(F.max("request_id")).first()[0]
     assert min(first_pending) > original_max
-    second = jobs.publish_reorder_queue(spark, sf001, name, location, TS).collect()
+    again = jobs.publish_reorder_queue(spark, sf001, name, location, TS).collect()
+    assert sorted(tuple(r) for r in again) == sorted(tuple(r) for r in first)
+    next_run = TS + dt.timedelta(days=1)
+    second = jobs.publish_reorder_queue(spark, sf001, name, location, next_run).collect()
     second_pending = {r.request_id for r in second if r.status == "Pending"}
     assert not (first_pending & second_pending)
     assert min(second_pending) > max(first_pending)
@@ -126,3 +129,33 @@ def test_create_star_tables_job_reports_input_schemas(spark, sf001):
                                ("dim_stores", "store_id"), ("dim_stores", "store_name"),
                                ("dim_calendar", "date"), ("fact_sales", "sale_id"),
                                ("fact_inventory", "inventory_id"), ("reorder_requests", "request_id")])
+
+
+def test_forecast_writes_nothing_without_sales(spark, sf001):
+    from shelfcast.plans import forecasting
+    root = _copy_star(spark, sf001)
+    empty = os.path.join(root, "fact_sales_empty")
+    read_table(spark, root, "fact_sales").limit(0).write.parquet(empty)
+    os.rename(os.path.join(root, "fact_sales"), os.path.join(root, "fact_sales_full"))
+    os.rename(empty, os.path.join(root, "fact_sales"))
+    gold = tempfile.mkdtemp(prefix="gold-")
+    result = forecasting.run_company_forecast(spark, root, TS, gold_location=gold, namespace="empty_forecast")
+    assert not result.published and result.forecast.count() == 0
+    assert os.listdir(gold) == []
+    assert not spark.catalog.tableExists("empty_forecast.gold_forecast")
+
+
+def test_nightly_rerun_after_success_changes_nothing(spark, sf001):
+    root = _copy_star(spark, sf001, _clean_batch())
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS nightly_test")
+    location = tempfile.mkdtemp(prefix="nightly-")
+    first = jobs.run_nightly(spark, root, TS, namespace="nightly_test", location=location)
+    assert first.loaded and first.forecast_published
+    queue = sorted(tuple(r) for r in first.queue.collect())
+    counts = {t: read_table(spark, root, t).count() for t in STAR}
+    second = jobs.run_nightly(spark, root, TS, namespace="nightly_test", location=location)
+    assert all(r.rows_new == 0 for r in second.load_summary.collect())
+    assert sorted(tuple(r) for r in second.queue.collect()) == queue
+    assert {t: read_table(spark, root, t).count() for t in STAR} == counts
+    gold = sorted(tuple(r) for r in spark.table("nightly_test.gold_forecast").collect())
+    assert len(gold) > 90

@@ -85,3 +85,16 @@ def test_store_daily_units_dedupes_by_sale_id(spark):
     # id 4's unknown store still counts (no dimension check); id 3's date and id 5's units are invalid.
     assert got == [(1, D(2024, 4, 1), 9, 1), (2, D(2024, 1, 15), 4, 1), (2, D(2024, 4, 1), 1, 1),
                    (9, D(2024, 4, 2), 1, 1)]
+
+
+def test_accepted_rows_are_appended_to_the_fact_once(spark):
+    stores, products, _ = _dims(spark)
+    fact_path = os.path.join(tempfile.mkdtemp(prefix="fact-"), "fact_sales")
+    spark.createDataFrame([(100, D(2024, 3, 1), 1, 10, 1)],
+                          "sale_id bigint, sale_date date, store_id bigint, product_id bigint, units int") \
+        .write.parquet(fact_path)
+    handles = ss.load_stream(_stream(spark, _stage(spark, FILES)), spark.read.parquet(fact_path), stores, products,
+                             tempfile.mkdtemp(prefix="stream-"))
+    assert ss.append_accepted(spark, handles, fact_path) == 3
+    assert ss.append_accepted(spark, handles, fact_path) == 0
+    assert sorted(r.sale_id for r in spark.read.parquet(fact_path).collect()) == [2, 5, 6, 100]
