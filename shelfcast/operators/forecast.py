@@ -347,3 +347,29 @@ def seasonal_naive(series: DataFrame, keys: tuple[str, ...] = (), lag_days: int
     """Stand-in predictions: each day's value ``lag_days`` earlier in the same series."""
     prior = series.select(*keys, F.date_add("ds", lag_days).alias("ds"), F.col("y").alias("yhat"))
     return join_null_safe(series.select(*keys, "ds"), prior, [*keys, "ds"])
+
+
+def holdout_accuracy(series: DataFrame, keys: tuple[str, ...] = (), horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Out-of-sample accuracy: fit each series without its last ``horizon`` days, score those days.
+
+    Returns per series the error metrics of the model on the held-out days and,
+    for comparison, the mean absolute error of predicting each held-out day by
+    the training weekday mean.
+    """
+    single = not keys
+    if single:
+        series, keys = series.withColumn("_series", F.lit(0)), ("_series",)
+    known = series.where(F.col("ds").isNotNull())
+    ends = known.groupBy(*keys).agg(F.date_sub(F.max("ds"), horizon).alias("_cutoff"))
+    marked = join_null_safe(known, ends, list(keys))
+    train = marked.where(F.col("ds") <= F.col("_cutoff")).select(*keys, "ds", "y")
+    test = marked.where(F.col("ds") > F.col("_cutoff")).select(*keys, "ds", "y")
+    pred = forecast(train, keys, periods=horizon).where("is_future")
+    metrics = forecast_metrics(forecast_errors(pred, test, keys), keys)
+    weekday = F.dayofweek("ds").alias("_dow")
+    means = train.where(F.col("y").isNotNull()).groupBy(*keys, weekday).agg(F.avg("y").alias("_mean"))
+    scored = join_null_safe(test.where(F.col("y").isNotNull()).select(*keys, "y", weekday), means,
+                            [*keys, "_dow"])
+    baseline = scored.groupBy(*keys).agg(F.avg(F.abs(F.col("y") - F.col("_mean"))).alias("baseline_mae"))
+    out = join_null_safe(metrics, baseline, list(keys), "left")
+    return out.drop("_series") if single else out

@@ -172,3 +172,22 @@ def inventory_health(risk: DataFrame, red_days: int = 14, amber_days: int = 28)
     counts = risk.groupBy(health.alias("health")).agg(F.count(F.lit(1)).alias("n_rows"))
     total = F.sum("n_rows").over(Window.partitionBy())
     return counts.select("health", "n_rows", (F.col("n_rows") / total).cast("double").alias("share"))
+
+
+def stock_cover_by_store(inventory: DataFrame, sales: DataFrame, weeks: int = 4, as_of=None) -> DataFrame:
+    """Per store: inventory rows, total stock, weekly demand and days of cover.
+
+    Demand is the store's units over the last ``weeks`` weeks (all products)
+    divided by ``weeks``; cover is NULL when there is no positive demand.
+    """
+    anchor = _anchor(sales, as_of)
+    recent = sales.where((F.col("sale_date") >= F.date_sub(anchor, 7 * weeks)) & F.col("store_id").isNotNull())
+    if as_of is not None:
+        recent = recent.where(F.col("sale_date") <= anchor)
+    demand = recent.groupBy("store_id").agg((F.sum("units") / F.lit(float(weeks))).alias("weekly_demand"))
+    stock = (inventory.where(F.col("store_id").isNotNull()).groupBy("store_id")
+             .agg(F.count(F.lit(1)).alias("n_items"), F.sum("stock_on_hand").cast("bigint").alias("total_stock")))
+    rate = F.col("weekly_demand")
+    return stock.join(demand, "store_id", "left").select(
+        "store_id", "n_items", "total_stock", "weekly_demand",
+        F.when(rate > 0, F.lit(7.0) * F.col("total_stock") / rate).alias("days_of_cover"))

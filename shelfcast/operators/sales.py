@@ -206,3 +206,15 @@ def approx_daily_quantiles(series_by_store: DataFrame, accuracy: int = 10000) ->
         F.count(F.lit(1)).alias("n_days"),
         F.percentile_approx("y", 0.5, accuracy).cast("bigint").alias("p50"),
         F.percentile_approx("y", 0.9, accuracy).cast("bigint").alias("p90"))
+
+
+def sales_by_weekday(sales: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Units, revenue and unit share per weekday of valued sales, through the calendar dimension."""
+    daily = value_units(units_by(sales.where(F.col("sale_date").isNotNull()), "product_id", "sale_date"), products)
+    per_day = daily.groupBy("sale_date").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    cal = broadcast_if_small(calendar.select(F.col("date").alias("sale_date"), "day_of_week", "day_name"))
+    by_day = per_day.join(cal, "sale_date").groupBy("day_of_week").agg(
+        F.min("day_name").alias("day_name"), F.sum("units").cast("bigint").alias("units"), _money_sum("revenue"))
+    total = F.sum("units").over(Window.partitionBy())
+    return by_day.select("day_of_week", "day_name", "units", "revenue",
+                         _ratio(F.col("units"), total).alias("unit_share"))

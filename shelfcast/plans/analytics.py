@@ -366,3 +366,42 @@ def approx_daily_units_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of daily units per store."""
     series = sl.daily_series(Tables(spark, root).fact_sales, ("store_id",))
     return sl.approx_daily_quantiles(series)
+
+
+# --- added measures -------------------------------------------------------------
+
+SALES_BY_WEEKDAY_SQL = f"""
+WITH {VALUED_SALES_SQL},
+d AS (SELECT c.day_of_week, MIN(c.day_name) AS day_name, CAST(SUM(v.units) AS BIGINT) AS units,
+             CAST(SUM(v.revenue) AS DECIMAL(38,2)) AS revenue
+      FROM valued v JOIN dim_calendar c ON v.sale_date = c.date GROUP BY c.day_of_week)
+SELECT day_of_week, day_name, units, revenue,
+       CAST(units AS DOUBLE) / NULLIF((SELECT CAST(SUM(units) AS DOUBLE) FROM d), 0) AS unit_share
+FROM d
+"""
+
+
+def sales_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Units, revenue and unit share per weekday, for staffing and promotion timing."""
+    t = Tables(spark, root)
+    return sl.sales_by_weekday(t.fact_sales, t.dim_products, t.dim_calendar)
+
+
+STOCK_COVER_BY_STORE_SQL = """
+WITH d AS (
+  SELECT store_id, CAST(SUM(units) AS DOUBLE) / 4.0 AS weekly_demand FROM fact_sales
+  WHERE store_id IS NOT NULL
+    AND sale_date >= (SELECT CAST(MAX(sale_date) - INTERVAL 28 DAY AS DATE) FROM fact_sales)
+  GROUP BY store_id),
+s AS (SELECT store_id, COUNT(*) AS n_items, CAST(SUM(stock_on_hand) AS BIGINT) AS total_stock
+      FROM fact_inventory WHERE store_id IS NOT NULL GROUP BY store_id)
+SELECT s.store_id, s.n_items, s.total_stock, d.weekly_demand,
+       CASE WHEN d.weekly_demand > 0 THEN 7.0 * s.total_stock / d.weekly_demand END AS days_of_cover
+FROM s LEFT JOIN d ON s.store_id = d.store_id
+"""
+
+
+def stock_cover_by_store(spark: SparkSession, root: str) -> DataFrame:
+    """Per store: stock held, recent weekly demand and days of cover, for store replenishment."""
+    t = Tables(spark, root)
+    return inv.stock_cover_by_store(t.fact_inventory, t.fact_sales)

@@ -231,3 +231,11 @@ def forecast_metrics_by_category(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     series = sl.daily_series_by_category(t.fact_sales, t.dim_products)
     return fc.forecast_metrics(_stand_in_errors(series, ("product_category",)), ("product_category",))
+
+
+def forecast_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: accuracy on the last 90 days when fitted without them, against a weekday-mean baseline."""
+    t = Tables(spark, root)
+    series = _saved(sl.daily_series_by_category(t.fact_sales, t.dim_products),
+                    run_dir(spark, "holdout") + "/series")
+    return fc.holdout_accuracy(series, ("product_category",))

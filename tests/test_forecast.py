@@ -111,3 +111,14 @@ def test_stored_parameters_score_like_the_fused_pass(spark):
         assert a.is_future == b.is_future
         for col in ("yhat", "yhat_lower", "yhat_upper"):
             assert getattr(a, col) == pytest.approx(getattr(b, col), rel=1e-7, abs=1e-6)
+
+
+def test_holdout_accuracy_beats_the_weekday_mean_on_a_trending_series(spark):
+    series = spark.createDataFrame(planted(728, key="a") + planted(500, key="b", seed=11),
+                                   "k string, ds date, y double")
+    rows = {r.k: r for r in fc.holdout_accuracy(series, ("k",)).collect()}
+    assert set(rows) == {"a", "b"}
+    for r in rows.values():
+        assert r.n_days == 90
+        assert r.mae < r.baseline_mae
+        assert r.rmse >= r.mae
