@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,12 +87,38 @@ def _summary(check: Check) -> tuple:
     return (check.name, "clean" if n_rows == 0 else "issues", n_rows, sample)
 
 
+def _summary_frame(check: Check) -> DataFrame:
+    """The same report row as a lazy one-row frame (count joined to the ordered top-k sample)."""
+    order = F.col(check.value_col).asc_nulls_last()
+    top = first_sorted(check.offending, check.value_col, check.sample)
+    sample = (top.select(F.struct(F.row_number().over(Window.orderBy(order)).alias("pos"),
+                                  F.col(check.value_col).alias("v")).alias("e"))
+              .agg(F.collect_list("e").alias("items"))
+              .select(F.lit(check.name).alias("check_name"),
+                      F.transform(F.array_sort("items"), lambda e: e["v"]).alias("sample")))
+    count = check.offending.agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit(check.name).alias("check_name"), "n_rows")
+    return count.join(sample, "check_name").select(
+        "check_name", F.when(F.col("n_rows") == 0, "clean").otherwise("issues").alias("status"),
+        "n_rows", "sample")
+
+
 def audit_report(spark: SparkSession, checks: list[Check]) -> DataFrame:
     """Run every check and report ``(check_name, status, n_rows, sample)``.
 
-    Each check runs on its own, so one that fails (for example on a missing
-    column) is reported as ``failed`` and the others still run.
+    All checks normally run together as one Spark job. If that fails, each
+    check runs on its own, so one that fails (for example on a missing column)
+    is reported as ``failed`` and the others still run.
     """
+    try:
+        frames = [_summary_frame(c) for c in checks]
+        combined = frames[0]
+        for f in frames[1:]:
+            combined = combined.unionByName(f)
+        rows = {r["check_name"]: tuple(r) for r in combined.collect()}
+        return spark.createDataFrame([rows[c.name] for c in checks], REPORT_SCHEMA)
+    except Exception:
+        pass
     rows = []
     for check in checks:
         try:

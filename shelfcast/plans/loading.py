@@ -274,7 +274,11 @@ def run_star_batch(spark: SparkSession, root: str, run_ts: dt.datetime = BATCH_R
     violations = constraint_violations(d)
     orphans = orphan_keys(d)
     summary_rows = batch_summary(d, violations, orphans).collect()
-    before = {target: t[table].count() for target, table in TARGET_TABLES.items()}
+    counts = None
+    for target, table in TARGET_TABLES.items():
+        part = t[table].agg(F.count(F.lit(1)).alias("n")).select(F.lit(target).alias("target"), "n")
+        counts = part if counts is None else counts.unionByName(part)
+    before = {r["target"]: r["n"] for r in counts.collect()}
     loaded = all(r["violations"] == 0 for r in summary_rows)
     if loaded:
         deltas = d.rows()
