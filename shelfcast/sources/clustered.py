@@ -17,32 +17,17 @@ from pyspark.sql import functions as F
 MONTH_COL = "sale_month"
 
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
-
-
-def _input_bytes(df: DataFrame) -> int:
-    """Total size of the files behind ``df`` (file-system metadata only)."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return total
-
-
 def write_date_clustered(sales: DataFrame, path: str, mode: str = "errorifexists",
                          partitions: int | None = None) -> None:
     """Write ``sales`` clustered by ``sale_date`` into month folders under ``path``.
 
     The number of range partitions (one contiguous date range per task and file)
-    grows with the input: about one per 256 MB of source files, and never fewer
-    than the session's shuffle partitions.
+    grows with the input: the scan's own split count (one split per
+    ``spark.sql.files.maxPartitionBytes`` of files, known from the file listing
+    Spark already does), and never fewer than the session's shuffle partitions.
     """
     spark = sales.sparkSession
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                          -(-_input_bytes(sales) // TARGET_FILE_BYTES))
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), sales.rdd.getNumPartitions())
     laid_out = (sales.withColumn(MONTH_COL, F.date_format("sale_date", "yyyy-MM"))
                 .repartitionByRange(n, F.col("sale_date").asc_nulls_last())
                 .sortWithinPartitions("sale_date"))
