@@ -81,3 +81,18 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, sf001):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
     assert os.path.isdir(sf001)
+
+
+def test_revenue_measures_reconcile_with_the_headline_totals(spark, sf001):
+    from decimal import Decimal
+    t = Tables(spark, sf001)
+    head = sl.headline_kpis(t.fact_sales, t.dim_products).first()
+    by_cat = sl.revenue_by_category(t.fact_sales, t.dim_products).collect()
+    turnover = sl.sales_turnover(t.fact_sales, t.dim_products).collect()
+    assert sum((r.revenue or Decimal(0)) for r in by_cat) == head.total_revenue
+    assert abs(sum((r.share or 0.0) for r in by_cat) - 1.0) < 1e-9
+    assert sum((r.total_revenue or Decimal(0)) for r in turnover) == head.total_revenue
+    assert sum((r.total_profit or Decimal(0)) for r in turnover) == head.total_profit
+    stores = sl.store_performance_ranking(t.fact_sales, t.dim_products, t.dim_stores).collect()
+    locations = sl.sales_by_location(t.fact_sales, t.dim_products, t.dim_stores).collect()
+    assert sum((r.revenue or Decimal(0)) for r in stores) == sum((r.revenue or Decimal(0)) for r in locations)
