@@ -31,8 +31,9 @@ def stream_sales_into_star(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Staged rows the streaming load could not load, with their reason."""
-    return ss.quarantine(spark, sales_stream_results(spark, root))
+    """Staged rows the streaming load could not load, with their reason, as a quarantine table."""
+    handles = sales_stream_results(spark, root)
+    return ss.write_quarantine(spark, handles, handles.decisions.rsplit("/", 1)[0] + "/quarantine")
 
 
 def stream_store_daily_units(spark: SparkSession, root: str) -> DataFrame:

@@ -189,6 +189,12 @@ def quarantine(spark: SparkSession, handles: StreamHandles) -> DataFrame:
     return bad_id.unionByName(held.select(*[F.col(f"raw_{c}").alias(c) for c in RAW], reason.alias("reason")))
 
 
+def write_quarantine(spark: SparkSession, handles: StreamHandles, path: str) -> DataFrame:
+    """Publish the current quarantine as a table folder (replaced as a whole) and return it."""
+    quarantine(spark, handles).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def store_daily_units(spark: SparkSession, handles: StreamHandles) -> DataFrame:
     """Units and distinct sales per (store, day) over ids whose counted rows agree."""
     ok = final_decisions(spark, handles).where("accepted")
