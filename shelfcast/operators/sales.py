@@ -90,8 +90,7 @@ def kpis_year_over_year(sales: DataFrame, products: DataFrame) -> DataFrame:
     yearly = valued.groupBy(F.year("sale_date").alias("year")).agg(
         _money_sum("revenue"), _money_sum("profit"),
         F.sum(F.when(in_span, F.col("revenue"))).cast(TOTAL_MONEY).alias("span_revenue"),
-        F.sum(F.when(in_span, F.col("profit"))).cast(TOTAL_MONEY).alias("span_profit"),
-        F.count_if(in_span).alias("span_rows"))
+        F.sum(F.when(in_span, F.col("profit"))).cast(TOTAL_MONEY).alias("span_profit"))
     prior = yearly.select(
         (F.col("year") + 1).alias("year"),
         F.col("revenue").alias("full_prior_revenue"), F.col("profit").alias("full_prior_profit"),

@@ -129,7 +129,8 @@ def ignored_sale_changes(spark: SparkSession, root: str) -> DataFrame:
 _INVENTORY_DELTA_SQL = f"""
 SELECT * FROM (
   SELECT {sql_int('store_id', 64)} AS store_id, {sql_int('product_id', 64)} AS product_id,
-         {sql_int('stock_on_hand')} AS stock_on_hand, stock_on_hand AS raw_stock
+         {sql_int('stock_on_hand')} AS stock_on_hand, stock_on_hand AS raw_stock,
+         coalesce(store_id, '') || '|' || coalesce(product_id, '') AS key_text
   FROM stg_inventory) c
 WHERE store_id IS NOT NULL AND product_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM fact_inventory f WHERE f.store_id = c.store_id AND f.product_id = c.product_id)
@@ -195,8 +196,7 @@ UNION ALL SELECT 'stores', 'too_long', key_text FROM sd
 WHERE length(store_name) > 255 OR length(store_city) > 100 OR length(store_location) > 100
 UNION ALL SELECT 'products', 'bad_cast', key_text FROM pd WHERE bad
 UNION ALL SELECT 'stores', 'bad_cast', key_text FROM sd WHERE bad
-UNION ALL SELECT 'inventory', 'bad_cast', CAST(store_id AS VARCHAR) || '|' || CAST(product_id AS VARCHAR)
-FROM id WHERE raw_stock IS NOT NULL AND stock_on_hand IS NULL
+UNION ALL SELECT 'inventory', 'bad_cast', key_text FROM id WHERE raw_stock IS NOT NULL AND stock_on_hand IS NULL
 UNION ALL SELECT 'sales', 'bad_cast', raw_id FROM sa WHERE bad
 """
 
