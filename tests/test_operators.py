@@ -96,3 +96,13 @@ def test_revenue_measures_reconcile_with_the_headline_totals(spark, sf001):
     stores = sl.store_performance_ranking(t.fact_sales, t.dim_products, t.dim_stores).collect()
     locations = sl.sales_by_location(t.fact_sales, t.dim_products, t.dim_stores).collect()
     assert sum((r.revenue or Decimal(0)) for r in stores) == sum((r.revenue or Decimal(0)) for r in locations)
+
+
+def test_heavily_repeated_rows_are_numbered_in_chunks(spark):
+    hot = spark.range(30_000).select(F.lit(7).alias("a"), F.lit(None).cast("int").alias("b"))
+    cold = spark.range(500).select((F.col("id") % 11).cast("int").alias("a"), F.lit(1).alias("b"))
+    out = assign_ids(hot.unionByName(cold), "id", 10, chunk=1_000)
+    stats = out.agg(F.count("*").alias("n"), F.countDistinct("id").alias("d"),
+                    F.min("id").alias("lo"), F.max("id").alias("hi")).first()
+    assert (stats.n, stats.d, stats.lo, stats.hi) == (30_500, 30_500, 11, 30_510)
+    assert out.where("a = 7 AND b IS NULL").count() == 30_000
