@@ -163,9 +163,10 @@ def inventory_delta(stg: DataFrame, fact: DataFrame, run_ts: datetime) -> DataFr
     return stamped.withColumn("last_updated", F.lit(run_ts).cast("timestamp_ntz"))
 
 
-def sale_delta(stg: DataFrame, fact: DataFrame) -> DataFrame:
+def sale_delta(stg: DataFrame, fact: DataFrame, sale_index: DataFrame | None = None) -> DataFrame:
+    """New sales; with a bucketed ``sale_index`` of loaded ids the check reads it instead of the fact."""
     cleaned = clean_sales(stg).where(F.col("sale_id").isNotNull())
-    return new_rows(cleaned, fact, ["sale_id"])
+    return new_rows(cleaned, sale_index if sale_index is not None else fact, ["sale_id"])
 
 
 def calendar_delta(stg: DataFrame, dim: DataFrame) -> DataFrame:

@@ -37,11 +37,11 @@ def _too_long(cols: dict[str, int]):
 class Deltas:
     """The five deltas of one staging batch against the current star."""
 
-    def __init__(self, t: Tables, run_ts: datetime):
+    def __init__(self, t: Tables, run_ts: datetime, sale_index: DataFrame | None = None):
         self.products = cleaning.product_delta(t.stg_products, t.dim_products)
         self.stores = cleaning.store_delta(t.stg_stores, t.dim_stores)
         self.inventory = cleaning.inventory_delta(t.stg_inventory, t.fact_inventory, run_ts)
-        self.sales = cleaning.sale_delta(t.stg_sales, t.fact_sales)
+        self.sales = cleaning.sale_delta(t.stg_sales, t.fact_sales, sale_index)
         self.calendar = cleaning.calendar_delta(t.stg_calendar, t.dim_calendar)
         self.tables = t
 

@@ -19,7 +19,7 @@ from ..operators import cleaning
 from ..operators.validation import Deltas, batch_summary, constraint_violations, orphan_keys
 from ..schemas import ALL_TABLES
 from ..session import run_dir
-from ..sources import catalog, clustered
+from ..sources import catalog, clustered, key_index
 from ..sources.tables import Tables, path_exists, table_path
 from .staging import sql_date, sql_int, sql_money
 
@@ -262,15 +262,19 @@ def _materialise(spark: SparkSession, d: Deltas, folder: str) -> Deltas:
 
 
 def run_star_batch(spark: SparkSession, root: str, run_ts: dt.datetime = BATCH_RUN_TS,
-                   strict: bool = True, sample: int = 20) -> BatchResult:
+                   strict: bool = True, sample: int = 20, sale_index: str | None = None) -> BatchResult:
     """Clean, validate and (only if everything is valid) append the batch to the star.
 
     The star's tables must be folders under ``root`` to receive rows. With
     ``strict`` a rejected batch raises ``BatchRejected`` naming offending rows.
+    ``sale_index`` names a bucketed index of loaded sale ids (see
+    ``sources.key_index``); new sales are then checked against it without
+    shuffling the fact's ids, and their ids are added to it after the load.
     """
     t = Tables(spark, root)
     work = run_dir(spark, "star-batch")
-    d = _materialise(spark, Deltas(t, run_ts), f"{work}/deltas")
+    index = spark.table(sale_index) if sale_index else None
+    d = _materialise(spark, Deltas(t, run_ts, index), f"{work}/deltas")
     violations = constraint_violations(d)
     orphans = orphan_keys(d)
     summary_rows = batch_summary(d, violations, orphans).collect()
@@ -291,6 +295,8 @@ def run_star_batch(spark: SparkSession, root: str, run_ts: dt.datetime = BATCH_R
             if target == "sales":
                 rows = rows.repartitionByRange(F.col("sale_date").asc_nulls_last()).sortWithinPartitions("sale_date")
             rows.write.mode("append").parquet(table_path(spark, root, table))
+        if sale_index:
+            key_index.append_keys(spark, deltas["sales"].select("sale_id"), sale_index)
     out = [(r["target"], r["rows_new"], r["violations"], loaded,
             before[r["target"]] + (r["rows_new"] if loaded else 0)) for r in summary_rows]
     order = list(TARGET_TABLES)

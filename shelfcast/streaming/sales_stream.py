@@ -130,7 +130,12 @@ def run_decision_streams(rows: DataFrame, out: str, values: list[str],
 
 def load_stream(staged: DataFrame, fact_sales: DataFrame, stores: DataFrame, products: DataFrame,
                 out: str, available_now: bool = True) -> StreamHandles:
-    """The continuous sales load: new sale ids only, checked against the dimensions."""
+    """The continuous sales load: new sale ids only, checked against the dimensions.
+
+    Only ``fact_sales.sale_id`` is read, so the bucketed sale-id index of
+    ``sources.key_index`` can stand in for the fact: each micro-batch then
+    shuffles only its own rows into the index's buckets.
+    """
     rows = classify(staged, stores, products)
     loaded = fact_sales.select(F.col("sale_id").alias("_loaded_id"))
     rows = rows.join(loaded, rows["sale_id"] == loaded["_loaded_id"], "left_anti")

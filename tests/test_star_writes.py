@@ -159,3 +159,28 @@ def test_nightly_rerun_after_success_changes_nothing(spark, sf001):
     assert {t: read_table(spark, root, t).count() for t in STAR} == counts
     gold = sorted(tuple(r) for r in spark.table("nightly_test.gold_forecast").collect())
     assert len(gold) > 90
+
+
+def test_a_bucketed_sale_index_gives_the_same_load_and_grows_with_it(spark, sf001):
+    from shelfcast.sources import key_index
+    root = _copy_star(spark, sf001, _clean_batch())
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS index_test")
+    location = os.path.join(tempfile.mkdtemp(prefix="index-"), "sale_ids")
+    index = key_index.build_key_index(read_table(spark, root, "fact_sales"), "sale_id",
+                                      "index_test.sale_ids", location, buckets=4)
+    before = index.count()
+    from shelfcast.operators.validation import Deltas
+    from shelfcast.sources.tables import Tables
+    # Large enough not to be broadcast, the index is read bucket by bucket without an exchange.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = Deltas(Tables(spark, root), TS, index).sales._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Bucketed: true" in plan
+    result = loading.run_star_batch(spark, root, TS, strict=True, sale_index="index_test.sale_ids")
+    assert result.loaded
+    assert spark.table("index_test.sale_ids").count() == before + 3
+    again = loading.run_star_batch(spark, root, TS, strict=True, sale_index="index_test.sale_ids")
+    assert all(r.rows_new == 0 for r in again.summary.collect())
