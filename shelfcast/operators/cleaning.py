@@ -153,13 +153,18 @@ def store_delta(stg: DataFrame, dim: DataFrame) -> DataFrame:
     return new_rows(_dedupe_dimension(cleaned, STORE_COLS), dim, ["store_id"])
 
 
-def inventory_delta(stg: DataFrame, fact: DataFrame, run_ts: datetime) -> DataFrame:
-    """New stock rows for unseen (store, product) pairs, with fresh ids and a load time."""
+def inventory_delta(stg: DataFrame, fact: DataFrame) -> DataFrame:
+    """New stock rows for unseen (store, product) pairs, not yet numbered (validation helpers kept)."""
     cleaned = clean_inventory(stg).where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
-    fresh = new_rows(cleaned, fact.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull()),
-                     ["store_id", "product_id"])
-    stamped = assign_ids(fresh, "inventory_id", fact.select(F.max("inventory_id")).scalar(),
-                         order_cols=["store_id", "product_id", "stock_on_hand", "_key_text", "_bad_cast"])
+    return new_rows(cleaned, fact.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull()),
+                    ["store_id", "product_id"])
+
+
+def stamp_inventory(rows: DataFrame, fact: DataFrame, run_ts: datetime) -> DataFrame:
+    """Give new stock rows ids after the fact's highest id, and the load time."""
+    stamped = assign_ids(rows.select("store_id", "product_id", "stock_on_hand", "_key_text"), "inventory_id",
+                         fact.select(F.max("inventory_id")).scalar(),
+                         order_cols=["store_id", "product_id", "stock_on_hand", "_key_text"])
     return stamped.withColumn("last_updated", F.lit(run_ts).cast("timestamp_ntz"))
 
 
@@ -186,8 +191,8 @@ def load_stores(stg: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def load_inventory(stg: DataFrame, fact: DataFrame, run_ts: datetime) -> DataFrame:
-    """Cleaned stock rows for pairs not yet in the inventory fact (no dedupe)."""
-    return inventory_delta(stg, fact, run_ts).select(*INVENTORY_COLS)
+    """Cleaned stock rows for pairs not yet in the inventory fact (no dedupe), with ids and load time."""
+    return stamp_inventory(inventory_delta(stg, fact), fact, run_ts).select(*INVENTORY_COLS)
 
 
 def load_sales(stg: DataFrame, fact: DataFrame) -> DataFrame:

@@ -267,9 +267,13 @@ def predict(params: DataFrame, frame: DataFrame, keys: tuple[str, ...] = (),
         # One parameter row per series; adaptive execution broadcasts it when small.
         joined = join_null_safe(frame, params, list(keys))
     else:
-        # A single series: its one parameter row is broadcast to every task.
-        one = F.lit(0).alias("_series")
-        joined = frame.select("*", one).join(F.broadcast(params.select("*", one)), "_series")
+        # A single series has exactly one parameter row: it becomes literals in the projection.
+        row = params.first()
+        if row is None:
+            return frame.limit(0).select(*keys, "ds", *[c for c in frame.columns if c not in (*keys, "ds")],
+                                         *[F.lit(None).cast("double").alias(c)
+                                           for c in ("yhat", "yhat_lower", "yhat_upper")])
+        joined = frame.select("*", *[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in PARAM_FIELDS])
     t = F.datediff("ds", "first_ds") / F.col("t_span")
     days = F.datediff("ds", F.lit(EPOCH)).cast("double")
     bends = F.aggregate(F.zip_with("deltas", "changepoints", lambda d, s: d * F.greatest(t - s, F.lit(0.0))),

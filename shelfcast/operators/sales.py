@@ -80,23 +80,35 @@ def kpis_year_over_year(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, profit and margin per year against the previous year.
 
     The latest year is partial; its prior year is limited to dates on or before
-    the anchor's month and day so both spans match.
+    the anchor's month and day so both spans match. The fact is first reduced
+    to one row per sale date (valued with a left join, so days whose sales are
+    all of unknown products still fix the anchor); everything after that works
+    on a frame bounded by the number of calendar days.
     """
-    anchor = latest_sale_date(sales)
-    daily = units_by(sales.where(F.col("sale_date").isNotNull()), "product_id", "sale_date")
-    valued = value_units(daily, products)
-    month_day = F.month("sale_date") * 100 + F.dayofmonth("sale_date")
-    in_span = month_day <= F.month(anchor) * 100 + F.dayofmonth(anchor)
-    yearly = valued.groupBy(F.year("sale_date").alias("year")).agg(
+    per_day_product = units_by(sales.where(F.col("sale_date").isNotNull()), "product_id", "sale_date")
+    prices = broadcast_if_small(products.select("product_id", "product_cost", "product_price",
+                                                F.lit(True).alias("_known")))
+    priced = per_day_product.join(prices, "product_id", "left")
+    daily = priced.groupBy("sale_date").agg(
+        F.sum(F.col("units") * F.col("product_price")).alias("revenue"),
+        F.sum(F.col("units") * (F.col("product_price") - F.col("product_cost"))).alias("profit"),
+        F.count_if(F.col("_known")).alias("valued"))
+    anchor = F.max("sale_date").over(Window.partitionBy())
+    marked = daily.select("*", F.year(anchor).alias("_anchor_year"),
+                          (F.month(anchor) * 100 + F.dayofmonth(anchor)).alias("_anchor_md"))
+    in_span = F.month("sale_date") * 100 + F.dayofmonth("sale_date") <= F.col("_anchor_md")
+    yearly = marked.groupBy(F.year("sale_date").alias("year")).agg(
         _money_sum("revenue"), _money_sum("profit"),
         F.sum(F.when(in_span, F.col("revenue"))).cast(TOTAL_MONEY).alias("span_revenue"),
-        F.sum(F.when(in_span, F.col("profit"))).cast(TOTAL_MONEY).alias("span_profit"))
-    prior = yearly.select(
+        F.sum(F.when(in_span, F.col("profit"))).cast(TOTAL_MONEY).alias("span_profit"),
+        F.sum("valued").alias("valued"), F.max("_anchor_year").alias("anchor_year"))
+    valued_years = yearly.where(F.col("valued") > 0)
+    prior = valued_years.select(
         (F.col("year") + 1).alias("year"),
         F.col("revenue").alias("full_prior_revenue"), F.col("profit").alias("full_prior_profit"),
         F.col("span_revenue").alias("span_prior_revenue"), F.col("span_profit").alias("span_prior_profit"))
-    is_anchor_year = F.col("year") == F.year(anchor)
-    out = yearly.join(prior, "year", "left")
+    is_anchor_year = F.col("year") == F.col("anchor_year")
+    out = valued_years.join(prior, "year", "left")
     return out.select(
         F.col("year").cast("int").alias("year"), "revenue", "profit",
         _ratio(F.col("profit"), F.col("revenue")).alias("margin"),

@@ -40,17 +40,19 @@ class Deltas:
     def __init__(self, t: Tables, run_ts: datetime, sale_index: DataFrame | None = None):
         self.products = cleaning.product_delta(t.stg_products, t.dim_products)
         self.stores = cleaning.store_delta(t.stg_stores, t.dim_stores)
-        self.inventory = cleaning.inventory_delta(t.stg_inventory, t.fact_inventory, run_ts)
+        self.inventory = cleaning.inventory_delta(t.stg_inventory, t.fact_inventory)
         self.sales = cleaning.sale_delta(t.stg_sales, t.fact_sales, sale_index)
         self.calendar = cleaning.calendar_delta(t.stg_calendar, t.dim_calendar)
         self.tables = t
+        self.run_ts = run_ts
 
     def rows(self) -> dict[str, DataFrame]:
-        """Deltas in the star's schemas, keyed by target name."""
+        """Deltas in the star's schemas, keyed by target name (new stock rows get their ids here)."""
+        inventory = cleaning.stamp_inventory(self.inventory, self.tables.fact_inventory, self.run_ts)
         return {
             "products": self.products.select(*cleaning.PRODUCT_COLS),
             "stores": self.stores.select(*cleaning.STORE_COLS),
-            "inventory": self.inventory.select(*cleaning.INVENTORY_COLS),
+            "inventory": inventory.select(*cleaning.INVENTORY_COLS),
             "sales": self.sales.select(*cleaning.SALE_COLS),
             "calendar": self.calendar.select(*cleaning.CALENDAR_COLS),
         }
@@ -156,8 +158,10 @@ def batch_summary(d: Deltas, violations: DataFrame, orphans: DataFrame) -> DataF
     """Per target: delta rows and violation count (constraint rows plus orphaned child rows)."""
     spark = d.tables.spark
     sources = {target: stg for target, (stg, _, _) in TARGETS.items()}
+    unstamped = {"products": d.products, "stores": d.stores, "inventory": d.inventory, "sales": d.sales,
+                 "calendar": d.calendar}
     counts = [
-        d.rows()[target].agg(F.count(F.lit(1)).alias("rows_new"))
+        unstamped[target].agg(F.count(F.lit(1)).alias("rows_new"))
         .select(F.lit(target).alias("target"), "rows_new")
         for target in sources
     ]

@@ -161,18 +161,23 @@ def forecast_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Expected revenue of the next 90 days: future forecast units x historical revenue per unit."""
+    """Expected revenue of the next 90 days: future forecast units x historical revenue per unit.
+
+    Both inputs reduce to sums, so they are stacked and aggregated together in
+    one pass instead of joining two one-row frames.
+    """
     t = Tables(spark, root)
     gold = company_demand_forecast(spark, root)
     last = t.fact_sales.select(F.max("sale_date")).scalar()
-    units = gold.where(F.col("forecast_date") > last).agg(F.sum("predicted_units").alias("forecast_units"))
-    valued = sl.value_units(sl.units_by(t.fact_sales, "product_id"), t.dim_products)
-    per_unit = valued.agg((F.sum("revenue").cast("double") / F.sum("units").cast("double"))
-                          .alias("revenue_per_unit"))
-    one = F.lit(0).alias("_one")
-    return (units.select("*", one).join(per_unit.select("*", one), "_one")
-            .select("forecast_units", "revenue_per_unit",
-                    (F.col("forecast_units") * F.col("revenue_per_unit")).alias("forecast_revenue")))
+    none = F.lit(None).cast("double")
+    future = gold.where(F.col("forecast_date") > last).select(
+        F.col("predicted_units").alias("fu"), none.alias("rev"), none.alias("units"))
+    valued = sl.value_units(sl.units_by(t.fact_sales, "product_id"), t.dim_products).select(
+        none.alias("fu"), F.col("revenue").cast("double").alias("rev"), F.col("units").cast("double").alias("units"))
+    sums = future.unionByName(valued).agg(F.sum("fu").alias("forecast_units"),
+                                          (F.sum("rev") / F.sum("units")).alias("revenue_per_unit"))
+    return sums.select("forecast_units", "revenue_per_unit",
+                       (F.col("forecast_units") * F.col("revenue_per_unit")).alias("forecast_revenue"))
 
 
 # --- error metrics with stand-in predictions ----------------------------------
