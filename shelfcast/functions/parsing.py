@@ -76,3 +76,8 @@ def is_blank(c: str | Column) -> Column:
 def failed_parse(raw: str | Column, parsed: Column) -> Column:
     """True when text was present but did not parse."""
     return _col(raw).isNotNull() & parsed.isNull()
+
+
+def timestamp_ntz(value) -> Column:
+    """A wall-clock timestamp literal without a zone, independent of the session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

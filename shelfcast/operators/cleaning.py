@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.ids import assign_ids
-from ..functions.parsing import failed_parse, parse_date, parse_int, parse_money
+from ..functions.parsing import failed_parse, parse_date, parse_int, parse_money, timestamp_ntz
 
 PRODUCT_COLS = ["product_id", "product_name", "product_category", "product_cost", "product_price"]
 STORE_COLS = ["store_id", "store_name", "store_city", "store_location", "store_open_date"]
@@ -165,7 +165,7 @@ def stamp_inventory(rows: DataFrame, fact: DataFrame, run_ts: datetime) -> DataF
     stamped = assign_ids(rows.select("store_id", "product_id", "stock_on_hand", "_key_text"), "inventory_id",
                          fact.select(F.max("inventory_id")).scalar(),
                          order_cols=["store_id", "product_id", "stock_on_hand", "_key_text"])
-    return stamped.withColumn("last_updated", F.lit(run_ts).cast("timestamp_ntz"))
+    return stamped.withColumn("last_updated", timestamp_ntz(run_ts))
 
 
 def sale_delta(stg: DataFrame, fact: DataFrame, sale_index: DataFrame | None = None) -> DataFrame:

@@ -39,6 +39,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.parsing import timestamp_ntz
 from ..functions.joins import join_null_safe
 
 EPOCH = dt.date(1970, 1, 1)
@@ -343,7 +344,7 @@ def forecast_metrics(errors: DataFrame, keys: tuple[str, ...] = (), run_ts: dt.d
         F.sqrt(F.avg(F.col("abs_error") * F.col("abs_error"))).alias("rmse"))
     out = agg.withColumn("accuracy", 1 - F.col("mape"))
     if run_ts is not None:
-        out = out.withColumn("last_run", F.lit(run_ts).cast("timestamp_ntz"))
+        out = out.withColumn("last_run", timestamp_ntz(run_ts))
     return out
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ids import assign_ids
+from ..functions.parsing import timestamp_ntz
 from ..functions.joins import broadcast_if_small
 from .sales import latest_sale_date
 
@@ -119,7 +120,7 @@ def refresh_reorder_queue(queue: DataFrame, suggestions: DataFrame, run_ts: date
         start = F.greatest(F.coalesce(start, F.lit(0)), F.lit(issued_high_water))
     fresh = suggestions.select(
         "store_id", "product_id", "current_stock", "suggested_order_qty",
-        F.lit(run_ts).cast("timestamp_ntz").alias("request_date"), F.lit("Pending").alias("status"))
+        timestamp_ntz(run_ts).alias("request_date"), F.lit("Pending").alias("status"))
     stamped = assign_ids(fresh, "request_id", start,
                          order_cols=["store_id", "product_id", "current_stock", "suggested_order_qty"])
     return kept.unionByName(stamped)

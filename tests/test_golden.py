@@ -114,3 +114,17 @@ def test_metric_example(spark):
     m = fc.forecast_metrics(fc.forecast_errors(errors.select("ds", "yhat"), errors.select("ds", "y"))).first()
     assert (m.mae, round(m.mape, 6), round(m.rmse, 6), round(m.accuracy, 6)) == (10.0, 0.066667, 12.909944, 0.933333)
     assert m.rmse >= m.mae
+
+
+def test_run_stamps_do_not_depend_on_the_session_time_zone(spark, star):
+    ts = dt.datetime(2024, 4, 1, 6, 0)
+    queue = spark.createDataFrame([], "request_id bigint, store_id bigint, product_id bigint, current_stock int, "
+                                      "suggested_order_qty int, request_date timestamp_ntz, status string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        rows = inv.refresh_reorder_queue(queue, inv.reorder_suggestions(star["inventory"], star["sales"]),
+                                         ts).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert rows and all(r.request_date == ts for r in rows)
