@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB results of the reference SQL."""
+"""Comparing Spark results with DuckDB results of SQL statements of the same result."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run in DuckDB over the same tables.
+"""Each job against its SQL statement, run in DuckDB over the same tables.
 
 Runs at the smallest scale and on the small table copy with NULLs, repeated
 rows and repeated keys.
@@ -24,7 +24,7 @@ def test_every_sql_statement_has_a_job():
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_job_matches_reference_sql(spark, data_dir, folder, module, name):
+def test_job_matches_its_sql(spark, data_dir, folder, module, name):
     root = os.path.join(data_dir, folder)
     if not os.path.isdir(root):
         pytest.skip(f"no {folder} tables")
