@@ -20,7 +20,7 @@ from ..operators.validation import Deltas, batch_summary, constraint_violations,
 from ..schemas import ALL_TABLES
 from ..session import run_dir
 from ..sources import catalog, clustered, key_index
-from ..sources.tables import Tables, path_exists, table_path
+from ..sources.tables import Tables, catalog_namespace, path_exists, table_path
 from .staging import sql_date, sql_int, sql_money
 
 # Load time stamped on rows of the nightly batch when the caller gives none.
@@ -286,7 +286,10 @@ def run_star_batch(spark: SparkSession, root: str, run_ts: dt.datetime = BATCH_R
     loaded = all(r["violations"] == 0 for r in summary_rows)
     if loaded:
         deltas = d.rows()
+        namespace = catalog_namespace(root)
         for target, table in TARGET_TABLES.items():
+            if namespace is not None:
+                continue
             path = table_path(spark, root, table)
             if not path_exists(spark, path) or path.endswith(".parquet"):
                 raise ValueError(f"{table} must be a table folder under {root} to receive rows")
@@ -294,7 +297,10 @@ def run_star_batch(spark: SparkSession, root: str, run_ts: dt.datetime = BATCH_R
             rows = deltas[target]
             if target == "sales":
                 rows = rows.repartitionByRange(F.col("sale_date").asc_nulls_last()).sortWithinPartitions("sale_date")
-            rows.write.mode("append").parquet(table_path(spark, root, table))
+            if namespace is not None:
+                rows.write.insertInto(f"{namespace}.{table}")
+            else:
+                rows.write.mode("append").parquet(table_path(spark, root, table))
         if sale_index:
             key_index.append_keys(spark, deltas["sales"].select("sale_id"), sale_index)
     out = [(r["target"], r["rows_new"], r["violations"], loaded,

@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import run_dir
-from ..sources.tables import Tables, table_path
+from ..sources.tables import Tables, catalog_namespace, table_path
 from ..streaming import sales_stream as ss
 from .staging import sql_date, sql_int
 
 
 def _staged_stream(spark: SparkSession, root: str) -> DataFrame:
+    namespace = catalog_namespace(root)
+    if namespace is not None:
+        # A catalog table is streamed from the files behind it.
+        location = spark.sql(f"DESCRIBE TABLE EXTENDED {namespace}.stg_sales").where("col_name = 'Location'")
+        return ss.read_staged_sales(spark, location.first()["data_type"])
     path = table_path(spark, root, "stg_sales")
     if path.endswith(".parquet"):
         folder, name = path.rsplit("/", 1)

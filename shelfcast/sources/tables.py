@@ -1,8 +1,10 @@
 """Locating and reading the tables of one star.
 
-A *table folder* holds one Parquet dataset per table, either as
-``<root>/<name>.parquet`` (a file or a folder) or as ``<root>/<name>/``.
-Readers only declare which columns they need; Spark prunes the rest at the scan.
+A star's ``root`` is either a *table folder*, holding one Parquet dataset per
+table as ``<root>/<name>.parquet`` (a file or a folder) or ``<root>/<name>/``,
+or a catalog namespace written ``catalog:<namespace>``, whose tables are read
+with ``spark.table``. Readers only declare which columns they need; Spark
+prunes the rest at the scan.
 """
 
 from __future__ import annotations
@@ -31,9 +33,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
+CATALOG_PREFIX = "catalog:"
+
+
+def catalog_namespace(root: str) -> str | None:
+    """The namespace of a ``catalog:<namespace>`` root, or None for a folder."""
+    return root[len(CATALOG_PREFIX):] if root.startswith(CATALOG_PREFIX) else None
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of the star or staging area by name."""
-    df = spark.read.parquet(table_path(spark, root, name))
+    namespace = catalog_namespace(root)
+    if namespace is not None:
+        df = spark.table(f"{namespace}.{name}")
+    else:
+        df = spark.read.parquet(table_path(spark, root, name))
     declared = ALL_TABLES.get(name)
     if declared is not None:
         # Keep the declared column order; types are those stored in the files.

@@ -184,3 +184,26 @@ def test_a_bucketed_sale_index_gives_the_same_load_and_grows_with_it(spark, sf00
     assert spark.table("index_test.sale_ids").count() == before + 3
     again = loading.run_star_batch(spark, root, TS, strict=True, sale_index="index_test.sale_ids")
     assert all(r.rows_new == 0 for r in again.summary.collect())
+
+
+def test_a_star_in_a_catalog_namespace_reads_and_loads_like_a_folder(spark, sf001):
+    spark.sql("DROP NAMESPACE IF EXISTS star_cat CASCADE")
+    spark.sql("CREATE NAMESPACE star_cat")
+    location = tempfile.mkdtemp(prefix="catalog-star-")
+    batch = _clean_batch()
+    for name in ALL_TABLES:
+        df = read_table(spark, sf001, name)
+        if name in batch:
+            df = spark.createDataFrame(batch[name], STAGING[name])
+        df.write.option("path", os.path.join(location, name)).saveAsTable(f"star_cat.{name}")
+    root = "catalog:star_cat"
+    from shelfcast.plans import analytics
+    assert sorted(tuple(r) for r in analytics.reorder_suggestions(spark, root).collect()) == \
+        sorted(tuple(r) for r in analytics.reorder_suggestions(spark, sf001).collect())
+    from shelfcast.plans import streams
+    assert sorted(r.sale_id for r in streams.stream_sales_into_star(spark, root).collect()) == \
+        [777000001, 777000002, 777000003]
+    before = spark.table("star_cat.fact_sales").count()
+    assert loading.run_star_batch(spark, root, TS, strict=True).loaded
+    spark.catalog.refreshTable("star_cat.fact_sales")
+    assert spark.table("star_cat.fact_sales").count() == before + 3
