@@ -201,8 +201,10 @@ def test_a_star_in_a_catalog_namespace_reads_and_loads_like_a_folder(spark, sf00
     assert sorted(tuple(r) for r in analytics.reorder_suggestions(spark, root).collect()) == \
         sorted(tuple(r) for r in analytics.reorder_suggestions(spark, sf001).collect())
     from shelfcast.plans import streams
-    assert sorted(r.sale_id for r in streams.stream_sales_into_star(spark, root).collect()) == \
-        [777000001, 777000002, 777000003]
+    # The stream checks parents as they stand: the batch's new store and product are not loaded yet.
+    held = streams.stream_sales_quarantine(spark, root).collect()
+    assert sorted((r.sale_id, r.reason) for r in held) == \
+        [("777000001", "bad_value"), ("777000002", "bad_value"), ("777000003", "bad_value")]
     before = spark.table("star_cat.fact_sales").count()
     assert loading.run_star_batch(spark, root, TS, strict=True).loaded
     spark.catalog.refreshTable("star_cat.fact_sales")
