@@ -30,9 +30,16 @@ def sales_stream_results(spark: SparkSession, root: str, out: str | None = None)
     return ss.load_stream(_staged_stream(spark, root), t.fact_sales, t.dim_stores, t.dim_products, out)
 
 
-def stream_sales_into_star(spark: SparkSession, root: str) -> DataFrame:
-    """Rows the streaming load appends to the sales fact: one per cleanly loaded new sale id."""
-    return ss.accepted_sales(spark, sales_stream_results(spark, root))
+def stream_sales_into_star(spark: SparkSession, root: str, append: bool = False) -> DataFrame:
+    """Rows the streaming load appends to the sales fact: one per cleanly loaded new sale id.
+
+    With ``append`` (for a star whose ``fact_sales`` is a folder) the rows are
+    also added to the fact, once: rerunning adds only ids still missing.
+    """
+    handles = sales_stream_results(spark, root)
+    if append:
+        ss.append_accepted(spark, handles, table_path(spark, root, "fact_sales"))
+    return ss.accepted_sales(spark, handles)
 
 
 def stream_sales_quarantine(spark: SparkSession, root: str) -> DataFrame:

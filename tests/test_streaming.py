@@ -98,3 +98,17 @@ def test_accepted_rows_are_appended_to_the_fact_once(spark):
     assert ss.append_accepted(spark, handles, fact_path) == 3
     assert ss.append_accepted(spark, handles, fact_path) == 0
     assert sorted(r.sale_id for r in spark.read.parquet(fact_path).collect()) == [2, 5, 6, 100]
+
+
+def test_streaming_job_appends_to_a_folder_star(spark, sf001):
+    from shelfcast.plans import streams
+    from shelfcast.schemas import ALL_TABLES
+    from shelfcast.sources.tables import read_table
+    root = tempfile.mkdtemp(prefix="stream-star-")
+    for name in ALL_TABLES:
+        read_table(spark, sf001, name).write.parquet(os.path.join(root, name))
+    before = read_table(spark, root, "fact_sales").count()
+    accepted = streams.stream_sales_into_star(spark, root, append=True).count()
+    assert accepted > 0
+    assert read_table(spark, root, "fact_sales").count() == before + accepted
+    assert streams.stream_sales_into_star(spark, root, append=True).count() == 0
