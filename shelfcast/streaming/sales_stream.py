@@ -147,16 +147,57 @@ def store_totals_stream(staged: DataFrame, out: str, available_now: bool = True)
     return run_decision_streams(counted_rows(staged), out, ["sale_date", "store_id", "units"], available_now)
 
 
+DECISION_FIELDS = ["n_rows", "n_unclean", "lowest", "highest"]
+
+
+def _snapshots(spark: SparkSession, handles: StreamHandles) -> list[tuple[int, str]]:
+    """Compacted snapshots of the decision log as ``(up_to_epoch, path)``, newest last."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(handles.decisions + "_snapshots")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append((int(name.split("=", 1)[1]), status.getPath().toString()))
+    return sorted(found)
+
+
 def final_decisions(spark: SparkSession, handles: StreamHandles) -> DataFrame:
-    """The latest decision per sale id, with ``accepted`` true when all its rows agree and are clean."""
+    """The latest decision per sale id, with ``accepted`` true when all its rows agree and are clean.
+
+    Reads the newest compacted snapshot (if any) plus only the epoch folders
+    written after it; the epoch filter prunes older folders from the listing.
+    """
     log = spark.read.parquet(handles.decisions)
-    latest = log.groupBy("sale_id").agg(F.max_by(F.struct("n_rows", "n_unclean", "lowest", "highest"),
-                                                 F.col("epoch")).alias("d"))
+    snapshots = _snapshots(spark, handles)
+    if snapshots:
+        upto, path = snapshots[-1]
+        log = log.where(F.col("epoch") > upto).unionByName(spark.read.parquet(path))
+    latest = log.groupBy("sale_id").agg(F.max_by(F.struct(*DECISION_FIELDS), F.col("epoch")).alias("d"))
     return latest.select(
         "sale_id", "d.lowest",
         ((F.col("d.n_unclean") == 0) & F.col("d.lowest").eqNullSafe(F.col("d.highest"))).alias("accepted"))
 
 
+def compact_decisions(spark: SparkSession, handles: StreamHandles) -> int:
+    """Write the latest decision per id up to the newest epoch as a snapshot; returns that epoch.
+
+    Later reads start from the snapshot and skip every older epoch folder.
+    """
+    log = spark.read.parquet(handles.decisions)
+    snapshots = _snapshots(spark, handles)
+    if snapshots:
+        log = log.where(F.col("epoch") > snapshots[-1][0]).unionByName(spark.read.parquet(snapshots[-1][1]))
+    upto = log.agg(F.max("epoch")).first()[0]
+    latest = (log.groupBy("sale_id").agg(F.max_by(F.struct(*DECISION_FIELDS), F.col("epoch")).alias("d"))
+              .select("sale_id", *[F.col(f"d.{c}").alias(c) for c in DECISION_FIELDS], F.lit(upto).alias("epoch")))
+    latest.write.mode("overwrite").parquet(f"{handles.decisions}_snapshots/upto={upto}")
+    return upto
+
+
 def accepted_sales(spark: SparkSession, handles: StreamHandles) -> DataFrame:
     """One parsed row per accepted sale id: what the stream appends to the sales fact."""
     d = final_decisions(spark, handles).where("accepted")
