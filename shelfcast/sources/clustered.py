@@ -2,7 +2,7 @@
 
 Rows are range-partitioned on ``sale_date`` and sorted within each task before
 writing, and the folders are partitioned by month. A range read then prunes
-whole month folders from the listing and, inside a month, skips row groups by
+whole month folders from the scan and, inside a month, skips row groups by
 their ``sale_date`` min/max statistics. Each write task holds a contiguous date
 range, so the number of files stays close to the number of tasks plus months.
 """
@@ -41,7 +41,7 @@ def read_all(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
 
 def read_date_range(spark: SparkSession, path: str, start: dt.date, end: dt.date,
                     columns: list[str]) -> DataFrame:
-    """Rows with ``start <= sale_date <= end``; other months are never listed or read."""
+    """Rows with ``start <= sale_date <= end``; month folders outside the range are pruned from the scan."""
     months = F.col(MONTH_COL).between(start.strftime("%Y-%m"), end.strftime("%Y-%m"))
     in_range = F.col("sale_date").between(F.lit(start), F.lit(end))
     return spark.read.parquet(path).where(months & in_range).select(*columns)

@@ -49,3 +49,33 @@ def test_command_line_lists_every_job_and_runs_one(spark, sf001):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "turnover")
     assert main(["sales_turnover", "--root", sf001, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_a_date_range_read_touches_only_files_of_that_range(spark, sf001):
+    from shelfcast.sources.clustered import read_date_range, write_date_clustered
+    from shelfcast.sources.tables import read_table
+    sales = read_table(spark, sf001, "fact_sales")
+    path = os.path.join(tempfile.mkdtemp(prefix="clustered-"), "sales")
+    write_date_clustered(sales, path)
+    march = read_date_range(spark, path, dt.date(2024, 3, 1), dt.date(2024, 3, 31), sales.columns)
+    plan = march._jdf.queryExecution().executedPlan().toString()
+    filters = plan[plan.index("PartitionFilters: ["):].split("]", 1)[0]
+    assert "sale_month" in filters and "2024-03" in filters
+    assert march.count() == sales.where("sale_date BETWEEN '2024-03-01' AND '2024-03-31'").count()
+    whole = spark.read.parquet(path).select(*sales.columns)
+    assert whole.exceptAll(sales).count() == 0 and sales.exceptAll(whole).count() == 0
+
+
+def test_several_extracts_are_staged_by_name(spark):
+    from shelfcast.sources.extracts import stage_extracts
+    folder = tempfile.mkdtemp(prefix="extracts-")
+    # Made-up extract files.
+    with open(os.path.join(folder, "products.csv"), "w") as fh:
+        fh.write("product_id,product_name,product_category,product_cost,product_price\n1,Kite,Outdoor,$2.00 ,$5.00 \n")
+    with open(os.path.join(folder, "calendar.csv"), "w") as fh:
+        fh.write("date\n1/2/2022\n1/2/2022\n")
+    staging = os.path.join(folder, "staging")
+    out = stage_extracts(spark, {"stg_products": os.path.join(folder, "products.csv"),
+                                 "stg_calendar": os.path.join(folder, "calendar.csv")}, staging)
+    assert spark.read.parquet(out["stg_products"]).first().product_price == "$5.00 "
+    assert spark.read.parquet(out["stg_calendar"]).count() == 2

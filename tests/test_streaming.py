@@ -128,3 +128,16 @@ def test_compacted_decisions_read_the_same(spark):
     assert compacted == sorted(tuple(r) for r in ss.accepted_sales(spark, once).collect())
     ss.compact_decisions(spark, handles)
     assert sorted(tuple(r) for r in ss.accepted_sales(spark, handles).collect()) == compacted
+
+
+def test_store_totals_resume_to_the_same_result(spark):
+    out = tempfile.mkdtemp(prefix="stream-")
+    folder = tempfile.mkdtemp(prefix="staged-")
+    _write_files(spark, folder, FILES[:1])
+    ss.store_totals_stream(_stream(spark, folder), out)
+    spark.createDataFrame(FILES[1], STG_SALES).coalesce(1).write.parquet(os.path.join(folder, "part1"))
+    spark.createDataFrame(FILES[2], STG_SALES).coalesce(1).write.parquet(os.path.join(folder, "part2"))
+    resumed = ss.store_totals_stream(_stream(spark, folder), out)
+    once = ss.store_totals_stream(_stream(spark, _stage(spark, FILES)), tempfile.mkdtemp(prefix="stream-"))
+    assert sorted(tuple(r) for r in ss.store_daily_units(spark, resumed).collect()) == \
+        sorted(tuple(r) for r in ss.store_daily_units(spark, once).collect())
