@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ids import assign_ids
 from ..functions.parsing import timestamp_ntz
-from ..functions.joins import broadcast_if_small
+from ..functions.joins import broadcast_if_small, join_null_safe
 from .sales import latest_sale_date
 
 PAIR = ["store_id", "product_id"]
@@ -192,3 +192,44 @@ def stock_cover_by_store(inventory: DataFrame, sales: DataFrame, weeks: int = 4,
     return stock.join(demand, "store_id", "left").select(
         "store_id", "n_items", "total_stock", "weekly_demand",
         F.when(rate > 0, F.lit(7.0) * F.col("total_stock") / rate).alias("days_of_cover"))
+
+
+def dead_stock(inventory: DataFrame, sales: DataFrame, products: DataFrame, days: int = 90,
+               as_of=None) -> DataFrame:
+    """Inventory rows holding stock with no sale of their (store, product) in the last ``days`` days.
+
+    Each row carries the stock's value at cost and the pair's last sale date
+    (NULL when it never sold). Sales reduce to one latest date per pair first.
+    """
+    anchor = _anchor(sales, as_of)
+    last = (sales.where(F.col("sale_date").isNotNull()).groupBy(*PAIR)
+            .agg(F.max("sale_date").alias("last_sale_date")))
+    dim = broadcast_if_small(products.select("product_id", "product_name", "product_cost"))
+    rows = (inventory.where(F.col("stock_on_hand") > 0).select(*PAIR, "stock_on_hand")
+            .join(last, PAIR, "left").join(dim, "product_id"))
+    idle = F.col("last_sale_date").isNull() | (F.col("last_sale_date") < F.date_sub(anchor, days))
+    return rows.where(idle).select(
+        "store_id", "product_id", "product_name", "stock_on_hand",
+        (F.col("stock_on_hand") * F.col("product_cost")).cast("decimal(38,2)").alias("stock_value"),
+        "last_sale_date")
+
+
+def sell_through_by_category(inventory: DataFrame, sales: DataFrame, products: DataFrame, weeks: int = 4,
+                             as_of=None) -> DataFrame:
+    """Per product category: units sold in the last ``weeks`` weeks, stock on hand, and
+    sell-through = sold / (sold + stock), NULL when both are zero or unknown."""
+    anchor = _anchor(sales, as_of)
+    recent = window_units(sales, F.date_sub(anchor, 7 * weeks), _upper(anchor, as_of))
+    dim = broadcast_if_small(products.select("product_id", "product_category"))
+    sold = (recent.join(dim, "product_id").groupBy("product_category")
+            .agg(F.sum("units").cast("bigint").alias("units_sold")))
+    stock = (inventory.join(dim, "product_id").groupBy("product_category")
+             .agg(F.sum("stock_on_hand").cast("bigint").alias("stock_on_hand")))
+    keys = sold.select("product_category").unionByName(stock.select("product_category")).distinct()
+    merged = join_null_safe(join_null_safe(keys, sold, ["product_category"], "left"), stock,
+                            ["product_category"], "left")
+    total = F.coalesce(F.col("units_sold"), F.lit(0)) + F.coalesce(F.col("stock_on_hand"), F.lit(0))
+    return merged.select(
+        "product_category", "units_sold", "stock_on_hand",
+        F.when(total != 0, F.coalesce(F.col("units_sold"), F.lit(0)).cast("double") / total)
+        .alias("sell_through"))

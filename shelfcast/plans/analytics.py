@@ -405,3 +405,48 @@ def stock_cover_by_store(spark: SparkSession, root: str) -> DataFrame:
     """Per store: stock held, recent weekly demand and days of cover, for store replenishment."""
     t = Tables(spark, root)
     return inv.stock_cover_by_store(t.fact_inventory, t.fact_sales)
+
+
+DEAD_STOCK_SQL = """
+WITH last AS (SELECT store_id, product_id, MAX(sale_date) AS last_sale_date FROM fact_sales
+              WHERE sale_date IS NOT NULL GROUP BY store_id, product_id)
+SELECT i.store_id, i.product_id, p.product_name, i.stock_on_hand,
+       CAST(i.stock_on_hand * p.product_cost AS DECIMAL(38,2)) AS stock_value, l.last_sale_date
+FROM fact_inventory i
+LEFT JOIN last l ON i.store_id = l.store_id AND i.product_id = l.product_id
+JOIN dim_products p ON i.product_id = p.product_id
+WHERE i.stock_on_hand > 0
+  AND (l.last_sale_date IS NULL
+       OR l.last_sale_date < (SELECT CAST(MAX(sale_date) - INTERVAL 90 DAY AS DATE) FROM fact_sales))
+"""
+
+
+def dead_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Stock with no sale of its store and product in the last 90 days, valued at cost."""
+    t = Tables(spark, root)
+    return inv.dead_stock(t.fact_inventory, t.fact_sales, t.dim_products)
+
+
+SELL_THROUGH_BY_CATEGORY_SQL = """
+WITH s AS (
+  SELECT p.product_category, CAST(SUM(f.units) AS BIGINT) AS units_sold
+  FROM fact_sales f JOIN dim_products p ON f.product_id = p.product_id
+  WHERE f.sale_date >= (SELECT CAST(MAX(sale_date) - INTERVAL 28 DAY AS DATE) FROM fact_sales)
+  GROUP BY p.product_category),
+k AS (
+  SELECT p.product_category, CAST(SUM(i.stock_on_hand) AS BIGINT) AS stock_on_hand
+  FROM fact_inventory i JOIN dim_products p ON i.product_id = p.product_id GROUP BY p.product_category),
+c AS (SELECT product_category FROM s UNION SELECT product_category FROM k)
+SELECT c.product_category, s.units_sold, k.stock_on_hand,
+       CASE WHEN coalesce(s.units_sold, 0) + coalesce(k.stock_on_hand, 0) <> 0
+            THEN CAST(coalesce(s.units_sold, 0) AS DOUBLE)
+                 / (coalesce(s.units_sold, 0) + coalesce(k.stock_on_hand, 0)) END AS sell_through
+FROM c LEFT JOIN s ON c.product_category IS NOT DISTINCT FROM s.product_category
+       LEFT JOIN k ON c.product_category IS NOT DISTINCT FROM k.product_category
+"""
+
+
+def sell_through_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: units sold in the last four weeks against stock on hand (sell-through rate)."""
+    t = Tables(spark, root)
+    return inv.sell_through_by_category(t.fact_inventory, t.fact_sales, t.dim_products)
