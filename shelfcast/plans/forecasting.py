@@ -100,9 +100,11 @@ def run_company_forecast(spark: SparkSession, root: str, run_ts: dt.datetime | N
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
     catalog.replace_table(gold, f"{namespace}.gold_forecast", f"{gold_location}/gold_forecast")
     catalog.replace_table(metrics, f"{namespace}.gold_model_metrics", f"{gold_location}/gold_model_metrics")
+    # One row per forecast day and a single metrics row: both reports are small, single files.
     catalog.write_csv_report(spark.table(f"{namespace}.gold_forecast").orderBy("forecast_date"),
-                             f"{reports}/sales_forecast")
-    catalog.write_csv_report(spark.table(f"{namespace}.gold_model_metrics"), f"{reports}/model_metrics")
+                             f"{reports}/sales_forecast", single_file=True)
+    catalog.write_csv_report(spark.table(f"{namespace}.gold_model_metrics"), f"{reports}/model_metrics",
+                             single_file=True)
     return CompanyForecast(spark.table(f"{namespace}.gold_forecast"),
                            spark.table(f"{namespace}.gold_model_metrics"), True)
 

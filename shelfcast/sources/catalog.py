@@ -119,9 +119,14 @@ def replace_table(df: DataFrame, full_name: str, location: str) -> str:
     return publish_version(df, full_name, location)
 
 
-def write_csv_report(df: DataFrame, path: str) -> None:
-    """Write a headered CSV report (one folder of part files, no index column)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def write_csv_report(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write a headered CSV report into the folder ``path`` (no index column).
+
+    ``single_file`` writes one part file, for reports whose size is bounded
+    (such as one row per calendar day); otherwise each task writes its own part.
+    """
+    out = df.coalesce(1) if single_file else df
+    out.write.mode("overwrite").option("header", True).csv(path)
 
 
 def register_views(views: dict[str, DataFrame]) -> None:

@@ -37,9 +37,13 @@ def test_orphan_rows_pass_null_keys(spark):
 def test_csv_report_has_a_header_and_views_are_queryable(spark):
     df = spark.createDataFrame([(1, "a")], "n int, s string")
     folder = os.path.join(tempfile.mkdtemp(prefix="report-"), "out")
-    write_csv_report(df, folder)
-    lines = open(glob.glob(os.path.join(folder, "*.csv"))[0]).read().splitlines()
-    assert lines == ["n,s", "1,a"]
+    write_csv_report(df.repartition(3), folder)
+    rows = [line for f in glob.glob(os.path.join(folder, "*.csv")) for line in open(f).read().splitlines()]
+    assert "1,a" in rows and set(rows) <= {"n,s", "1,a"}
+    single = os.path.join(tempfile.mkdtemp(prefix="report-"), "out")
+    write_csv_report(df.repartition(3), single, single_file=True)
+    files = glob.glob(os.path.join(single, "*.csv"))
+    assert len(files) == 1 and open(files[0]).read().splitlines() == ["n,s", "1,a"]
     register_views({"tiny_view": df})
     assert spark.sql("SELECT s FROM tiny_view").first().s == "a"
 
