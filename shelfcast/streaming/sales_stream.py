@@ -104,21 +104,23 @@ def decide(rows: DataFrame, values: list[str]) -> DataFrame:
 
 
 def run_decision_streams(rows: DataFrame, out: str, values: list[str],
-                         available_now: bool = True) -> StreamHandles:
+                         available_now: bool = True, keep_raw: bool = True) -> StreamHandles:
     """Start (or resume) the raw-log and decision queries over classified rows and drain them.
 
     ``out`` holds both logs and their checkpoints; running again with the same
-    ``out`` resumes after the last committed micro-batch.
+    ``out`` resumes after the last committed micro-batch. Without ``keep_raw``
+    only the decision query runs (for results that never look at raw rows).
     """
     _use_rocksdb(rows.sparkSession)
     handles = StreamHandles(f"{out}/raw_log", f"{out}/decisions")
     valid = rows.where(F.col("sale_id").isNotNull())
     queries = [
-        rows.writeStream.foreachBatch(_epoch_writer(handles.raw_log))
-        .option("checkpointLocation", f"{out}/_checkpoints/raw_log"),
         decide(valid, values).writeStream.outputMode("update").foreachBatch(_epoch_writer(handles.decisions))
         .option("checkpointLocation", f"{out}/_checkpoints/decisions"),
     ]
+    if keep_raw:
+        queries.append(rows.writeStream.foreachBatch(_epoch_writer(handles.raw_log))
+                       .option("checkpointLocation", f"{out}/_checkpoints/raw_log"))
     started = []
     for q in queries:
         q = q.trigger(availableNow=True) if available_now else q
@@ -144,7 +146,8 @@ def load_stream(staged: DataFrame, fact_sales: DataFrame, stores: DataFrame, pro
 
 def store_totals_stream(staged: DataFrame, out: str, available_now: bool = True) -> StreamHandles:
     """The running store totals: rows with valid id, date, store and units; product ignored."""
-    return run_decision_streams(counted_rows(staged), out, ["sale_date", "store_id", "units"], available_now)
+    return run_decision_streams(counted_rows(staged), out, ["sale_date", "store_id", "units"], available_now,
+                                keep_raw=False)
 
 
 DECISION_FIELDS = ["n_rows", "n_unclean", "lowest", "highest"]
