@@ -84,3 +84,30 @@ def test_per_store_forecasts_meet_the_quality_bar(spark, sf001):
         if q.n >= 365:
             assert q.rmse <= 1.05 * q.rmse_weekday
     series.unpersist()
+
+
+def test_fitted_vs_actual_keeps_the_category_series(spark, sf001):
+    got = forecasting.forecast_vs_actual_by_category(spark, sf001)
+    assert spark_rows(got.select("product_category", "ds", "actual_units")) == \
+        duck_rows(duck(sf001, analytics.DAILY_SERIES_BY_CATEGORY_SQL))
+    days = duck(sf001, "SELECT p.product_category, COUNT(DISTINCT f.sale_date) FROM fact_sales f "
+                       "JOIN dim_products p USING (product_id) WHERE f.sale_date IS NOT NULL "
+                       "AND f.units IS NOT NULL GROUP BY 1").rows
+    counts = dict(days)
+    missing = got.where(F.col("fitted_units").isNull()).select("product_category").distinct().collect()
+    assert all(counts.get(r.product_category, 0) < 2 for r in missing)
+
+
+def test_timeline_and_forecast_revenue_follow_the_company_forecast(spark, sf001):
+    timeline = forecasting.forecast_timeline(spark, sf001)
+    assert timeline.where("is_future").count() == 90
+    assert timeline.where("is_future AND actual_units IS NOT NULL").count() == 0
+    hist = timeline.where("NOT is_future").select(F.col("forecast_date").alias("ds"), F.col("actual_units").alias("y"))
+    assert spark_rows(hist) == duck_rows(duck(sf001, analytics.DAILY_UNIT_SERIES_SQL))
+    rev = forecasting.forecast_revenue(spark, sf001).first()
+    future_units = timeline.where("is_future").agg(F.sum("predicted_units")).first()[0]
+    (per_unit,) = duck(sf001, "SELECT CAST(SUM(f.units * p.product_price) AS DOUBLE) / SUM(f.units) "
+                              "FROM fact_sales f JOIN dim_products p USING (product_id)").rows[0]
+    assert rev.forecast_units == pytest.approx(future_units, rel=1e-9)
+    assert rev.revenue_per_unit == pytest.approx(per_unit, rel=1e-9)
+    assert rev.forecast_revenue == pytest.approx(future_units * per_unit, rel=1e-9)
