@@ -52,9 +52,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if declared is not None:
         # Keep the declared column order; types are those stored in the files.
         df = df.select(*[f.name for f in declared.fields])
+    if name.startswith("stg_"):
+        df = spread_staging(df)
     return df
 
 
+def spread_staging(df: DataFrame) -> DataFrame:
+    """Spread a staging table over all cores when its files give fewer splits than that.
+
+    Raw extracts often arrive as a few large files (one per extract, and quoted
+    multi-line CSV is read one task per file), which would leave the text
+    parsing of every later job in a handful of tasks. A round-robin spread fixes
+    that; a table that already has enough splits is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 class Tables:
     """Lazy accessor for the tables under one folder: ``Tables(spark, root).fact_sales``."""
 
