@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ids import assign_ids
 from ..functions.parsing import timestamp_ntz
-from ..functions.joins import broadcast_if_small, join_null_safe
+from ..functions.joins import broadcast_if_small
 from .sales import latest_sale_date
 
 PAIR = ["store_id", "product_id"]
@@ -217,19 +217,24 @@ def dead_stock(inventory: DataFrame, sales: DataFrame, products: DataFrame, days
 def sell_through_by_category(inventory: DataFrame, sales: DataFrame, products: DataFrame, weeks: int = 4,
                              as_of=None) -> DataFrame:
     """Per product category: units sold in the last ``weeks`` weeks, stock on hand, and
-    sell-through = sold / (sold + stock), NULL when both are zero or unknown."""
+    sell-through = sold / (sold + stock), NULL when both are zero or unknown.
+
+    Window sales and stock rows are stacked and summed per category in one
+    aggregation (a NULL category is its own group).
+    """
     anchor = _anchor(sales, as_of)
     recent = window_units(sales, F.date_sub(anchor, 7 * weeks), _upper(anchor, as_of))
     dim = broadcast_if_small(products.select("product_id", "product_category"))
-    sold = (recent.join(dim, "product_id").groupBy("product_category")
-            .agg(F.sum("units").cast("bigint").alias("units_sold")))
-    stock = (inventory.join(dim, "product_id").groupBy("product_category")
-             .agg(F.sum("stock_on_hand").cast("bigint").alias("stock_on_hand")))
-    keys = sold.select("product_category").unionByName(stock.select("product_category")).distinct()
-    merged = join_null_safe(join_null_safe(keys, sold, ["product_category"], "left"), stock,
-                            ["product_category"], "left")
+    none = F.lit(None).cast("bigint")
+    sold = recent.join(dim, "product_id").select("product_category", F.col("units").alias("sold"),
+                                                 none.alias("stock"))
+    stock = inventory.join(dim, "product_id").select("product_category", none.alias("sold"),
+                                                     F.col("stock_on_hand").cast("bigint").alias("stock"))
+    sums = sold.unionByName(stock).groupBy("product_category").agg(
+        F.sum("sold").alias("units_sold"), F.sum("stock").alias("stock_on_hand"))
     total = F.coalesce(F.col("units_sold"), F.lit(0)) + F.coalesce(F.col("stock_on_hand"), F.lit(0))
-    return merged.select(
-        "product_category", "units_sold", "stock_on_hand",
+    return sums.select(
+        "product_category", F.col("units_sold").cast("bigint").alias("units_sold"),
+        F.col("stock_on_hand").cast("bigint").alias("stock_on_hand"),
         F.when(total != 0, F.coalesce(F.col("units_sold"), F.lit(0)).cast("double") / total)
         .alias("sell_through"))
