@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is known to be at most ``max_rows``.
+def broadcast_if_bounded(df: DataFrame, bound: int) -> DataFrame:
+    """Broadcast ``df`` whose row count the caller has proven to be at most ``bound``.
 
-    A literal bound (as for a per-bucket table with a fixed bucket count) is
-    trusted as given. Beyond the bound the frame is returned unchanged and Spark
-    plans a shuffle join, so growth of a dimension never breaks a job.
+    For frames whose size is fixed by construction (for example one row per hash
+    bucket of a fixed bucket count). Bounds above the broadcast limit are not
+    broadcast, so Spark plans a shuffle join instead.
     """
-    return F.broadcast(df) if max_rows <= DEFAULT_BROADCAST_ROWS else df
+    return F.broadcast(df) if bound <= DEFAULT_BROADCAST_ROWS else df
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
