@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .ann import build_index, search_index
 from .decontamination import find_contamination
+from .html_extraction import extract_text
 from .language import identify_language, learn_profiles
 from .line_dedup import remove_repeated_lines
 from .packing import pack
+from .secrets import find_secrets
 from .sharding import shard_rows
 from .simhash import near_duplicates
+from .suffix_dedup import remove_repeated_bytes
 
 
 def _hex(column: str):
@@ -64,3 +68,38 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     placed = shard_rows(rows, 40, "size", ["doc_id", "text_crc32"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          F.col("place").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_with_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where credentials stand in each document: pattern matches, and high-entropy strings besides."""
+    found = find_secrets(read_table(spark, root, "documents"), keep=["doc_id"])
+
+    def listed(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = [count(kind) for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(listed("base_spans"), 256).alias("base_sha256"),
+                        listed("secret_spans").alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty nearest other vectors of every twentieth vector, by inner product."""
+    vectors = read_table(spark, root, "embeddings")
+    found = search_index(build_index(vectors), vectors.where("vec_id % 20 = 0"), 20)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page, without the furniture around it."""
+    found = extract_text(read_table(spark, root, "pages"), keep=["page_id", "url"])
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that also stand elsewhere."""
+    found = remove_repeated_bytes(read_table(spark, root, "documents"), keep=["doc_id"])
+    n_removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", (n_removed + F.octet_length("kept_bytes")).alias("n_bytes"), n_removed.alias("n_removed"),
+                        F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
