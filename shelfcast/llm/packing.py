@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from itertools import chain
+from itertools import batched, chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,12 @@ PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id
 class WordCoder:
     """Token ids of texts as little-endian 32-bit bytes, remembering each word's ids.
 
-    The vocabulary never joins text across white space, so words can be encoded
-    on their own. At most ``limit`` words are remembered at a time.
+    The vocabulary lowers letters and never joins text across white space, or a
+    letter with a comma or full stop, so words are encoded once in lower case and
+    without a final mark. At most about ``limit`` words are remembered at a time.
     """
 
-    def __init__(self, vocabulary: str, limit: int = 400_000):
+    def __init__(self, vocabulary: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
@@ -40,27 +42,34 @@ class WordCoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self._words(t) for t in texts]
-        new = list(set(chain.from_iterable(split)).difference(self.known))
-        if len(self.known) + len(new) > self.limit:
-            self.known, new = {}, list(set(chain.from_iterable(split)))
-        for i in range(0, len(new), 20_000):
-            self._learn(new[i:i + 20_000])
+        words = set(chain.from_iterable(split))
+        if len(self.known) > self.limit:
+            self.known = {}
+        self._learn(words.difference(self.known))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     @staticmethod
     def _words(text: str) -> list[str]:
+        lower = text.lower()
+        # Lowering first gives other ids if it undoes composed characters or meets a final sigma.
+        if not text.isascii() and ("\u03a3" in text or not is_normalized("NFC", text) or not is_normalized("NFC", lower)):
+            lower = text
         # These four count as white space for str.split() but not for the tokenizer.
-        return [text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
-
-    def _learn(self, words: list[str]) -> None:
-        coded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(coded.ids, "<u4").tobytes()
-        of_word = np.array([-1 if w is None else w for w in coded.word_ids], np.int64)
-        ends = np.searchsorted(of_word, np.arange(len(words)), "right") * 4
-        start = 0
-        for word, end in zip(words, ends.tolist(), strict=True):
-            self.known[word] = ids[start:end]
-            start = end
+        return [text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else lower.split()
+
+    def _learn(self, new: set[str]) -> None:
+        marked = [w for w in new if w[-1:] in (",", ".") and w[:-1].isalpha()]
+        plain = new.difference(marked).union([w[:-1] for w in marked], ",." if marked else "").difference(self.known)
+        for words in batched(plain, 20_000):
+            coded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(coded.ids, "<u4").tobytes()
+            ends = np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(words)), "right") * 4
+            start = 0
+            for word, end in zip(words, ends.tolist(), strict=True):
+                self.known[word] = ids[start:end]
+                start = end
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
 
 
 class Windows:
