@@ -46,7 +46,8 @@ def text_bytes(batch: pa.RecordBatch, column: str) -> list[bytes | None]:
 
 
 def append_columns(df: DataFrame, column: str, keep: list[str], fields: list[T.StructField],
-                   work: Callable[[pa.RecordBatch], list], see: tuple[str, ...] = ()) -> DataFrame:
+                   work: Callable[[pa.RecordBatch], list], see: tuple[str, ...] = (),
+                   limit: int = SLICE_BYTES) -> DataFrame:
     """Columns ``keep`` of ``df`` followed by ``fields``, which ``work`` makes from slices.
 
     ``work`` gets a slice with ``column``, the kept columns and those of ``see``,
@@ -60,7 +61,7 @@ def append_columns(df: DataFrame, column: str, keep: list[str], fields: list[T.S
 
     def run(batches):
         target = to_arrow_schema(schema)
-        for part in text_slices(batches, column):
+        for part in text_slices(batches, column, limit):
             made = work(part)
             arrays = [part.column(c) for c in keep]
             arrays += [pa.array(x, type=target.field(f.name).type) for f, x in zip(fields, made, strict=True)]

@@ -21,6 +21,7 @@ from .batches import append_columns, text_slices
 
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 UNKNOWN = "und"
+SLICE_BYTES = 1 << 20  # n-grams take about a hundred times the memory of their text
 
 
 def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +61,7 @@ def learn_profiles(docs: DataFrame, size: int = 400, text: str = "text", lang: s
     """
     def count(batches):
         totals: dict[str, np.ndarray] = {}
-        for part in text_slices(batches, text):
+        for part in text_slices(batches, text, SLICE_BYTES):
             names, texts = part.column("lang").to_pylist(), part.column(text).to_pylist()
             numbers = {name: i for i, name in enumerate(dict.fromkeys(names))}
             who, grams = _grams(texts)
@@ -128,4 +129,4 @@ def identify_language(docs: DataFrame, profiles: DataFrame, size: int = 400, kee
     learned = Profiles([tuple(r) for r in profiles.select("lang", "gram", "place").collect()], size)
     fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
     return append_columns(docs, text, docs.columns if keep is None else keep, fields,
-                          lambda part: list(learned.predict(part.column(text).to_pylist())))
+                          lambda part: list(learned.predict(part.column(text).to_pylist())), limit=SLICE_BYTES)
