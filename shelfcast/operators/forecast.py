@@ -52,6 +52,7 @@ WEEKLY_PERIOD = 7.0
 PRIOR_TREND = 25.0
 PRIOR_DELTA = 2 * 0.05 ** 2
 PRIOR_SEASONAL = 100.0
+PRIOR_ABSENT = 1e-9  # keeps yearly terms at zero in series of under a year
 FIT_ROUNDS = 5
 BAND_WIDTH = 0.8
 HORIZON_DAYS = 90
@@ -72,6 +73,7 @@ PARAM_FIELDS = [
     T.StructField("band_low", T.DoubleType()),
     T.StructField("band_high", T.DoubleType()),
     T.StructField("trend_rate_var", T.DoubleType()),
+    T.StructField("fit_var", T.DoubleType()),
 ]
 
 
@@ -126,7 +128,8 @@ def fit_series(ds: np.ndarray, y: np.ndarray) -> dict | None:
     weekly_order = WEEKLY_ORDER if span >= 14 else 0
     x = _design(days, days[0], span, cps, weekly_order)
     prior = np.concatenate([[PRIOR_TREND, PRIOR_TREND], np.full(len(cps), PRIOR_DELTA),
-                            np.full(2 * YEARLY_ORDER + 2 * weekly_order, PRIOR_SEASONAL)])
+                            np.full(2 * YEARLY_ORDER, PRIOR_SEASONAL if span >= 365 else PRIOR_ABSENT),
+                            np.full(2 * weekly_order, PRIOR_SEASONAL)])
     xtx, xty = x.T @ x, x.T @ ys
     sigma2 = max(float(np.var(ys)), 1e-4)
     beta = np.zeros(x.shape[1])
@@ -134,6 +137,12 @@ def fit_series(ds: np.ndarray, y: np.ndarray) -> dict | None:
         beta = np.linalg.solve(xtx + sigma2 * np.diag(1.0 / prior), xty)
         resid = ys - x @ beta
         sigma2 = max(float(np.mean(resid ** 2)), 1e-8)
+    # Estimating the parameters costs degrees of freedom and adds error to new days.
+    inverse = np.linalg.inv(xtx + sigma2 * np.diag(1.0 / prior))
+    noise = sigma2 * len(ys) / max(len(ys) - float(np.trace(inverse @ xtx)), 1.0)
+    ahead = _design(days[-1] + np.arange(1.0, HORIZON_DAYS + 1), days[0], span, cps, weekly_order)
+    spread = float(np.mean(np.einsum("ij,jk,ik->i", ahead, inverse, ahead)))
+    fit_var = scale ** 2 * (noise * (1.0 + spread) - sigma2)
     resid = (ys - x @ beta) * scale
     lo_q, hi_q = np.quantile(resid, [(1 - BAND_WIDTH) / 2, 1 - (1 - BAND_WIDTH) / 2])
     n_cp = len(cps)
@@ -156,6 +165,7 @@ def fit_series(ds: np.ndarray, y: np.ndarray) -> dict | None:
         "band_low": float(min(lo_q, 0.0)),
         "band_high": float(max(hi_q, 0.0)),
         "trend_rate_var": 2.0 * n_cp * lam ** 2 / 3.0,
+        "fit_var": fit_var,
     }
 
 
@@ -170,8 +180,9 @@ def score_series(params: dict, ds: np.ndarray, width: float = BAND_WIDTH) -> tup
     yhat = (x @ beta) * params["y_scale"]
     h = np.maximum((days - first_day) / params["t_span"] - 1.0, 0.0)
     trend_sd = params["y_scale"] * np.sqrt(params["trend_rate_var"] * h ** 3) * NormalDist().inv_cdf(0.5 + width / 2)
-    lower = np.sqrt(params["band_low"] ** 2 + trend_sd ** 2)
-    upper = np.sqrt(params["band_high"] ** 2 + trend_sd ** 2)
+    new_var = np.where(h > 0, params["fit_var"], 0.0) * NormalDist().inv_cdf(0.5 + width / 2) ** 2
+    lower = np.sqrt(params["band_low"] ** 2 + trend_sd ** 2 + new_var)
+    upper = np.sqrt(params["band_high"] ** 2 + trend_sd ** 2 + new_var)
     return yhat, yhat - lower, yhat + upper
 
 
@@ -285,8 +296,9 @@ def predict(params: DataFrame, frame: DataFrame, keys: tuple[str, ...] = (),
     yhat = (trend + season) * F.col("y_scale")
     h = F.greatest(t - F.lit(1.0), F.lit(0.0))
     trend_sd = F.col("y_scale") * F.sqrt(F.col("trend_rate_var") * h * h * h) * F.lit(z)
-    lower = F.sqrt(F.col("band_low") * F.col("band_low") + trend_sd * trend_sd)
-    upper = F.sqrt(F.col("band_high") * F.col("band_high") + trend_sd * trend_sd)
+    new_var = F.when(h > 0, F.col("fit_var") * F.lit(z * z)).otherwise(0.0)
+    lower = F.sqrt(F.col("band_low") * F.col("band_low") + trend_sd * trend_sd + new_var)
+    upper = F.sqrt(F.col("band_high") * F.col("band_high") + trend_sd * trend_sd + new_var)
     extra = [c for c in frame.columns if c not in (*keys, "ds")]
     return (joined.withColumn("yhat", yhat)
             .select(*keys, "ds", *extra, "yhat",
@@ -369,7 +381,7 @@ def holdout_accuracy(series: DataFrame, keys: tuple[str, ...] = (), horizon: int
     marked = join_null_safe(known, ends, list(keys))
     train = marked.where(F.col("ds") <= F.col("_cutoff")).select(*keys, "ds", "y")
     test = marked.where(F.col("ds") > F.col("_cutoff")).select(*keys, "ds", "y")
-    pred = forecast(train, keys, periods=horizon).where("is_future")
+    pred = predict(fit_models(train, keys), test.select(*keys, "ds"), keys)
     metrics = forecast_metrics(forecast_errors(pred, test, keys), keys)
     weekday = F.dayofweek("ds").alias("_dow")
     means = train.where(F.col("y").isNotNull()).groupBy(*keys, weekday).agg(F.avg("y").alias("_mean"))

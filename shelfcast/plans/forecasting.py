@@ -81,16 +81,17 @@ def run_company_forecast(spark: SparkSession, root: str, run_ts: dt.datetime | N
 
     Replaces the gold tables ``<namespace>.gold_forecast`` and
     ``<namespace>.gold_model_metrics`` (new versions, switched atomically) and
-    writes both as headered CSV reports. With no sales nothing is written.
+    writes both as headered CSV reports. With sales on fewer than two days there is no
+    model, and what was published before stays.
     """
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
     series = sl.daily_series(Tables(spark, root).fact_sales)
-    if series.isEmpty():
+    work = run_dir(spark, "company-forecast")
+    series = _saved(series, f"{work}/series")
+    if series.where("y IS NOT NULL").limit(2).count() < 2:
         empty = spark.createDataFrame([], "forecast_date date, predicted_units double, "
                                           "min_expected double, max_expected double")
         return CompanyForecast(empty, None, False)
-    work = run_dir(spark, "company-forecast")
-    series = _saved(series, f"{work}/series")
     pred = _saved(fc.forecast(series), f"{work}/prediction")
     gold = fc.as_gold(pred)
     metrics = fc.forecast_metrics(fc.forecast_errors(pred.where(~F.col("is_future")), series), run_ts=run_ts)
@@ -177,7 +178,7 @@ def forecast_revenue(spark: SparkSession, root: str) -> DataFrame:
     valued = sl.value_units(sl.units_by(t.fact_sales, "product_id"), t.dim_products).select(
         none.alias("fu"), F.col("revenue").cast("double").alias("rev"), F.col("units").cast("double").alias("units"))
     sums = future.unionByName(valued).agg(F.sum("fu").alias("forecast_units"),
-                                          (F.sum("rev") / F.sum("units")).alias("revenue_per_unit"))
+                                          F.try_divide(F.sum("rev"), F.sum("units")).alias("revenue_per_unit"))
     return sums.select("forecast_units", "revenue_per_unit",
                        (F.col("forecast_units") * F.col("revenue_per_unit")).alias("forecast_revenue"))
 
