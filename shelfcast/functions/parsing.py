@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from ..schemas import MONEY
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-MONTH_FIRST_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^([+-]?)0*([0-9]+)(\.([0-9]+))?$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+MONTH_FIRST_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^([+-]?)0*([0-9]+)(\.([0-9]+))?\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -10,6 +10,7 @@ Staging is append-only: it is never cleared or deduplicated.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import STAGING
@@ -32,15 +33,29 @@ def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType, multiline
     expected = [f.name for f in schema.fields]
     if header:
         found = [c.lstrip("﻿") if c is not None else None for c in header[0]]
-        if found != expected:
+        if sorted(map(str, found)) != sorted(expected):
             raise HeaderMismatch(f"{path}: header {found} does not match {expected}")
-    return (spark.read.schema(schema)
+    else:
+        found = expected
+    if len(expected) == 1:
+        return _read_single_column(spark, path, expected[0])
+    return (spark.read.schema(T.StructType([schema[c] for c in found]))
             .option("header", True).option("enforceSchema", False)
             .option("multiLine", multiline).option("quote", '"').option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", "").option("emptyValue", "")
             .option("mode", "FAILFAST")
-            .csv(path))
+            .csv(path).select(*expected))
+
+
+def _read_single_column(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Lines of a one-column extract; CSV readers would skip the empty ones.
+
+    Quotes around a value are taken off. A line equal to the header is a header.
+    """
+    bare = F.regexp_replace(F.regexp_replace("value", "^\ufeff", ""), '^"(.*)"$', "$1")
+    lines = spark.read.text(path).select(F.replace(bare, F.lit('""'), F.lit('"')).alias(name))
+    return lines.where(F.col(name) != name).select(F.nullif(F.col(name), F.lit("")).alias(name))
 
 
 def append_staging(df: DataFrame, path: str) -> None:

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from shelfcast.schemas import STG_SALES
+from shelfcast.schemas import STAGING, STG_SALES
 from shelfcast.sources.extracts import HeaderMismatch, append_staging, read_raw_csv
 
 
@@ -31,8 +31,19 @@ def test_text_is_kept_verbatim_and_only_empty_fields_are_null(spark):
                     ("8", "2024-04-02", None, "a,b", 'say "hi"\nthere')]
 
 
-def test_a_file_with_other_header_names_is_rejected(spark):
+def test_columns_bind_by_header_name(spark):
     path = _write("sale_id,store_id,date,product_id,units\n1,2,3,4,5\n")
+    assert read_raw_csv(spark, path, STG_SALES).first().asDict() == {
+        "sale_id": "1", "date": "3", "store_id": "2", "product_id": "4", "units": "5"}
+
+
+def test_empty_lines_of_a_one_column_extract_are_rows(spark):
+    path = _write('\ufeffdate\n1/2/2024\n\n"1/3/2024"\n \n')
+    assert [r.date for r in read_raw_csv(spark, path, STAGING["stg_calendar"]).collect()] == ["1/2/2024", None, "1/3/2024", " "]
+
+
+def test_a_file_with_other_header_names_is_rejected(spark):
+    path = _write("sale_id,store,date,product_id,units\n1,2,3,4,5\n")
     with pytest.raises(HeaderMismatch):
         read_raw_csv(spark, path, STG_SALES)
 
