@@ -239,12 +239,13 @@ TARGET_TABLES = {"products": "dim_products", "stores": "dim_stores", "inventory"
 class BatchRejected(RuntimeError):
     """The staging batch broke constraints; no table was changed."""
 
-    def __init__(self, summary: list, offending: list):
+    def __init__(self, summary: list, offending: list, path: str):
         self.summary = summary
         self.offending = offending
+        self.path = path  # the table of all offending rows
         lines = [f"{r['target']}: {r['violations']} violation(s)" for r in summary if r["violations"]]
         sample = [f"{r['target']}/{r['rule']}: {r['key_text']!r}" for r in offending]
-        super().__init__("batch rejected; " + "; ".join(lines) + "; e.g. " + ", ".join(sample))
+        super().__init__("batch rejected; " + "; ".join(lines) + "; e.g. " + ", ".join(sample) + f"; all of them: {path}")
 
 
 @dataclass
@@ -266,7 +267,8 @@ def run_star_batch(spark: SparkSession, root: str, run_ts: dt.datetime = BATCH_R
     """Clean, validate and (only if everything is valid) append the batch to the star.
 
     The star's tables must be folders under ``root`` to receive rows. With
-    ``strict`` a rejected batch raises ``BatchRejected`` naming offending rows.
+    ``strict`` a rejected batch raises ``BatchRejected``, which names some offending rows
+    (orphaned keys included) and the table that holds them all.
     ``sale_index`` names a bucketed index of loaded sale ids (see
     ``sources.key_index``); new sales are then checked against it without
     shuffling the fact's ids, and their ids are added to it after the load.
@@ -295,10 +297,10 @@ def run_star_batch(spark: SparkSession, root: str, run_ts: dt.datetime = BATCH_R
                 raise ValueError(f"{table} must be a table folder under {root} to receive rows")
         for target, table in TARGET_TABLES.items():
             rows = deltas[target]
-            if target == "sales":
-                rows = rows.repartitionByRange(F.col("sale_date").asc_nulls_last()).sortWithinPartitions("sale_date")
             if namespace is not None:
                 rows.write.insertInto(f"{namespace}.{table}")
+            elif target == "sales":
+                clustered.append_sales(rows, table_path(spark, root, table))
             else:
                 rows.write.mode("append").parquet(table_path(spark, root, table))
         if sale_index:
@@ -310,9 +312,12 @@ def run_star_batch(spark: SparkSession, root: str, run_ts: dt.datetime = BATCH_R
     summary = spark.createDataFrame(
         out, "target string, rows_new bigint, violations bigint, loaded boolean, rows_after bigint")
     if not loaded and strict:
-        offending = (violations.orderBy("target", "rule", F.col("key_text").asc_nulls_last())
-                     .limit(sample).collect())
-        raise BatchRejected([r.asDict() for r in summary_rows], [r.asDict() for r in offending])
+        missing = orphans.select(F.col("source").alias("target"), F.concat(F.lit("unknown_"), "column_name").alias("rule"),
+                                 F.col("key_value").cast("string").alias("key_text"))
+        violations.select("target", "rule", "key_text").unionByName(missing).write.parquet(f"{work}/offending")
+        offending = spark.read.parquet(f"{work}/offending")
+        named = offending.orderBy("target", "rule", F.col("key_text").asc_nulls_last()).limit(sample).collect()
+        raise BatchRejected([r.asDict() for r in summary_rows], [r.asDict() for r in named], f"{work}/offending")
     return BatchResult(summary, loaded)
 
 

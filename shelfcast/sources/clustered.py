@@ -1,6 +1,7 @@
 """Sales laid out by sale date, so date-range reads touch only that range.
 
-Rows are range-partitioned on ``sale_date`` and sorted within each task before
+Rows are range-partitioned on ``sale_date`` and ``sale_id``, so that one busy day
+spreads over several tasks, and sorted within each task before
 writing, and the folders are partitioned by month. A range read then prunes
 whole month folders from the scan and, inside a month, skips row groups by
 their ``sale_date`` min/max statistics. Each write task holds a contiguous date
@@ -29,14 +30,18 @@ def write_date_clustered(sales: DataFrame, path: str, mode: str = "errorifexists
     spark = sales.sparkSession
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), sales.rdd.getNumPartitions())
     laid_out = (sales.withColumn(MONTH_COL, F.date_format("sale_date", "yyyy-MM"))
-                .repartitionByRange(n, F.col("sale_date").asc_nulls_last())
-                .sortWithinPartitions("sale_date"))
+                .repartitionByRange(n, F.col("sale_date").asc_nulls_last(), "sale_id")
+                .sortWithinPartitions("sale_date", "sale_id"))
     laid_out.write.mode(mode).partitionBy(MONTH_COL).parquet(path)
 
 
-def read_all(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The whole written table, in its original columns."""
-    return spark.read.parquet(path).select(*columns)
+def append_sales(sales: DataFrame, path: str) -> None:
+    """Append rows to the sales table at ``path``, keeping its month folders if it has them."""
+    if MONTH_COL in sales.sparkSession.read.parquet(path).columns:
+        write_date_clustered(sales, path, mode="append")
+    else:
+        (sales.repartitionByRange(F.col("sale_date").asc_nulls_last(), "sale_id")
+         .sortWithinPartitions("sale_date", "sale_id").write.mode("append").parquet(path))
 
 
 def read_date_range(spark: SparkSession, path: str, start: dt.date, end: dt.date,

@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
+from ..sources.clustered import MONTH_COL, append_sales
 from ..functions.parsing import parse_date, parse_int
 from ..schemas import STG_SALES
 
@@ -72,7 +72,7 @@ def classify(staged: DataFrame, stores: DataFrame | None, products: DataFrame |
     for col, dim in (("store_id", stores), ("product_id", products)):
         present = F.col(f"raw_{col}").isNull() | F.col(col).isNotNull()
         if dim is not None:
-            known = broadcast_if_small(dim.select(F.col(col).alias(f"_known_{col}")).distinct())
+            known = dim.select(F.col(col).alias(f"_known_{col}")).distinct()
             parsed = parsed.join(known, parsed[col] == known[f"_known_{col}"], "left")
             present = F.col(f"raw_{col}").isNull() | F.col(f"_known_{col}").isNotNull()
         checks.append(present)
@@ -216,14 +216,13 @@ def append_accepted(spark: SparkSession, handles: StreamHandles, fact_path: str)
     """
     fact = spark.read.parquet(fact_path)
     fresh = accepted_sales(spark, handles).join(fact.select("sale_id"), "sale_id", "left_anti")
-    fresh = fresh.select(*[F.col(c).cast(fact.schema[c].dataType) for c in fact.columns])
+    fresh = fresh.select(*[F.col(c).cast(fact.schema[c].dataType) for c in fact.columns if c != MONTH_COL])
     work = handles.decisions.rsplit("/", 1)[0] + "/_append"
     fresh.write.mode("overwrite").parquet(work)
     staged = spark.read.parquet(work)
     n = staged.count()
     if n:
-        staged.repartitionByRange(F.col("sale_date").asc_nulls_last()).sortWithinPartitions("sale_date") \
-            .write.mode("append").parquet(fact_path)
+        append_sales(staged, fact_path)
     return n
 
 
