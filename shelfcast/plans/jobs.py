@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 from dataclasses import dataclass
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import inventory as inv
-from ..session import run_dir
+from ..session import shared_dir
 from ..sources import catalog
 from ..sources.tables import Tables
 from .forecasting import run_company_forecast
@@ -30,16 +31,18 @@ def publish_reorder_queue(spark: SparkSession, root: str, full_name: str, locati
     ``reorder_requests`` table under ``root``. The new version is written in
     full, then the table is switched to it in one catalog step; the highest id
     ever issued is kept as a table property so no id is handed out twice. A
-    queue already refreshed for the same ``run_ts`` is left as it is, so a
-    rerun of the same scheduled run changes nothing.
+    queue already refreshed for the same ``run_ts`` and suggestions is left as it
+    is, so a rerun changes nothing unless stock or sales have changed.
     """
     t = Tables(spark, root)
+    suggestions = inv.reorder_suggestions(t.fact_inventory, t.fact_sales)
     exists = catalog.table_exists(spark, full_name)
     if exists and catalog.table_property(spark, full_name, RUN_PROPERTY) == run_ts.isoformat():
-        return spark.table(full_name)
+        pending = spark.table(full_name).where("status = 'Pending'").select(*suggestions.columns)
+        if pending.exceptAll(suggestions).isEmpty() and suggestions.exceptAll(pending).isEmpty():
+            return spark.table(full_name)
     current = spark.table(full_name) if exists else t.reorder_requests
     high_water = int(catalog.table_property(spark, full_name, HIGH_WATER_PROPERTY) or 0)
-    suggestions = inv.reorder_suggestions(t.fact_inventory, t.fact_sales)
     new_queue = inv.refresh_reorder_queue(current, suggestions, run_ts, issued_high_water=high_water)
     path = catalog.publish_version(new_queue, full_name, location)
     issued = spark.read.parquet(path).agg(F.max("request_id")).first()[0]
@@ -49,16 +52,17 @@ def publish_reorder_queue(spark: SparkSession, root: str, full_name: str, locati
     return spark.table(full_name)
 
 
-def _run_namespace(spark: SparkSession, job: str) -> tuple[str, str]:
-    location = run_dir(spark, job)
-    namespace = "shelfcast_" + location.rsplit("-", 1)[-1]
+def _star_namespace(spark: SparkSession, root: str) -> tuple[str, str]:
+    """The namespace and folder in which every run publishes the tables of the star at ``root``."""
+    star = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+    namespace, location = f"shelfcast_{star}", f"{shared_dir(spark)}/shelfcast/stars/{star}"
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     return namespace, location
 
 
 def refresh_reorder_queue(spark: SparkSession, root: str, run_ts: dt.datetime = BATCH_RUN_TS) -> DataFrame:
     """The whole new reorder queue: non-pending requests kept, pending ones replaced."""
-    namespace, location = _run_namespace(spark, "reorder-queue")
+    namespace, location = _star_namespace(spark, root)
     return publish_reorder_queue(spark, root, f"{namespace}.reorder_requests", f"{location}/reorder_requests",
                                  run_ts)
 
@@ -79,7 +83,7 @@ def run_nightly(spark: SparkSession, root: str, run_ts: dt.datetime = BATCH_RUN_
     stop the queue and forecast, which then run on the star as it stands.
     """
     if namespace is None or location is None:
-        namespace, location = _run_namespace(spark, "nightly")
+        namespace, location = _star_namespace(spark, root)
     batch = run_star_batch(spark, root, run_ts, strict=False)
     if not batch.loaded:
         log.warning("staging batch rejected; star left unchanged:\n%s",
