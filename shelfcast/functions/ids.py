@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import broadcast_if_bounded
 
 DEFAULT_BUCKETS = 256
 DEFAULT_CHUNK = 100_000
@@ -52,7 +51,7 @@ def assign_ids(df: DataFrame, id_col: str, start_after: Column | int,
     start = F.lit(start_after) if isinstance(start_after, int) else start_after
     first_id = (F.coalesce(start, F.lit(0)).cast("bigint") + F.col("_offset")
                 + F.coalesce(before, F.lit(0)) + 1)
-    ranged = (keyed.join(broadcast_if_bounded(offsets, buckets), "_bucket")
+    ranged = (keyed.join(F.broadcast(offsets), "_bucket")
               .select(*cols, "_copies", first_id.alias("_first")))
     pieces = F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / chunk).cast("bigint")))
     chunks = ranged.select(*cols, "_copies", "_first", pieces.alias("_piece"))

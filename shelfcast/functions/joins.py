@@ -1,33 +1,10 @@
-"""Join helpers: broadcast only what has a proven size bound."""
+"""Join helpers. Which side to broadcast is left to Spark, which compares sizes in bytes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension rows we are willing to ship to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_bounded(df: DataFrame, bound: int) -> DataFrame:
-    """Broadcast ``df`` whose row count the caller has proven to be at most ``bound``.
-
-    For frames whose size is fixed by construction (for example one row per hash
-    bucket of a fixed bucket count). Bounds above the broadcast limit are not
-    broadcast, so Spark plans a shuffle join instead.
-    """
-    return F.broadcast(df) if bound <= DEFAULT_BROADCAST_ROWS else df
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the frame turns out to be large; in that case the shuffle join is kept.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL (a NULL key is its own group).

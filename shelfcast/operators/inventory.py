@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from ..functions.ids import assign_ids
 from ..functions.parsing import timestamp_ntz
-from ..functions.joins import broadcast_if_small
 from .sales import latest_sale_date
 
 PAIR = ["store_id", "product_id"]
@@ -71,8 +70,8 @@ def inventory_performance(inventory: DataFrame, products: DataFrame, stores: Dat
     NULL when the stock is unknown. Repeated inventory pairs give repeated rows.
     """
     recent = trailing_units(sales, months, as_of)
-    prod = broadcast_if_small(products.select("product_id", "product_name", "product_category"))
-    store = broadcast_if_small(stores.select("store_id", "store_name"))
+    prod = products.select("product_id", "product_name", "product_category")
+    store = stores.select("store_id", "store_name")
     rows = (inventory.select("product_id", "store_id", "stock_on_hand")
             .join(prod, "product_id").join(store, "store_id")
             .join(recent, ["product_id", "store_id"], "left"))
@@ -140,8 +139,9 @@ def stockout_risk(inventory: DataFrame, sales: DataFrame, weeks: int = 4,
     stock = F.col("stock_on_hand")
     cover = F.when(demand & stock.isNotNull(), F.lit(7.0) * stock / F.col("weekly_rate"))
     whole_days = F.floor(F.col("days_of_cover"))
-    # Beyond a few thousand years a date is not representable; leave it open.
-    stockout = F.when(whole_days <= 2_000_000, F.date_add(anchor, whole_days.cast("int")))
+    # Dates end with the year 9999.
+    stockout = F.when(whole_days <= F.datediff(F.lit("9999-12-31").cast("date"), anchor),
+                      F.date_add(anchor, whole_days.cast("int")))
     score = (F.when(~demand | F.col("weekly_rate").isNull(), F.lit(0.0))
              .when(stock.isNotNull(),
                    F.least(F.lit(1.0), F.greatest(F.lit(0.0), 1 - F.col("days_of_cover") / horizon_days))))
@@ -199,14 +199,14 @@ def dead_stock(inventory: DataFrame, sales: DataFrame, products: DataFrame, days
     """Inventory rows holding stock with no sale of their (store, product) in the last ``days`` days.
 
     Each row carries the stock's value at cost and the pair's last sale date
-    (NULL when it never sold). Sales reduce to one latest date per pair first.
+    (NULL when it never sold); name and value are NULL for unknown products. Sales reduce to one latest date per pair first.
     """
     anchor = _anchor(sales, as_of)
     last = (sales.where(F.col("sale_date").isNotNull()).groupBy(*PAIR)
             .agg(F.max("sale_date").alias("last_sale_date")))
-    dim = broadcast_if_small(products.select("product_id", "product_name", "product_cost"))
+    dim = products.select("product_id", "product_name", "product_cost")
     rows = (inventory.where(F.col("stock_on_hand") > 0).select(*PAIR, "stock_on_hand")
-            .join(last, PAIR, "left").join(dim, "product_id"))
+            .join(last, PAIR, "left").join(dim, "product_id", "left"))
     idle = F.col("last_sale_date").isNull() | (F.col("last_sale_date") < F.date_sub(anchor, days))
     return rows.where(idle).select(
         "store_id", "product_id", "product_name", "stock_on_hand",
@@ -224,7 +224,7 @@ def sell_through_by_category(inventory: DataFrame, sales: DataFrame, products: D
     """
     anchor = _anchor(sales, as_of)
     recent = window_units(sales, F.date_sub(anchor, 7 * weeks), _upper(anchor, as_of))
-    dim = broadcast_if_small(products.select("product_id", "product_category"))
+    dim = products.select("product_id", "product_category")
     none = F.lit(None).cast("bigint")
     sold = recent.join(dim, "product_id").select("product_category", F.col("units").alias("sold"),
                                                  none.alias("stock"))

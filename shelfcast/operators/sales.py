@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
 from ..schemas import TOTAL_MONEY
 
 
@@ -37,8 +36,8 @@ def value_units(units: DataFrame, products: DataFrame) -> DataFrame:
     ``units`` needs ``product_id`` and ``units``; rows with a NULL or unknown
     product drop out, as sales do when joined to the product dimension.
     """
-    dim = broadcast_if_small(products.select(
-        "product_id", "product_name", "product_category", "product_cost", "product_price"))
+    dim = products.select(
+        "product_id", "product_name", "product_category", "product_cost", "product_price")
     joined = units.join(dim, "product_id")
     return joined.select(
         *[c for c in joined.columns if c not in ("product_cost", "product_price")],
@@ -86,8 +85,8 @@ def kpis_year_over_year(sales: DataFrame, products: DataFrame) -> DataFrame:
     on a frame bounded by the number of calendar days.
     """
     per_day_product = units_by(sales.where(F.col("sale_date").isNotNull()), "product_id", "sale_date")
-    prices = broadcast_if_small(products.select("product_id", "product_cost", "product_price",
-                                                F.lit(True).alias("_known")))
+    prices = products.select("product_id", "product_cost", "product_price",
+                                                F.lit(True).alias("_known"))
     priced = per_day_product.join(prices, "product_id", "left")
     daily = priced.groupBy("sale_date").agg(
         F.sum(F.col("units") * F.col("product_price")).alias("revenue"),
@@ -149,7 +148,7 @@ def _rank_by_revenue() -> Column:
 def sales_by_location(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Units, revenue, profit and revenue rank per store location type."""
     valued = value_units(units_by(sales, "store_id", "product_id"), products)
-    dim = broadcast_if_small(stores.select("store_id", "store_location"))
+    dim = stores.select("store_id", "store_location")
     by_loc = valued.join(dim, "store_id").groupBy("store_location").agg(
         F.sum("units").cast("bigint").alias("units"), _money_sum("revenue"), _money_sum("profit"))
     return by_loc.withColumn("revenue_rank", _rank_by_revenue())
@@ -160,7 +159,7 @@ def store_performance_ranking(sales: DataFrame, products: DataFrame, stores: Dat
     valued = value_units(units_by(sales, "store_id", "product_id"), products)
     by_store = valued.groupBy("store_id").agg(
         F.sum("units").cast("bigint").alias("units"), _money_sum("revenue"), _money_sum("profit"))
-    dim = broadcast_if_small(stores.select("store_id", "store_name", "store_location"))
+    dim = stores.select("store_id", "store_name", "store_location")
     return (by_store.join(dim, "store_id")
             .select("store_id", "store_name", "store_location", "units", "revenue", "profit")
             .withColumn("revenue_rank", _rank_by_revenue()))
@@ -178,7 +177,7 @@ def top_products(sales: DataFrame, products: DataFrame, n: int = 10) -> DataFram
 def monthly_units_by_calendar(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """Units and sale rows per calendar year and month, through the calendar dimension."""
     daily = units_by(sales.where(F.col("sale_date").isNotNull()), "sale_date")
-    cal = broadcast_if_small(calendar.select(F.col("date").alias("sale_date"), "year", "month", "month_name"))
+    cal = calendar.select(F.col("date").alias("sale_date"), "year", "month", "month_name")
     return daily.join(cal, "sale_date").groupBy("year", "month").agg(
         F.min("month_name").alias("month_name"),
         F.sum("units").cast("bigint").alias("units"),
@@ -195,7 +194,7 @@ def daily_series(sales: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
 def daily_series_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Units per (product category, day); sales of unknown products drop out."""
     per_product = daily_series(sales, ("product_id",))
-    dim = broadcast_if_small(products.select("product_id", "product_category"))
+    dim = products.select("product_id", "product_category")
     return (per_product.join(dim, "product_id")
             .groupBy("product_category", "ds").agg(F.sum("y").cast("bigint").alias("y")))
 
@@ -223,7 +222,7 @@ def sales_by_weekday(sales: DataFrame, products: DataFrame, calendar: DataFrame)
     """Units, revenue and unit share per weekday of valued sales, through the calendar dimension."""
     daily = value_units(units_by(sales.where(F.col("sale_date").isNotNull()), "product_id", "sale_date"), products)
     per_day = daily.groupBy("sale_date").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
-    cal = broadcast_if_small(calendar.select(F.col("date").alias("sale_date"), "day_of_week", "day_name"))
+    cal = calendar.select(F.col("date").alias("sale_date"), "day_of_week", "day_name")
     by_day = per_day.join(cal, "sale_date").groupBy("day_of_week").agg(
         F.min("day_name").alias("day_name"), F.sum("units").cast("bigint").alias("units"), _money_sum("revenue"))
     total = F.sum("units").over(Window.partitionBy())

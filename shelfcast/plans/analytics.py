@@ -62,23 +62,6 @@ def reorder_suggestions(spark: SparkSession, root: str) -> DataFrame:
     return inv.reorder_suggestions(t.fact_inventory, t.fact_sales)
 
 
-INVENTORY_PERFORMANCE_SQL = """
-WITH m AS (
-  SELECT product_id, store_id, SUM(units) AS u
-  FROM fact_sales
-  WHERE sale_date >= (SELECT CAST(MAX(sale_date) - INTERVAL 1 MONTH AS DATE) FROM fact_sales)
-  GROUP BY product_id, store_id)
-SELECT i.product_id, i.store_id, p.product_name, p.product_category, s.store_name, i.stock_on_hand,
-       CAST(COALESCE(m.u, 0) AS BIGINT) AS last_month_sales,
-       CASE WHEN COALESCE(m.u, 0) = 0 THEN 99.0
-            ELSE CAST(i.stock_on_hand AS DOUBLE) / m.u END AS stock_to_sales_ratio
-FROM fact_inventory i
-JOIN dim_products p ON i.product_id = p.product_id
-JOIN dim_stores s ON i.store_id = s.store_id
-LEFT JOIN m ON i.product_id = m.product_id AND i.store_id = m.store_id
-"""
-
-
 def inventory_performance(spark: SparkSession, root: str) -> DataFrame:
     """Stock-to-sales ratio per inventory row; registered as the view ``inventory_performance``."""
     t = Tables(spark, root)

@@ -115,7 +115,13 @@ def table_property(spark: SparkSession, full_name: str, key: str) -> str | None:
 
 
 def replace_table(df: DataFrame, full_name: str, location: str) -> str:
-    """Replace a gold table, schema included, as a new published version."""
+    """Replace a gold table, schema included, as a new published version.
+
+    A table whose columns change is declared anew; its files are not touched.
+    """
+    spark = df.sparkSession
+    if table_exists(spark, full_name) and spark.table(full_name).schema.simpleString() != df.schema.simpleString():
+        spark.sql(f"DROP TABLE {_q(full_name)}")
     return publish_version(df, full_name, location)
 
 

@@ -29,12 +29,3 @@ def read_query(spark: SparkSession, query: str, url: str | None = None,
     else:
         reader = reader.option("query", query)
     return reader.load()
-
-
-def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
-               properties: dict[str, str] | None = None) -> None:
-    """Write ``df`` to a database table over JDBC (one connection per task)."""
-    writer = df.write.format("jdbc").option("url", url).option("dbtable", table).mode(mode)
-    for key, value in (properties or {}).items():
-        writer = writer.option(key, value)
-    writer.save()

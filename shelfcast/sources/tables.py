@@ -52,36 +52,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if declared is not None:
         # Keep the declared column order; types are those stored in the files.
         df = df.select(*[f.name for f in declared.fields])
-    if name.startswith("stg_"):
-        df = spread_staging(df)
     return df
 
 
-SPREAD_MIN_BYTES = 1 << 20
-
-
-def spread_staging(df: DataFrame) -> DataFrame:
-    """Spread a staging table over all cores when its files give fewer splits than that.
-
-    Raw extracts often arrive as a few large files (one per extract, and quoted
-    multi-line CSV is read one task per file), which would leave the text
-    parsing of every later job in a handful of tasks. A round-robin spread fixes
-    that. A table that already has enough splits, or is too small for parsing
-    to matter (under 1 MB of files), is returned unchanged.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    size = 0
-    for f in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        size += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return df.repartition(cores) if size >= SPREAD_MIN_BYTES else df
-
-
 class Tables:
     """Lazy accessor for the tables under one folder: ``Tables(spark, root).fact_sales``."""
 
@@ -99,7 +72,3 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
-
-    def with_tables(self, **frames: DataFrame) -> "Tables":
-        """A copy in which some tables are replaced by the given frames."""
-        return Tables(self.spark, self.root, {**self._cache, **frames})

@@ -49,11 +49,9 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .config("spark.driver.memory", "4g"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    # Tests name their own shared folder only when the session has none.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()

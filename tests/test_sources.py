@@ -83,19 +83,3 @@ def test_several_extracts_are_staged_by_name(spark):
                                  "stg_calendar": os.path.join(folder, "calendar.csv")}, staging)
     assert spark.read.parquet(out["stg_products"]).first().product_price == "$5.00 "
     assert spark.read.parquet(out["stg_calendar"]).count() == 2
-
-
-def test_large_single_file_staging_is_spread_and_small_tables_are_not(spark, sf001):
-    from pyspark.sql import functions as F
-    from shelfcast.sources.tables import read_table
-    root = tempfile.mkdtemp(prefix="staging-")
-    big = spark.range(400_000).select(
-        *[F.sha2(F.concat(F.col("id").cast("string"), F.lit(c)), 256).alias(c)
-          for c in ("sale_id", "date", "store_id", "product_id", "units")])
-    big.coalesce(1).write.parquet(os.path.join(root, "stg_sales"))
-    cores = spark.sparkContext.defaultParallelism
-    assert read_table(spark, root, "stg_sales").rdd.getNumPartitions() == cores
-    assert read_table(spark, root, "stg_sales").count() == 400_000
-    small = read_table(spark, sf001, "stg_products")
-    assert small.rdd.getNumPartitions() == spark.read.parquet(os.path.join(sf001, "stg_products.parquet")) \
-        .rdd.getNumPartitions()
