@@ -397,7 +397,7 @@ SELECT i.store_id, i.product_id, p.product_name, i.stock_on_hand,
        CAST(i.stock_on_hand * p.product_cost AS DECIMAL(38,2)) AS stock_value, l.last_sale_date
 FROM fact_inventory i
 LEFT JOIN last l ON i.store_id = l.store_id AND i.product_id = l.product_id
-JOIN dim_products p ON i.product_id = p.product_id
+LEFT JOIN dim_products p ON i.product_id = p.product_id
 WHERE i.stock_on_hand > 0
   AND (l.last_sale_date IS NULL
        OR l.last_sale_date < (SELECT CAST(MAX(sale_date) - INTERVAL 90 DAY AS DATE) FROM fact_sales))
