@@ -69,8 +69,9 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, doc_id: str = "d
     earliest = candidates.groupBy("content").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1")
     later = candidates.join(earliest, "content").where(place > F.col("origin"))
     spans = later.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("repeated_spans"))
-    spans = stored(spans, "line-repeats")
-    joined = docs.join(spans.withColumnRenamed("doc", "repeated_doc"), F.col(doc_id) == F.col("repeated_doc"), "left")
+    spans = stored(spans, "line-repeats").withColumnRenamed("doc", "repeated_doc")
+    # Repeats grow with the corpus, so the plan is the one that holds at every size.
+    joined = docs.join(spans.hint("merge"), F.col(doc_id) == F.col("repeated_doc"), "left")
     fields = [T.StructField("cut_text", T.StringType()), T.StructField("n_lines_removed", T.LongType())]
 
     def cut(part):
