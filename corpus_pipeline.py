@@ -36,9 +36,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies.
+
+    Rows with the same id stay or go together, and go only if each of them copies an
+    earlier document. Documents without an id stay.
+    """
+    groups = near_duplicates(docs).groupBy("doc_id").agg(F.max("component_id").alias("first"))
+    # The copies grow with the corpus, so they are never broadcast.
+    copies = groups.where("first < doc_id").select("doc_id").hint("merge")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
