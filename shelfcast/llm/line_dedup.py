@@ -63,11 +63,12 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, doc_id: str = "d
                            [T.StructField("windows", WINDOW)],
                            lambda part: [[_windows(t, min_words) for t in text_bytes(part, text)]])
     windows = stored(found.select(F.col(doc_id).alias("doc"), F.inline("windows")), "line-windows")
-    recurring = windows.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    candidates = windows.join(recurring, "mark", "left_semi")
+    # Counts are stored before they are joined, so that Spark can split a frequent line or passage between tasks.
+    recurring = stored(windows.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark"), "line-marks")
+    candidates = stored(windows.join(recurring.hint("merge"), "mark", "left_semi"), "line-candidates")
     place = F.struct("doc", "first")
     earliest = candidates.groupBy("content").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1")
-    later = candidates.join(earliest, "content").where(place > F.col("origin"))
+    later = candidates.join(stored(earliest, "line-origins").hint("merge"), "content").where(place > F.col("origin"))
     spans = later.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("repeated_spans"))
     spans = stored(spans, "line-repeats").withColumnRenamed("doc", "repeated_doc")
     # Repeats grow with the corpus, so the plan is the one that holds at every size.
