@@ -105,6 +105,7 @@ def _prefixes(path: str) -> list[str]:
 VECTORS = 1 << 40  # occurrence vectors are compared by weighted sums modulo this
 # Elements that can hold a whole article.
 CONTAINER = r"(^|/)(html|body|main|article|section|div|td|center)[^/]*$"
+HOST_PARTS = 64  # parts a host's tokens are dealt out in
 TOKENS = "host string, token string, vector long, pages long, count long, prose long"
 
 
@@ -157,8 +158,11 @@ def deduce_templates(pages: DataFrame, least: int = 8, page: str = "html") -> Da
     hosts = rows.groupBy("host").agg(F.count("*").alias("n"), F.approx_count_distinct(page).alias("different"))
     is_text = F.col("token").contains("#")
     is_frame = ~is_text & (F.col("count") == F.col("pages")) & F.col("token").rlike(CONTAINER)
-    # A token on under half of the pages is in no class of the frame.
-    common = tokens.join(hosts, "host").where(F.col("pages") * 2 >= F.col("n"))
+    # A token on under half of the pages is in no class of the frame. Before that is known, a host has as
+    # many tokens as its pages have texts, so they are dealt out in parts.
+    part = F.pmod(F.xxhash64("token"), F.lit(HOST_PARTS))
+    dealt = hosts.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_PARTS - 1).cast("long"))))
+    common = tokens.withColumn("part", part).join(dealt, ["host", "part"]).where(F.col("pages") * 2 >= F.col("n"))
     classes = common.groupBy("host", "vector").agg(
         F.max("n").alias("n"), F.max("different").alias("different"), F.min("pages").alias("pages"),
         F.collect_list(F.when(is_frame, F.struct("prose", F.length("token").alias("depth"), "token"))).alias("elements"),
