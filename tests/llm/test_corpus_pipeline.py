@@ -30,5 +30,15 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, tmp_path):
     assert left["packing"].keys() == left["benchmark_decontamination"].keys()
 
 
+def test_near_copies_with_odd_ids(spark):
+    rng = random.Random(3)
+    one, two, three = (sentence(rng, 100) for _ in range(3))
+    rows = [(1, one), (2, one), (3, two), (3, one), (4, three), (4, three), (None, three), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([r for r in rows if r[0] != 2], key=str)
+    assert corpus_pipeline.keep_one_of_near_copies(spark, docs.limit(0), "").count() == 0
+
+
 def test_whole_run(spark, sf001):
     assert corpus_pipeline.run(spark, sf001).count() > 100
