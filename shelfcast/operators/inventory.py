@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ids import assign_ids
 from ..functions.parsing import timestamp_ntz
+from .cleaning import clean_inventory
 from .sales import latest_sale_date
 
 PAIR = ["store_id", "product_id"]
@@ -125,6 +126,32 @@ def refresh_reorder_queue(queue: DataFrame, suggestions: DataFrame, run_ts: date
     return kept.unionByName(stamped)
 
 
+def new_stock_levels(stg_inventory: DataFrame) -> DataFrame:
+    """The staged level of each (store, product) pair whose valid rows all agree on it."""
+    valid = clean_inventory(stg_inventory).dropna(subset=[*PAIR, "stock_on_hand"])
+    return (valid.groupBy(*PAIR).agg(F.min("stock_on_hand").alias("level"), F.max("stock_on_hand").alias("highest"))
+            .where("level = highest").select(*PAIR, "level"))
+
+
+def refresh_stock(inventory: DataFrame, levels: DataFrame, stores: DataFrame, products: DataFrame,
+                  run_ts: datetime) -> DataFrame:
+    """The whole inventory with the new levels: known pairs updated, new pairs of known parents added.
+
+    Rows of a pair without a new level stay as they are.
+    """
+    now = timestamp_ntz(run_ts)
+    known = F.col("level").isNotNull()
+    updated = inventory.join(levels, PAIR, "left").select(
+        "inventory_id", *PAIR, F.coalesce("level", "stock_on_hand").alias("stock_on_hand"),
+        F.when(known, now).otherwise(F.col("last_updated")).alias("last_updated"))
+    added = (levels.join(inventory.select(*PAIR), PAIR, "left_anti")
+             .join(stores.select("store_id"), "store_id", "left_semi")
+             .join(products.select("product_id"), "product_id", "left_semi")
+             .select(*PAIR, F.col("level").alias("stock_on_hand")))
+    stamped = assign_ids(added, "inventory_id", inventory.select(F.max("inventory_id")).scalar())
+    return updated.unionByName(stamped.withColumn("last_updated", now))
+
+
 def stockout_risk(inventory: DataFrame, sales: DataFrame, weeks: int = 4,
                   horizon_days: int = 28, as_of=None) -> DataFrame:
     """Days of cover, projected stockout date and a 0-1 risk score per inventory row.

@@ -74,6 +74,17 @@ class CompanyForecast:
     published: bool
 
 
+def company_model(sales: DataFrame, work: str, run_ts: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Forecast and metrics row of one model of company-wide daily units.
+
+    Both are empty with sales on fewer than two days.
+    """
+    series = _saved(sl.daily_series(sales), f"{work}/series")
+    pred = _saved(fc.forecast(series), f"{work}/prediction")
+    metrics = fc.forecast_metrics(fc.forecast_errors(pred.where(~F.col("is_future")), series), run_ts=run_ts)
+    return fc.as_gold(pred), metrics.where("n_days > 0").select("mae", "mape", "rmse", "accuracy", "last_run")
+
+
 def run_company_forecast(spark: SparkSession, root: str, run_ts: dt.datetime | None = None,
                          gold_location: str | None = None, reports: str | None = None,
                          namespace: str = GOLD_NAMESPACE) -> CompanyForecast:
@@ -85,17 +96,10 @@ def run_company_forecast(spark: SparkSession, root: str, run_ts: dt.datetime | N
     model, and what was published before stays.
     """
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
-    series = sl.daily_series(Tables(spark, root).fact_sales)
     work = run_dir(spark, "company-forecast")
-    series = _saved(series, f"{work}/series")
-    if series.where("y IS NOT NULL").limit(2).count() < 2:
-        empty = spark.createDataFrame([], "forecast_date date, predicted_units double, "
-                                          "min_expected double, max_expected double")
-        return CompanyForecast(empty, None, False)
-    pred = _saved(fc.forecast(series), f"{work}/prediction")
-    gold = fc.as_gold(pred)
-    metrics = fc.forecast_metrics(fc.forecast_errors(pred.where(~F.col("is_future")), series), run_ts=run_ts)
-    metrics = metrics.select("mae", "mape", "rmse", "accuracy", "last_run")
+    gold, metrics = company_model(Tables(spark, root).fact_sales, work, run_ts)
+    if metrics.isEmpty():
+        return CompanyForecast(gold, None, False)
     gold_location = gold_location or f"{shared_dir(spark)}/shelfcast/gold"
     reports = reports or f"{work}/reports"
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
@@ -139,12 +143,45 @@ def forecast_per_store_product(spark: SparkSession, root: str) -> DataFrame:
                        ("store_id", "product_id"), "forecast-store-product")
 
 
+def forecast_run_metrics(spark: SparkSession, root: str, run_ts: dt.datetime = BATCH_RUN_TS) -> DataFrame:
+    """Publish the category, store and store-product forecasts with the fit metrics of every series.
+
+    Each level becomes a table ``forecast_per_<level>`` of the star's namespace, and the
+    metrics of the same fitted models the table ``forecast_run_metrics``, which is returned.
+    """
+    t = Tables(spark, root)
+    namespace, location = catalog.star_namespace(spark, root)
+    work = run_dir(spark, "forecast-levels")
+    levels = {
+        "category": (("product_category",), sl.daily_series_by_category(t.fact_sales, t.dim_products)),
+        "store": (("store_id",), _store_series(t.fact_sales)),
+        "store_product": (("store_id", "product_id"), _pair_series(t.fact_sales)),
+    }
+    metrics = None
+    for level, (keys, series) in levels.items():
+        series = _saved(series, f"{work}/{level}/series")
+        pred = _saved(fc.forecast(series, keys), f"{work}/{level}/prediction")
+        table = f"forecast_per_{level}"
+        catalog.replace_table(fc.as_gold(pred, keys), f"{namespace}.{table}", f"{location}/{table}")
+        errors = fc.forecast_errors(pred.where(~F.col("is_future")), series, keys)
+        part = fc.forecast_metrics(errors, keys, run_ts).withColumn("level", F.lit(level))
+        metrics = part if metrics is None else metrics.unionByName(part, allowMissingColumns=True)
+    metrics = metrics.select("level", "product_category", "store_id", "product_id", "n_days", "mae", "mape", "rmse",
+                             "accuracy", "last_run")
+    catalog.replace_table(metrics, f"{namespace}.forecast_run_metrics", f"{location}/forecast_run_metrics")
+    return spark.table(f"{namespace}.forecast_run_metrics")
+
+
 def forecast_vs_actual_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Fitted against actual daily units per category over the history."""
     t = Tables(spark, root)
-    series = sl.daily_series_by_category(t.fact_sales, t.dim_products)
+    return fitted_against_actual(sl.daily_series_by_category(t.fact_sales, t.dim_products))
+
+
+def fitted_against_actual(series: DataFrame) -> DataFrame:
+    """Fitted and actual units of each category and day of ``series``."""
     keys = ("product_category",)
-    work = run_dir(spark, "fit-vs-actual")
+    work = run_dir(series.sparkSession, "fit-vs-actual")
     series = _saved(series, f"{work}/series")
     fitted_days = _saved(fc.forecast(series, keys).where(~F.col("is_future")), f"{work}/fitted")
     joined = join_null_safe(series, fitted_days.select(*keys, "ds", "yhat"), [*keys, "ds"], "left")
@@ -154,8 +191,11 @@ def forecast_vs_actual_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Chart data: actuals, prediction and band per date, flagging future dates."""
-    sales = Tables(spark, root).fact_sales
-    gold = company_demand_forecast(spark, root)
+    return timeline(company_demand_forecast(spark, root), Tables(spark, root).fact_sales)
+
+
+def timeline(gold: DataFrame, sales: DataFrame) -> DataFrame:
+    """A company forecast next to the actual units, flagging dates after the last sale."""
     series = sl.daily_series(sales)
     last = sales.select(F.max("sale_date")).scalar()
     return (gold.join(series.withColumnRenamed("ds", "forecast_date"), "forecast_date", "left")
@@ -164,18 +204,22 @@ def forecast_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Expected revenue of the next 90 days: future forecast units x historical revenue per unit.
+    """Expected revenue of the next 90 days: future forecast units x historical revenue per unit."""
+    t = Tables(spark, root)
+    return expected_revenue(company_demand_forecast(spark, root), t.fact_sales, t.dim_products)
+
+
+def expected_revenue(gold: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Value the future units of a company forecast at the historical revenue per unit.
 
     Both inputs reduce to sums, so they are stacked and aggregated together in
     one pass instead of joining two one-row frames.
     """
-    t = Tables(spark, root)
-    gold = company_demand_forecast(spark, root)
-    last = t.fact_sales.select(F.max("sale_date")).scalar()
+    last = sales.select(F.max("sale_date")).scalar()
     none = F.lit(None).cast("double")
     future = gold.where(F.col("forecast_date") > last).select(
         F.col("predicted_units").alias("fu"), none.alias("rev"), none.alias("units"))
-    valued = sl.value_units(sl.units_by(t.fact_sales, "product_id"), t.dim_products).select(
+    valued = sl.value_units(sl.units_by(sales, "product_id"), products).select(
         none.alias("fu"), F.col("revenue").cast("double").alias("rev"), F.col("units").cast("double").alias("units"))
     sums = future.unionByName(valued).agg(F.sum("fu").alias("forecast_units"),
                                           F.try_divide(F.sum("rev"), F.sum("units")).alias("revenue_per_unit"))

@@ -13,12 +13,15 @@ and cannot be overwritten while being read. So:
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import ALL_TABLES, DEPENDENTS_FIRST
+from ..session import shared_dir
 
 NOT_NULL_PROPERTY = "shelfcast.not_null"
 VERSION_PROPERTY = "shelfcast.version"
@@ -38,6 +41,14 @@ def _q(identifier: str) -> str:
     return ".".join(f"`{part}`" for part in identifier.split("."))
 
 
+def star_namespace(spark: SparkSession, root: str) -> tuple[str, str]:
+    """The namespace and folder in which every run publishes the tables of the star at ``root``."""
+    star = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+    namespace, location = f"shelfcast_{star}", f"{shared_dir(spark)}/shelfcast/stars/{star}"
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    return namespace, location
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
@@ -86,6 +97,37 @@ def describe_tables(spark: SparkSession, namespace: str, names: list[str]) -> Da
     return spark.createDataFrame(rows, schema)
 
 
+def publish_together(tables: dict[str, DataFrame], full_name: str, location: str) -> None:
+    """Publish several tables in one step, so that readers see all of them old or all new.
+
+    Their rows lie in one table, ``full_name``, each in the column of its table's name. It
+    is switched like any other version, and a view per table in its namespace reads from it.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    path = f"{location.rstrip('/')}/v-{uuid.uuid4().hex}"
+    schema = T.StructType([T.StructField("table_name", T.StringType())])
+    for name, df in tables.items():
+        row = df.select(F.lit(name).alias("table_name"), F.struct(*df.columns).alias(name))
+        row.write.mode("append").parquet(path)
+        schema.add(name, df.schema)
+    if table_exists(spark, full_name) and spark.table(full_name).schema.simpleString() != schema.simpleString():
+        spark.sql(f"DROP TABLE {_q(full_name)}")
+    _switch(spark, full_name, path, schema)
+    namespace = full_name.rsplit(".", 1)[0]
+    for name in tables:
+        spark.sql(f"CREATE OR REPLACE VIEW {_q(f'{namespace}.{name}')} AS "
+                  f"SELECT `{name}`.* FROM {_q(full_name)} WHERE table_name = '{name}'")
+
+
+def _switch(spark: SparkSession, full_name: str, path: str, schema: T.StructType | None = None) -> None:
+    """Point the table at the files in ``path``; creates it when it is new."""
+    if table_exists(spark, full_name):
+        spark.sql(f"ALTER TABLE {_q(full_name)} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(full_name)
+    else:
+        spark.catalog.createTable(full_name, path=path, source="parquet", schema=schema)
+
+
 def publish_version(df: DataFrame, full_name: str, location: str,
                     properties: dict[str, str] | None = None) -> str:
     """Write ``df`` as a new version of table ``full_name`` and switch readers to it.
@@ -96,11 +138,7 @@ def publish_version(df: DataFrame, full_name: str, location: str,
     spark = df.sparkSession
     path = f"{location.rstrip('/')}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    if table_exists(spark, full_name):
-        spark.sql(f"ALTER TABLE {_q(full_name)} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(full_name)
-    else:
-        spark.catalog.createTable(full_name, path=path, source="parquet")
+    _switch(spark, full_name, path)
     if properties:
         props = ", ".join(f"'{k}'='{v}'" for k, v in properties.items())
         spark.sql(f"ALTER TABLE {_q(full_name)} SET TBLPROPERTIES ({props})")

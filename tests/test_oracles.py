@@ -11,9 +11,9 @@ import os
 import pytest
 
 from compare import assert_same, duck
-from shelfcast.plans import analytics, forecasting, loading, staging, streams
+from shelfcast.plans import analytics, forecasting, loading, staging, stock, streams
 
-MODULES = [analytics, staging, loading, forecasting, streams]
+MODULES = [analytics, staging, loading, forecasting, streams, stock]
 CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and not name.startswith("_") and hasattr(m, name[:-4].lower())]
 
