@@ -7,7 +7,7 @@ stays visible as a key violation. Sales and inventory are not deduplicated.
 
 ``clean_*`` functions keep the raw key text (``_key_text``) and a flag for
 values that were present but failed to parse (``_bad_cast``) so that
-validation can report offending rows; ``load_*`` functions return the delta in
+validation can report offending rows, and the staged columns named in ``keep``; ``load_*`` functions return the delta in
 the star's schema. New-row detection is a ``left_anti`` join that reads only the
 target's key column.
 """
@@ -70,26 +70,26 @@ def parse_staging_dates(*columns: DataFrame) -> DataFrame:
     return texts.select("raw_text", parse_date("raw_text").alias("parsed"))
 
 
-def clean_products(stg: DataFrame) -> DataFrame:
+def clean_products(stg: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed products with raw key text and a parse-failure flag; one row per staged row."""
     cost, price = parse_money("product_cost"), parse_money("product_price")
     return stg.select(
         parse_int("product_id", 64).alias("product_id"), "product_name", "product_category",
         cost.alias("product_cost"), price.alias("product_price"),
         F.col("product_id").alias("_key_text"),
-        _any([failed_parse("product_cost", cost), failed_parse("product_price", price)]).alias("_bad_cast"))
+        _any([failed_parse("product_cost", cost), failed_parse("product_price", price)]).alias("_bad_cast"), *keep)
 
 
-def clean_stores(stg: DataFrame) -> DataFrame:
+def clean_stores(stg: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed stores with raw key text and a parse-failure flag; text kept verbatim."""
     opened = parse_date("store_open_date")
     return stg.select(
         parse_int("store_id", 64).alias("store_id"), "store_name", "store_city", "store_location",
         opened.alias("store_open_date"), F.col("store_id").alias("_key_text"),
-        failed_parse("store_open_date", opened).alias("_bad_cast"))
+        failed_parse("store_open_date", opened).alias("_bad_cast"), *keep)
 
 
-def clean_inventory(stg: DataFrame) -> DataFrame:
+def clean_inventory(stg: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed stock rows; the key text joins store and product texts with ``|``."""
     stock = parse_int("stock_on_hand", 32)
     return stg.select(
@@ -97,10 +97,10 @@ def clean_inventory(stg: DataFrame) -> DataFrame:
         stock.alias("stock_on_hand"),
         F.concat_ws("|", F.coalesce(F.col("store_id"), F.lit("")),
                     F.coalesce(F.col("product_id"), F.lit(""))).alias("_key_text"),
-        failed_parse("stock_on_hand", stock).alias("_bad_cast"))
+        failed_parse("stock_on_hand", stock).alias("_bad_cast"), *keep)
 
 
-def clean_sales(stg: DataFrame) -> DataFrame:
+def clean_sales(stg: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed sales (``date`` becomes ``sale_date``); failed parses give NULL."""
     sale_date = parse_date("date")
     store, product = parse_int("store_id", 64), parse_int("product_id", 64)
@@ -110,7 +110,7 @@ def clean_sales(stg: DataFrame) -> DataFrame:
         store.alias("store_id"), product.alias("product_id"), units.alias("units"),
         F.col("sale_id").alias("_key_text"),
         _any([failed_parse("date", sale_date), failed_parse("store_id", store),
-              failed_parse("product_id", product), failed_parse("units", units)]).alias("_bad_cast"))
+              failed_parse("product_id", product), failed_parse("units", units)]).alias("_bad_cast"), *keep)
 
 
 def calendar_attributes(date: Column) -> list[Column]:
