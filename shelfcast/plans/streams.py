@@ -30,13 +30,17 @@ def sales_stream_results(spark: SparkSession, root: str, out: str | None = None)
     return ss.load_stream(_staged_stream(spark, root), t.fact_sales, t.dim_stores, t.dim_products, out)
 
 
-def stream_sales_into_star(spark: SparkSession, root: str, append: bool = False) -> DataFrame:
+def stream_sales_into_star(spark: SparkSession, root: str, append: bool = False, out: str | None = None) -> DataFrame:
     """Rows the streaming load appends to the sales fact: one per cleanly loaded new sale id.
 
+    Rows that cannot load are written to a quarantine table. A run with the ``out`` folder
+    of an earlier one resumes where that stopped.
+
     With ``append`` (for a star whose ``fact_sales`` is a folder) the rows are
     also added to the fact, once: rerunning adds only ids still missing.
     """
-    handles = sales_stream_results(spark, root)
+    handles = sales_stream_results(spark, root, out)
+    ss.write_quarantine(spark, handles)
     if append:
         ss.append_accepted(spark, handles, table_path(spark, root, "fact_sales"))
     return ss.accepted_sales(spark, handles)
@@ -45,7 +49,7 @@ def stream_sales_into_star(spark: SparkSession, root: str, append: bool = False)
 def stream_sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Staged rows the streaming load could not load, with their reason, as a quarantine table."""
     handles = sales_stream_results(spark, root)
-    return ss.write_quarantine(spark, handles, handles.decisions.rsplit("/", 1)[0] + "/quarantine")
+    return ss.write_quarantine(spark, handles)
 
 
 def stream_store_daily_units(spark: SparkSession, root: str) -> DataFrame:

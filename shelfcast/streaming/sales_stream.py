@@ -5,8 +5,7 @@ Structured Streaming and a declared all-text schema. Two queries run over the
 same source, each with its own checkpoint:
 
 1. ``raw log`` (stateless): every staged row with its parsed values and a
-   clean/unclean verdict, appended per micro-batch. Rows whose sale id is
-   already in the sales fact are dropped here (re-deliveries are ignored).
+   clean/unclean verdict, appended per micro-batch.
 2. ``decisions`` (stateful): per sale id, the number of rows, the number of
    unclean rows and the smallest and largest parsed row. The id loads exactly
    when every row is clean and smallest == largest (all rows identical). This
@@ -16,14 +15,16 @@ same source, each with its own checkpoint:
 Both sinks are ``foreachBatch`` writers that overwrite the folder of their own
 epoch, so a micro-batch replayed after a failure replaces its earlier output:
 together with the checkpoints this gives exactly-once results and lets a
-stopped stream resume where it left off. The final accepted rows, the
-quarantine and the per-store daily totals are plain batch reads of the two logs
-(the latest decision per id wins).
+stopped stream resume where it left off. Micro-batches never read the sales fact:
+``settle`` compares the latest decision per id with it once, and ignores ids loaded
+before. The accepted rows, the quarantine and the per-store daily totals are plain
+batch reads of these results.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +93,7 @@ def _epoch_writer(folder: str):
 class StreamHandles:
     raw_log: str
     decisions: str
+    settled: str | None = None  # the final decisions on ids that were not in the fact
 
 
 def decide(rows: DataFrame, values: list[str]) -> DataFrame:
@@ -135,13 +137,18 @@ def load_stream(staged: DataFrame, fact_sales: DataFrame, stores: DataFrame, pro
     """The continuous sales load: new sale ids only, checked against the dimensions.
 
     Only ``fact_sales.sale_id`` is read, so the bucketed sale-id index of
-    ``sources.key_index`` can stand in for the fact: each micro-batch then
-    shuffles only its own rows into the index's buckets.
+    ``sources.key_index`` can stand in for the fact.
     """
-    rows = classify(staged, stores, products)
-    loaded = fact_sales.select(F.col("sale_id").alias("_loaded_id"))
-    rows = rows.join(loaded, rows["sale_id"] == loaded["_loaded_id"], "left_anti")
-    return run_decision_streams(rows, out, SALE_VALUES, available_now)
+    handles = run_decision_streams(classify(staged, stores, products), out, SALE_VALUES, available_now)
+    return settle(fact_sales.sparkSession, handles, fact_sales)
+
+
+def settle(spark: SparkSession, handles: StreamHandles, fact_sales: DataFrame) -> StreamHandles:
+    """Store the final decisions on sale ids that are not yet in the fact."""
+    path = f"{handles.decisions}_settled/{uuid.uuid4().hex}"
+    decided = final_decisions(spark, replace(handles, settled=None))
+    decided.join(fact_sales.select("sale_id"), "sale_id", "left_anti").write.parquet(path)
+    return replace(handles, settled=path)
 
 
 def store_totals_stream(staged: DataFrame, out: str, available_now: bool = True) -> StreamHandles:
@@ -153,54 +160,17 @@ def store_totals_stream(staged: DataFrame, out: str, available_now: bool = True)
 DECISION_FIELDS = ["n_rows", "n_unclean", "lowest", "highest"]
 
 
-def _snapshots(spark: SparkSession, handles: StreamHandles) -> list[tuple[int, str]]:
-    """Compacted snapshots of the decision log as ``(up_to_epoch, path)``, newest last."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(handles.decisions + "_snapshots")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append((int(name.split("=", 1)[1]), status.getPath().toString()))
-    return sorted(found)
-
-
 def final_decisions(spark: SparkSession, handles: StreamHandles) -> DataFrame:
-    """The latest decision per sale id, with ``accepted`` true when all its rows agree and are clean.
-
-    Reads the newest compacted snapshot (if any) plus only the epoch folders
-    written after it; the epoch filter prunes older folders from the listing.
-    """
+    """The latest decision per sale id, with ``accepted`` true when all its rows agree and are clean."""
+    if handles.settled:
+        return spark.read.parquet(handles.settled)
     log = spark.read.parquet(handles.decisions)
-    snapshots = _snapshots(spark, handles)
-    if snapshots:
-        upto, path = snapshots[-1]
-        log = log.where(F.col("epoch") > upto).unionByName(spark.read.parquet(path))
     latest = log.groupBy("sale_id").agg(F.max_by(F.struct(*DECISION_FIELDS), F.col("epoch")).alias("d"))
     return latest.select(
         "sale_id", "d.lowest",
         ((F.col("d.n_unclean") == 0) & F.col("d.lowest").eqNullSafe(F.col("d.highest"))).alias("accepted"))
 
 
-def compact_decisions(spark: SparkSession, handles: StreamHandles) -> int:
-    """Write the latest decision per id up to the newest epoch as a snapshot; returns that epoch.
-
-    Later reads start from the snapshot and skip every older epoch folder.
-    """
-    log = spark.read.parquet(handles.decisions)
-    snapshots = _snapshots(spark, handles)
-    if snapshots:
-        log = log.where(F.col("epoch") > snapshots[-1][0]).unionByName(spark.read.parquet(snapshots[-1][1]))
-    upto = log.agg(F.max("epoch")).first()[0]
-    latest = (log.groupBy("sale_id").agg(F.max_by(F.struct(*DECISION_FIELDS), F.col("epoch")).alias("d"))
-              .select("sale_id", *[F.col(f"d.{c}").alias(c) for c in DECISION_FIELDS], F.lit(upto).alias("epoch")))
-    latest.write.mode("overwrite").parquet(f"{handles.decisions}_snapshots/upto={upto}")
-    return upto
-
-
 def accepted_sales(spark: SparkSession, handles: StreamHandles) -> DataFrame:
     """One parsed row per accepted sale id: what the stream appends to the sales fact."""
     d = final_decisions(spark, handles).where("accepted")
@@ -217,8 +187,8 @@ def append_accepted(spark: SparkSession, handles: StreamHandles, fact_path: str)
     fact = spark.read.parquet(fact_path)
     fresh = accepted_sales(spark, handles).join(fact.select("sale_id"), "sale_id", "left_anti")
     fresh = fresh.select(*[F.col(c).cast(fact.schema[c].dataType) for c in fact.columns if c != MONTH_COL])
-    work = handles.decisions.rsplit("/", 1)[0] + "/_append"
-    fresh.write.mode("overwrite").parquet(work)
+    work = f"{handles.decisions}_append/{uuid.uuid4().hex}"
+    fresh.write.parquet(work)
     staged = spark.read.parquet(work)
     n = staged.count()
     if n:
@@ -237,9 +207,10 @@ def quarantine(spark: SparkSession, handles: StreamHandles) -> DataFrame:
     return bad_id.unionByName(held.select(*[F.col(f"raw_{c}").alias(c) for c in RAW], reason.alias("reason")))
 
 
-def write_quarantine(spark: SparkSession, handles: StreamHandles, path: str) -> DataFrame:
-    """Publish the current quarantine as a table folder (replaced as a whole) and return it."""
-    quarantine(spark, handles).write.mode("overwrite").parquet(path)
+def write_quarantine(spark: SparkSession, handles: StreamHandles) -> DataFrame:
+    """Store the current quarantine as a table folder beside the decisions and return it."""
+    path = f"{handles.decisions}_quarantine/{uuid.uuid4().hex}"
+    quarantine(spark, handles).write.parquet(path)
     return spark.read.parquet(path)
 
 

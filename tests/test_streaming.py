@@ -114,20 +114,18 @@ def test_streaming_job_appends_to_a_folder_star(spark, sf001):
     assert streams.stream_sales_into_star(spark, root, append=True).count() == 0
 
 
-def test_compacted_decisions_read_the_same(spark):
+def test_rows_loaded_before_a_resume_are_neither_repeated_nor_quarantined(spark):
     stores, products, fact = _dims(spark)
     out = tempfile.mkdtemp(prefix="stream-")
     folder = tempfile.mkdtemp(prefix="staged-")
     _write_files(spark, folder, FILES[:2])
     handles = ss.load_stream(_stream(spark, folder), fact, stores, products, out)
-    ss.compact_decisions(spark, handles)
+    loaded = fact.unionByName(ss.accepted_sales(spark, handles).select("sale_id"))
     spark.createDataFrame(FILES[2], STG_SALES).coalesce(1).write.parquet(os.path.join(folder, "part2"))
-    handles = ss.load_stream(_stream(spark, folder), fact, stores, products, out)
-    compacted = sorted(tuple(r) for r in ss.accepted_sales(spark, handles).collect())
-    once = ss.load_stream(_stream(spark, _stage(spark, FILES)), fact, stores, products, tempfile.mkdtemp())
-    assert compacted == sorted(tuple(r) for r in ss.accepted_sales(spark, once).collect())
-    ss.compact_decisions(spark, handles)
-    assert sorted(tuple(r) for r in ss.accepted_sales(spark, handles).collect()) == compacted
+    handles = ss.load_stream(_stream(spark, folder), loaded, stores, products, out)
+    assert [r.sale_id for r in ss.accepted_sales(spark, handles).collect()] == [6]
+    # Id 1 now has two versions, but its first one is in the fact.
+    assert {r.sale_id for r in ss.write_quarantine(spark, handles).collect()} == {None, "3", "4", "x7"}
 
 
 def test_store_totals_resume_to_the_same_result(spark):
