@@ -13,7 +13,7 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from .plans import analytics, forecasting, jobs, loading, staging, streams
+from .plans import analytics, dashboard, forecasting, intake, jobs, loading, staging, stock, streams
 from .session import build_session
 
 def _is_job(fn) -> bool:
@@ -28,7 +28,7 @@ def _is_job(fn) -> bool:
 
 JOBS = {
     name: getattr(module, name)
-    for module in (staging, loading, analytics, forecasting, jobs, streams)
+    for module in (staging, loading, intake, analytics, stock, forecasting, jobs, dashboard, streams)
     for name in dir(module)
     if not name.startswith("_") and getattr(getattr(module, name), "__module__", "") == module.__name__
     and _is_job(getattr(module, name))
@@ -52,11 +52,14 @@ def main(argv: list[str] | None = None) -> int:
         for table, path in stage_extracts(spark, files, args.root).items():
             print(f"{table}: appended to {path}")
         return 0
+    now = dt.datetime.now().replace(microsecond=0)
     if args.job == "load_star_batch":
-        result = loading.run_star_batch(spark, args.root, dt.datetime.now().replace(microsecond=0), strict=True)
+        result = loading.run_star_batch(spark, args.root, now, strict=True)
         result.summary.show(truncate=False)
         return 0
-    df = JOBS[args.job](spark, args.root)
+    times = {"run_ts": now, "change_date": now.date()}
+    accepted = inspect.signature(JOBS[args.job]).parameters
+    df = JOBS[args.job](spark, args.root, **{name: value for name, value in times.items() if name in accepted})
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
         print(f"wrote {args.out}")

@@ -117,13 +117,15 @@ class NightlyResult:
     forecast_published: bool
 
 
-def run_nightly(spark: SparkSession, root: str, run_ts: dt.datetime = BATCH_RUN_TS,
+def run_nightly(spark: SparkSession, root: str, run_ts: dt.datetime | None = None,
                 namespace: str | None = None, location: str | None = None) -> NightlyResult:
     """Load the staging batch, then rebuild the reorder queue and the forecast.
 
     A rejected load is reported (and leaves the star unchanged) but does not
-    stop the queue and forecast, which then run on the star as it stands.
+    stop the queue and forecast, which then run on the star as it stands. ``run_ts``
+    is the current time by default.
     """
+    run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
     if namespace is None or location is None:
         namespace, location = catalog.star_namespace(spark, root)
     batch = run_star_batch(spark, root, run_ts, strict=False)
@@ -137,6 +139,6 @@ def run_nightly(spark: SparkSession, root: str, run_ts: dt.datetime = BATCH_RUN_
     return NightlyResult(batch.summary, batch.loaded, queue, fc.published)
 
 
-def nightly_star_refresh(spark: SparkSession, root: str) -> DataFrame:
+def nightly_star_refresh(spark: SparkSession, root: str, run_ts: dt.datetime = BATCH_RUN_TS) -> DataFrame:
     """The nightly run; returns the new reorder queue."""
-    return run_nightly(spark, root).queue
+    return run_nightly(spark, root, run_ts).queue
