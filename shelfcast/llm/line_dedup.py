@@ -1,7 +1,8 @@
 """Removing passages of whole lines that repeat an earlier passage.
 
 A window is the shortest run of consecutive lines with at least ``min_words``
-words. Winnowing picks the least line hash of each window as its fingerprint, so
+words that starts, or that ends, at some line: every line of a longer passage lies in a
+window that the passage holds whole. Winnowing picks the least line hash of each window as its fingerprint, so
 any two equal passages of that length share one. Fingerprints seen only once rule
 out their windows; where a fingerprint recurs, its match is extended over the
 neighbouring lines window by window, and every line inside a window that occurred
@@ -30,12 +31,12 @@ def _windows(text: bytes | None, min_words: int) -> list[dict]:
     # Blank lines belong to no passage.
     numbers = [i for i, line in enumerate(lines) if line]
     words = np.cumsum([0] + [lines[i].count(b" ") + 1 for i in numbers])
-    ends = np.searchsorted(words, words[:-1] + min_words)
+    ends = np.searchsorted(words, words[:-1] + min_words).tolist()
+    starts = (np.searchsorted(words, words[1:] - min_words, "right") - 1).tolist()
+    runs = {(a, b) for a, b in enumerate(ends) if b <= len(numbers)} | {(a, b) for b, a in enumerate(starts, 1) if a >= 0}
     hashes = [xxh3_64_intdigest(lines[i]) for i in numbers]
     out = []
-    for a, b in enumerate(ends.tolist()):
-        if b > len(numbers):
-            break
+    for a, b in sorted(runs):
         content = xxh3_64_intdigest(b"\n".join(lines[i] for i in numbers[a:b]))
         out.append({"first": numbers[a], "last": numbers[b - 1], "mark": min(hashes[a:b]) - (1 << 63), "content": content - (1 << 63)})
     return out

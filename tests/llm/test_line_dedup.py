@@ -1,8 +1,10 @@
-"""Repeated passages of whole lines, against a comparison of every window."""
+"""Repeated passages of whole lines, against a comparison of all places."""
 
 from __future__ import annotations
 
 import random
+from collections import defaultdict
+from itertools import takewhile
 
 from rows import documents, odd_texts, sentence
 
@@ -10,26 +12,22 @@ from shelfcast.llm.line_dedup import remove_repeated_lines
 
 
 def brute(texts, min_words):
-    seen, out = set(), []
-    for text in texts:
-        lines = (text or "").split("\n")
-        full = [i for i, line in enumerate(lines) if line.encode().split()]
-        gone = set()
-        for a in range(len(full)):
-            n, b = 0, a
-            while b < len(full) and n < min_words:
-                n += len(lines[full[b]].encode().split())
-                b += 1
-            if n >= min_words:
-                key = tuple(b" ".join(lines[i].encode().split()) for i in full[a:b])
-                if key in seen:
-                    gone |= set(full[a:b]) | set(range(full[a], full[b - 1] + 1))
-                seen.add(key)
-        out.append("\n".join(line for i, line in enumerate(lines) if i not in gone) if text is not None else None)
-    return out
-
-
-def test_cuts_what_a_comparison_of_all_windows_cuts(spark):
+    """Every two places are compared line by line for as long as they agree."""
+    split = [(text or "").split("\n") for text in texts]
+    full = [[(i, tuple(line.encode().split())) for i, line in enumerate(lines) if line.encode().split()] for lines in split]
+    gone, seen = [set() for _ in texts], defaultdict(list)
+    for d, lines in enumerate(full):
+        for a, (first, line) in enumerate(lines):
+            for other, b in seen[line]:
+                same = list(takewhile(lambda pair: pair[0][1] == pair[1][1], zip(lines[a:], full[other][b:], strict=False)))
+                if sum(len(x[1]) for x, _ in same) >= min_words:
+                    gone[d] |= set(range(first, same[-1][0][0] + 1))
+            seen[line].append((d, a))
+    return [None if text is None else "\n".join(line for i, line in enumerate(lines) if i not in cut)
+            for text, lines, cut in zip(texts, split, gone, strict=True)]
+
+
+def test_cuts_what_a_comparison_of_all_places_cuts(spark):
     rng = random.Random(8)
     lines = [sentence(rng, rng.randrange(1, 30)) for _ in range(30)] + ["", "  "]
     texts = odd_texts()
@@ -43,6 +41,15 @@ def test_cuts_what_a_comparison_of_all_windows_cuts(spark):
     assert got[15].text == texts[15]  # the first occurrence stays
 
 
+def test_short_last_lines_of_a_passage_go_with_it(spark):
+    rng = random.Random(9)
+    passage = "\n".join(sentence(rng, n) for n in (40, 12, 30))
+    own = [sentence(rng, 20) for _ in range(4)]
+    docs = documents(spark, [f"{own[0]}\n{passage}\n{own[1]}", f"{own[2]}\n{passage}\n{own[3]}"])
+    got = {r.doc_id: (r.text, r.n_lines_removed) for r in remove_repeated_lines(docs).collect()}
+    assert got == {0: (f"{own[0]}\n{passage}\n{own[1]}", 0), 1: (f"{own[2]}\n{own[3]}", 3)}
+
+
 def test_empty_table_null_ids_and_clashing_columns(spark):
     docs = documents(spark)
     assert remove_repeated_lines(docs.limit(0)).count() == 0
