@@ -73,9 +73,9 @@ def _roots(values: np.ndarray, radius: int) -> np.ndarray:
                     break
                 np.minimum.at(label, label[a], least)
                 np.minimum.at(label, label[b], least)
-                label = label[label]
-    while (label != label[label]).any():
-        label = label[label]
+                # Labels must be first positions before the next overwrite, which would lose a link that goes through another label.
+                while (label != label[label]).any():
+                    label = label[label]
     return label
 
 

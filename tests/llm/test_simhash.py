@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 from rows import documents, odd_texts, sentence
 from xxhash import xxh64_intdigest
 
+from shelfcast.llm import simhash
 from shelfcast.llm.components import connected
 from shelfcast.llm.simhash import link_fingerprints, near_duplicates
 
@@ -70,3 +72,15 @@ def test_empty_and_clashing_columns(spark):
     docs = documents(spark).selectExpr("*", "1 AS simhash", "2 AS root", "3 AS component_id")
     assert near_duplicates(docs.limit(0)).count() == 0
     assert near_duplicates(docs).count() == docs.count()
+
+
+def test_a_tile_of_many_blocks_keeps_every_link(monkeypatch):
+    monkeypatch.setattr(simhash, "BLOCK", 3)
+    chain, alone = [2 ** n - 1 for n in range(9)], [3 << n for n in range(20, 28, 2)]
+    order = [chain[8], chain[0], chain[3], chain[5], chain[2], alone[0], chain[6], alone[1], alone[2], chain[4], chain[1], alone[3], chain[7]]
+    assert simhash._roots(np.array(order, np.uint64), 1).tolist() == components(order, 1)
+    rng = random.Random(6)
+    chain = [2 ** n - 1 for n in range(64)]
+    for _ in range(200):
+        rng.shuffle(chain)
+        assert simhash._roots(np.array(chain, np.uint64), 1).tolist() == components(chain, 1)
