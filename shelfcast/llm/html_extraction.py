@@ -6,7 +6,7 @@ over the host's pages form an equivalence class; the vectors are compared by a r
 weighting of pages, so a class is found by summing and never by listing pages.
 Classes that occur once on every page make up the template's frame, into which the
 other classes nest. The frame's element that holds most of the prose is the main slot;
-its text is kept without what the template repeats and without page furniture.
+the text of the article around it is kept without what the template repeats and without page furniture.
 """
 
 from __future__ import annotations
@@ -105,6 +105,9 @@ def _prefixes(path: str) -> list[str]:
 VECTORS = 1 << 40  # occurrence vectors are compared by weighted sums modulo this
 # Elements that can hold a whole article.
 CONTAINER = r"(^|/)(html|body|main|article|section|div|td|center)[^/]*$"
+# The path up to the innermost article or main element.
+ARTICLE = r"^(.*/)?(article|main)(\.[^/]*)?(?=/|$)"
+HEADLINE = r"(^|/)h1[^/]*$"
 HOST_PARTS = 64  # parts a host's tokens are dealt out in
 TOKENS = "host string, token string, vector long, pages long, count long, prose long"
 
@@ -147,8 +150,10 @@ def _count_tokens(column: str):
 def deduce_templates(pages: DataFrame, least: int = 8, page: str = "html") -> DataFrame:
     """(host, main, repeated) from the pages' ``host`` and html, one row per host.
 
-    ``main`` is the path of the main slot: among the classes found on at least half of the
-    pages, the deepest container, once on a page, with half of the host's prose. ``repeated`` lists text
+    The main slot is, among the classes found on at least half of the pages, the deepest
+    container, once on a page, with half of the host's prose. ``main`` is the path of the
+    article or main element around it, or of the slot itself where there is none; if that
+    lacks the page's headline, it is the closest element that holds both. ``repeated`` lists text
     tokens of the class that every page shares, where a host has ``least`` different pages;
     with fewer, repetition proves nothing.
     """
@@ -158,6 +163,7 @@ def deduce_templates(pages: DataFrame, least: int = 8, page: str = "html") -> Da
     hosts = rows.groupBy("host").agg(F.count("*").alias("n"), F.approx_count_distinct(page).alias("different"))
     is_text = F.col("token").contains("#")
     is_frame = ~is_text & (F.col("count") == F.col("pages")) & F.col("token").rlike(CONTAINER)
+    is_headline = ~is_text & (F.col("count") == F.col("pages")) & (F.col("prose") > 0) & F.col("token").rlike(HEADLINE)
     # A token on under half of the pages is in no class of the frame. Before that is known, a host has as
     # many tokens as its pages have texts, so they are dealt out in parts.
     part = F.pmod(F.xxhash64("token"), F.lit(HOST_PARTS))
@@ -166,15 +172,26 @@ def deduce_templates(pages: DataFrame, least: int = 8, page: str = "html") -> Da
     classes = common.groupBy("host", "vector").agg(
         F.max("n").alias("n"), F.max("different").alias("different"), F.min("pages").alias("pages"),
         F.collect_list(F.when(is_frame, F.struct("prose", F.length("token").alias("depth"), "token"))).alias("elements"),
+        F.collect_list(F.when(is_headline, F.col("token"))).alias("headlines"),
         F.collect_list(F.when(is_text, F.col("token"))).alias("texts"))
     whole = (F.col("pages") == F.col("n")) & (F.col("different") >= least)
     templates = classes.groupBy("host").agg(
         F.flatten(F.collect_list("elements")).alias("elements"),
+        F.flatten(F.collect_list("headlines")).alias("headlines"),
         F.flatten(F.collect_list(F.when(whole, F.col("texts")))).alias("repeated"))
     most = F.array_max(F.transform("elements", lambda e: e["prose"]))
     holding = F.filter("elements", lambda e: e["prose"] * 2 > most)
-    main = F.array_max(F.transform(holding, lambda e: F.struct(e["depth"], e["token"].alias("token"))))["token"]
-    return templates.select("host", main.alias("main"), "repeated")
+    slot = F.array_max(F.transform(holding, lambda e: F.struct(e["depth"], e["token"].alias("token"))))["token"]
+    found = templates.select("host", slot.alias("slot"), "repeated", F.filter(
+        # A headline that is the same on every page names the site.
+        "headlines", lambda h: ~F.exists("repeated", lambda t: t.startswith(F.concat(h, F.lit("#"))))).alias("headlines"))
+    article = F.regexp_extract("slot", ARTICLE, 0)
+    found = found.withColumn("article", F.when(article != "", article).otherwise(F.col("slot")))
+    steps = F.split("article", "/")
+    around = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda i: F.array_join(F.slice(steps, F.lit(1), i), "/"))
+    both = F.filter(around, lambda a: F.exists("headlines", lambda h: h.startswith(F.concat(a, F.lit("/")))))
+    main = F.when(F.col("article").isNotNull(), F.coalesce(F.try_element_at(both, F.lit(-1)), F.col("article")))
+    return found.select("host", main.alias("main"), "repeated")
 
 
 def extract_text(pages: DataFrame, keep: list[str] | None = None, url: str = "url", page: str = "html") -> DataFrame:

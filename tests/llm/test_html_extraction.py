@@ -37,6 +37,22 @@ def test_articles_come_out_whole(spark):
     assert all(len(r.repeated) == 1 for r in templates.values())  # "Share this story"
 
 
+def texts(spark, bodies):
+    """The main text of pages of one host, by number."""
+    rows = [(n, f"https://one.example.com/{n}", b) for n, b in enumerate(bodies)]
+    return {r.page_id: r.main_text for r in extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+
+
+def test_headline_and_lead_stay_with_the_body(spark):
+    rng = random.Random(3)
+    parts = [(sentence(rng, 5), sentence(rng, 15), sentence(rng, 90)) for _ in range(12)]
+    inner = [f"<h1>{a}</h1><div class=lead>{b}</div><div class=body><p>{c}</p></div>" for a, b, c in parts]
+    want = {n: " ".join(p) for n, p in enumerate(parts)}
+    for start, end in (("<article>", "</article>"), ("<div class=story>", "</div>")):
+        other = [f"<html><body><h1>The Site</h1>{start}{i}{end}<div>{sentence(rng, 9)}</div></body></html>" for i in inner]
+        assert texts(spark, other) == want
+
+
 def test_copies_on_a_small_host_keep_their_text(spark):
     row = page(random.Random(2), 0, 1)
     rows = spark.createDataFrame([(i, "http://one.example.com/", row[2]) for i in range(20)], PAGES)
