@@ -34,6 +34,8 @@ FURNITURE = set("head nav header footer aside form button select menu dialog tit
 MARKED = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies consent "
              "disqus footer header menu modal nav navbar navigation newsletter notice notices pager pagination popup promo related "
              "reply replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Names like has-sidebar or no-comments tell how the page around the article is laid out.
+LAYOUT = re.compile(r"(has|have|is|no|not|with|without|hide|show)[-_]")
 # An open element of the first kind ends when one of the second begins.
 ENDS_P = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 ENDS = {"p": ENDS_P, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
@@ -44,18 +46,24 @@ SPACE = re.compile(r"\s+")
 def _parsed(page: str) -> tuple[list[tuple[str, str, bool, bool]], list[str]]:
     """A page's blocks of text in order, and the path of each element that opens.
 
-    A block is (path, text, is furniture, is all links).
+    A block is (path, text, is furniture, is all links). A name marks no element that
+    holds the page's article, whatever else it says.
     """
     opened: list[str] = []
-    stack: list[tuple[str, str, bool]] = []  # element, its step in the path, furniture
-    out: list[tuple[str, str, bool, bool]] = []
+    stack: list[tuple[str, str, bool, int]] = []  # element, its step in the path, furniture, number if marked by name
+    out: list[tuple[str, str, bool, tuple[int, ...], bool]] = []
+    articles: dict[tuple[int, ...], int] = {}  # text in articles, by the marked elements around them
+    around: tuple[int, ...] | None = None
     pieces: list[str] = []
-    path, furniture, linked = "", False, True
+    path, furniture, marks, linked = "", False, (), True
 
     def flush():
         nonlocal pieces, linked
         if pieces and (text := SPACE.sub(" ", html.unescape("".join(pieces))).strip()):
-            out.append((path, text, furniture, linked))
+            out.append((path, text, furniture, marks, linked))
+            if around is not None and not furniture:
+                key = around if marks else ()
+                articles[key] = articles.get(key, 0) + len(text)
         pieces, linked = [], True
 
     for m in MARKUP.finditer(page):
@@ -67,6 +75,9 @@ def _parsed(page: str) -> tuple[list[tuple[str, str, bool, bool]], list[str]]:
             if not pieces:
                 blocks = [s for s in stack if s[0] not in INLINE]
                 path, furniture = "/".join(s[1] for s in blocks), any(s[2] for s in stack)
+                marks = tuple(s[3] for s in stack if s[3])
+                inner = max((i for i, s in enumerate(stack) if s[0] in ("article", "main")), default=None)
+                around = None if inner is None else tuple(s[3] for s in stack[:inner] if s[3])
             linked = linked and (any(s[0] == "a" for s in stack) or piece.isspace())
             pieces.append(piece)
             continue
@@ -89,12 +100,17 @@ def _parsed(page: str) -> tuple[list[tuple[str, str, bool, bool]], list[str]]:
                 if stack[i][0] not in INLINE:
                     break
             words = [w for v in NAMED.findall(m[4]) for w in v.strip("\"'").lower().split()]
-            marked = any(part in MARKED for w in words for part in re.split(r"[-_:]+", w))
-            stack.append((name, ".".join([name, *words[:2]]), name in FURNITURE or marked))
+            marked = name not in ("html", "body") and any(
+                part in MARKED for w in words if not LAYOUT.match(w) for part in re.split(r"[-_:]+", w))
+            stack.append((name, ".".join([name, *words[:2]]), name in FURNITURE, m.end() if marked else 0))
             if name not in INLINE:
                 opened.append("/".join(s[1] for s in stack if s[0] not in INLINE))
     flush()
-    return out, opened
+    # Without an article in the open, the longest one counts, if the page has no more text elsewhere.
+    longest = max(articles, key=articles.get, default=())
+    plain = sum(len(text) for _, text, furniture, marks, _ in out if not furniture and not marks)
+    holders = set(longest) if () not in articles and articles.get(longest, 0) > plain else set()
+    return [(path, text, furniture or not holders.issuperset(marks), linked) for path, text, furniture, marks, linked in out], opened
 
 
 def _prefixes(path: str) -> list[str]:

@@ -53,6 +53,16 @@ def test_headline_and_lead_stay_with_the_body(spark):
         assert texts(spark, other) == want
 
 
+def test_names_around_the_article_do_not_hide_it(spark):
+    rng = random.Random(4)
+    parts = [sentence(rng, 60) for _ in range(12)]
+    rest = "<div class=comments><article><p>I agree</p></article></div><div class=sidebar><p>More</p></div>"
+    for start, end in (("<body class='has-sidebar'><article>", "</article>"), ("<body class=widget><div id=content>", "</div>"),
+                       ("<body><div class='content no-sidebar'><p>", "</p></div>"),
+                       ("<body><div class='banner-page'><article>", "</article></div>")):
+        assert texts(spark, [f"<html>{start}{p}{end}{rest}</body></html>" for p in parts]) == dict(enumerate(parts))
+
+
 def test_copies_on_a_small_host_keep_their_text(spark):
     row = page(random.Random(2), 0, 1)
     rows = spark.createDataFrame([(i, "http://one.example.com/", row[2]) for i in range(20)], PAGES)
