@@ -169,9 +169,10 @@ def deduce_templates(pages: DataFrame, least: int = 8, page: str = "html") -> Da
     The main slot is, among the classes found on at least half of the pages, the deepest
     container, once on a page, with half of the host's prose. ``main`` is the path of the
     article or main element around it, or of the slot itself where there is none; if that
-    lacks the page's headline, it is the closest element that holds both. ``repeated`` lists text
-    tokens of the class that every page shares, where a host has ``least`` different pages;
-    with fewer, repetition proves nothing.
+    lacks the page's headline, it is the closest element that holds both. ``repeated``
+    lists text tokens found on nine tenths or more of the pages that have the slot, so that
+    empty, cut-off or differently built pages do not count, if at least ``least`` different
+    pages share them; with fewer, repetition proves nothing.
     """
     rows = pages.select("host", page).where(F.col(page).isNotNull())
     tokens = rows.mapInArrow(_count_tokens(page), TOKENS).groupBy("host", "token").agg(
@@ -187,18 +188,22 @@ def deduce_templates(pages: DataFrame, least: int = 8, page: str = "html") -> Da
     common = tokens.withColumn("part", part).join(dealt, ["host", "part"]).where(F.col("pages") * 2 >= F.col("n"))
     classes = common.groupBy("host", "vector").agg(
         F.max("n").alias("n"), F.max("different").alias("different"), F.min("pages").alias("pages"),
-        F.collect_list(F.when(is_frame, F.struct("prose", F.length("token").alias("depth"), "token"))).alias("elements"),
+        F.collect_list(F.when(is_frame, F.struct("prose", F.length("token").alias("depth"), "token", "pages"))).alias("elements"),
         F.collect_list(F.when(is_headline, F.col("token"))).alias("headlines"),
-        F.collect_list(F.when(is_text, F.col("token"))).alias("texts"))
-    whole = (F.col("pages") == F.col("n")) & (F.col("different") >= least)
+        F.collect_list(F.when(is_text, F.struct("token", "pages"))).alias("texts"))
+    # Pages without the text can account for so many of the different ones; their number is an estimate, hence the margin.
+    missing = F.col("n") - F.col("pages")
+    shared = (F.col("different") - missing >= least) & (missing * 5 <= F.col("different") * 4)
     templates = classes.groupBy("host").agg(
         F.flatten(F.collect_list("elements")).alias("elements"),
         F.flatten(F.collect_list("headlines")).alias("headlines"),
-        F.flatten(F.collect_list(F.when(whole, F.col("texts")))).alias("repeated"))
+        F.flatten(F.collect_list(F.when(shared, F.col("texts")))).alias("texts"), F.max("n").alias("n"))
     most = F.array_max(F.transform("elements", lambda e: e["prose"]))
     holding = F.filter("elements", lambda e: e["prose"] * 2 > most)
-    slot = F.array_max(F.transform(holding, lambda e: F.struct(e["depth"], e["token"].alias("token"))))["token"]
-    found = templates.select("host", slot.alias("slot"), "repeated", F.filter(
+    slot = F.array_max(F.transform(holding, lambda e: F.struct(e["depth"], e["token"].alias("token"), e["pages"].alias("pages"))))
+    often = F.filter("texts", lambda t: t["pages"] * 10 >= F.coalesce(slot["pages"], F.col("n")) * 9)
+    templates = templates.select("host", "headlines", slot["token"].alias("slot"), F.transform(often, lambda t: t["token"]).alias("repeated"))
+    found = templates.select("host", "slot", "repeated", F.filter(
         # A headline that is the same on every page names the site.
         "headlines", lambda h: ~F.exists("repeated", lambda t: t.startswith(F.concat(h, F.lit("#"))))).alias("headlines"))
     article = F.regexp_extract("slot", ARTICLE, 0)

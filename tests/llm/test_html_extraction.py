@@ -63,6 +63,15 @@ def test_names_around_the_article_do_not_hide_it(spark):
         assert texts(spark, [f"<html>{start}{p}{end}{rest}</body></html>" for p in parts]) == dict(enumerate(parts))
 
 
+def test_other_pages_do_not_bring_notices_back(spark):
+    rng = random.Random(5)
+    parts = [sentence(rng, 60) for _ in range(20)]
+    pages = [f"<html><body><article><p>{p}</p><p>Share this story</p></article></body></html>" for p in parts]
+    # Made-up broken pages: empty, cut off in the article, and built in another way.
+    odd = ["", f"<html><body><article><p>{parts[0]}", "<html><body><table><tr><td>Closed</table></body></html>"]
+    assert texts(spark, pages + odd) == dict(enumerate([*parts, "", parts[0], "Closed"]))
+
+
 def test_copies_on_a_small_host_keep_their_text(spark):
     row = page(random.Random(2), 0, 1)
     rows = spark.createDataFrame([(i, "http://one.example.com/", row[2]) for i in range(20)], PAGES)
