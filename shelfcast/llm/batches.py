@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,6 +27,17 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def kept(name: str, make: Callable[[], object]) -> object:
+    """What ``make()`` returned when this Python worker first asked for ``name``.
+
+    Tasks unpickle this package anew, modules included, so the object hangs on the interpreter.
+    """
+    store = vars(sys).setdefault("_kept_between_tasks", {})
+    if name not in store:
+        store[name] = make()
+    return store[name]
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``limit`` bytes of text, or one row."""

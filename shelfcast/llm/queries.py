@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .ann import build_index, search_index
+from .bpe import decode_tokens, encode_texts
 from .decontamination import find_contamination
 from .html_extraction import extract_text
 from .language import identify_language, learn_profiles
 from .line_dedup import remove_repeated_lines
+from .manifest import build_manifest, folded_root, leaf_digest, witness_digest
 from .packing import pack
 from .secrets import find_secrets
 from .sharding import shard_rows
@@ -103,3 +105,23 @@ def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFram
     n_removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", (n_removed + F.octet_length("kept_bytes")).alias("n_bytes"), n_removed.alias("n_removed"),
                         F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def tokenised_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many tokens each document has, with digests of the tokens and of the text they decode to."""
+    coded = decode_tokens(encode_texts(read_table(spark, root, "documents"), keep=["doc_id"]))
+    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+DOCUMENT = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def checked_documents(docs: DataFrame, received_text: str) -> DataFrame:
+    """Every document's place in the manifest, and whether its copy with ``received_text`` is unchanged."""
+    docs = docs.withColumn("received_leaf", leaf_digest(*DOCUMENT[:-1], received_text))
+    found = build_manifest(docs, DOCUMENT, keep=("doc_id", "received_leaf"))
+    found = found.withColumn("folded_root", folded_root("received_leaf"))
+    return found.select("doc_id", "leaf", "subroot", "root", witness_digest().alias("proof_sha256"), "folded_root",
+                        (F.col("folded_root") == F.col("root")).alias("verified"))
