@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from .batches import text_slices
+from .batches import kept, text_slices
 
 PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
@@ -30,21 +30,22 @@ class WordCoder:
 
     The vocabulary lowers letters and never joins text across white space, or a
     letter with a comma or full stop, so words are encoded once in lower case and
-    without a final mark. At most about ``limit`` words are remembered at a time.
+    without a final mark. Words are remembered until they take about ``limit`` bytes.
     """
 
-    def __init__(self, vocabulary: str, limit: int = 1_000_000):
+    def __init__(self, vocabulary: str, limit: int = 96 << 20):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.limit = limit
         self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self._words(t) for t in texts]
         words = set(chain.from_iterable(split))
-        if len(self.known) > self.limit:
-            self.known = {}
+        if self.size > self.limit:
+            self.known, self.size = {}, 0
         self._learn(words.difference(self.known))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
@@ -70,6 +71,8 @@ class WordCoder:
                 start = end
         for word in marked:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
+        # What Python needs for the entries, or a little more.
+        self.size += sum(4 * len(word) + len(self.known[word]) + 200 for word in new.union(plain))
 
 
 class Windows:
@@ -142,7 +145,7 @@ def pack(docs: DataFrame, vocabulary: str | None = None, size: int = 4096, end_i
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        coder, windows = WordCoder(vocabulary), Windows(size)
+        coder, windows = kept(f"word coder of {vocabulary}", lambda: WordCoder(vocabulary)), Windows(size)
         sequence = TaskContext.get().partitionId() << 33
 
         def rows(full):
