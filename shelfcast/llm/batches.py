@@ -40,9 +40,11 @@ def kept(name: str, make: Callable[[], object]) -> object:
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``limit`` bytes of text, or one row."""
+    """Cut batches so that each holds at most ``limit`` bytes of text (or values of a list column), or one row."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        texts = batch.column(column)
+        sizes = pc.list_value_length(texts) if pa.types.is_list(texts.type) else pc.binary_length(texts)
+        sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
         start = 0
         while start < batch.num_rows:

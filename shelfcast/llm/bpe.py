@@ -20,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from .batches import append_columns, kept
+from .batches import append_columns, kept, text_slices
 
 # A word never reaches over the space before the next one, so texts are cut there first.
 CHUNK = re.compile(r"(?= \S)")
 # The vocabulary's own split into words, for ASCII characters.
 WORD = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
+SLICE_BYTES = 2 << 20  # a text's words take about ten times its own memory
 NEVER = int(np.iinfo(np.int64).max)
 LONG = 64  # bytes; longer words are merged one at a time, each in time near its length
 BREAK = "Ā"  # in no token, as the characters of tokens stand for bytes here
@@ -53,14 +54,15 @@ class Vocabulary:
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.texts = {i: bytes(map(byte_of.__getitem__, token)) for token, i in ids.items()}
         self.texts |= {i: token.encode() for token, i in self.added.items()}
+        self.texts = [self.texts.get(i, b"") for i in range(max(self.texts) + 1)]
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         left, right, made = (np.array([ids[t] for t in tokens], np.int64)
                              for tokens in zip(*[(a, b, a + b) for a, b in merges], strict=True))
         self.merge_of = dict(zip(zip(left.tolist(), right.tolist(), strict=True), range(len(merges)), strict=True))
         self.made = made
-        self.parts = np.full((2, max(self.texts) + 1), -1)
+        self.parts = np.full((2, len(self.texts)), -1)
         self.parts[:, made] = left, right
-        self.born = np.full(max(self.texts) + 1, -1)  # the merge that makes a token; bytes are there from the start
+        self.born = np.full(len(self.texts), -1)  # the merge that makes a token; bytes are there from the start
         self.born[made] = np.arange(len(made))
         pairs = left << 32 | right
         self.order = np.argsort(pairs)
@@ -155,7 +157,7 @@ class Vocabulary:
     def encode(self, words: list[str]) -> list[bytes]:
         """Each word's token ids as little-endian 32-bit bytes."""
         raw = [w.encode().decode("latin-1") for w in words]
-        found = np.array(list(self.longest.iter_long(BREAK.join(raw))), np.int64).reshape(-1, 2)
+        found = np.fromiter(chain.from_iterable(self.longest.iter_long(BREAK.join(raw))), np.int64).reshape(-1, 2)
         word = np.searchsorted(np.cumsum([len(w) + 1 for w in raw]), found[:, 0], "right")
         ids = found[:, 1]
         pair = np.flatnonzero(word[1:] == word[:-1])
@@ -188,7 +190,7 @@ class Shapes(dict):
 class Encoder:
     """Token ids of texts. Words are remembered until they take about ``limit`` bytes."""
 
-    def __init__(self, vocabulary: str, limit: int = 96 << 20):
+    def __init__(self, vocabulary: str, limit: int = 48 << 20):
         self.vocabulary, self.shapes, self.limit = Vocabulary(vocabulary), Shapes(vocabulary), limit
         self.added = {token: np.array([i], "<u4").tobytes() for token, i in self.vocabulary.added.items()}
         self.split_added = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")").split
@@ -212,7 +214,7 @@ class Encoder:
 
     def _words(self, chunk: str) -> list[str]:
         if chunk.isascii():
-            return WORD.findall(chunk)
+            return [chunk] if chunk[1:].isalpha() and chunk[0] != "'" else WORD.findall(chunk)
         return [chunk[m.start():m.end()] for m in WORD.finditer(chunk.translate(self.shapes))]
 
     def _learn(self, chunks: list[str]) -> None:
@@ -220,7 +222,7 @@ class Encoder:
         words = list(set(chain.from_iterable(split)).difference(self.known))
         coded = dict(zip(words, self.vocabulary.encode(words), strict=True)) if words else {}
         for chunk, parts in zip(chunks, split, strict=True):
-            ids = b"".join([coded[w] if w in coded else self.known[w] for w in parts])
+            ids = coded.get(chunk) or b"".join([coded.get(w) or self.known[w] for w in parts])
             self.known[chunk] = ids
             self.size += 4 * len(chunk) + len(ids) + 200  # what Python needs for an entry, or a little more
 
@@ -248,7 +250,7 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None, keep: list[str]
         return [_encoder(path).encode([t or "" for t in part.column(text).to_pylist()])]
 
     return append_columns(docs, text, docs.columns if keep is None else keep,
-                          [T.StructField(token_ids, T.ArrayType(T.IntegerType()))], work)
+                          [T.StructField(token_ids, T.ArrayType(T.IntegerType()))], work, limit=SLICE_BYTES)
 
 
 def decode_tokens(tokens: DataFrame, vocabulary: str | None = None, token_ids: str = "token_ids",
@@ -264,9 +266,10 @@ def decode_tokens(tokens: DataFrame, vocabulary: str | None = None, token_ids: s
 
     def run(batches):
         texts = _encoder(path).vocabulary.texts
-        for batch in batches:
-            ids = batch.column(columns.index(token_ids))
-            found = [b"".join([texts.get(i, b"") for i in row.as_py() or ()]).decode("utf-8", "replace") for row in ids]
+        for batch in text_slices(batches, token_ids, SLICE_BYTES):
+            rows = batch.column(token_ids).to_numpy(zero_copy_only=False)
+            rows = [row[(row >= 0) & (row < len(texts))].tolist() if row is not None else [] for row in rows]
+            found = [b"".join(map(texts.__getitem__, row)).decode("utf-8", "replace") for row in rows]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], schema.names)
 
     return tokens.select(*columns).mapInArrow(run, schema)

@@ -37,7 +37,7 @@ def random_texts(rng: random.Random, tokens: list[str]):
 
 
 def test_ids_equal_those_of_the_library(library, encoder):
-    texts = list(random_texts(random.Random(5), [t.decode("utf-8", "ignore") for t in encoder.vocabulary.texts.values()]))
+    texts = list(random_texts(random.Random(5), [t.decode("utf-8", "ignore") for t in encoder.vocabulary.texts]))
     assert [ids.tolist() for ids in encoder.encode(texts)] == [c.ids for c in library.encode_batch(texts, add_special_tokens=False)]
 
 
