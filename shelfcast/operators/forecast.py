@@ -35,7 +35,7 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -390,3 +390,33 @@ def holdout_accuracy(series: DataFrame, keys: tuple[str, ...] = (), horizon: int
     baseline = scored.groupBy(*keys).agg(F.avg(F.abs(F.col("y") - F.col("_mean"))).alias("baseline_mae"))
     out = join_null_safe(metrics, baseline, list(keys), "left")
     return out.drop("_series") if single else out
+
+
+def drifting_forecasts(series: DataFrame, key: str, weeks: int = 4, slack: float = 0.5, limit: float = 5.0) -> DataFrame:
+    """Days on which a series has clearly missed its predictions in one direction: ``(key, alert_date, direction)``.
+
+    A day's stand-in prediction is the mean of the same weekday in the ``weeks`` weeks before, as
+    far as known. Errors, in units of the series' own root mean square error, add up in two
+    sums, one per direction, that lose ``slack`` a day and never fall below zero. A sum over
+    ``limit`` gives an alert and both start again. Each group is one series' days.
+    """
+    day = Window.partitionBy(key).orderBy(F.datediff("ds", F.lit(EPOCH)))
+    before = F.array_compact(F.array(*[F.max("y").over(day.rangeBetween(-7 * w, -7 * w)) for w in range(1, weeks + 1)]))
+    known = series.dropna(subset=[key, "y"]).withColumn("before", before).where(F.size("before") > 0)
+    mean = F.aggregate("before", F.lit(0.0), lambda total, y: total + y) / F.size("before")
+    days = F.array_sort(F.collect_list(F.struct("ds", "error")))
+    stores = (known.select(key, "ds", (F.col("y") - mean).alias("error")).groupBy(key)
+              .agg(days.alias("days"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("scale")).where("scale > 0"))
+    alerts = "array<struct<alert_date:date,direction:string>>"
+
+    def step(state: Column, day: Column) -> Column:
+        error = day["error"] / F.col("scale")
+        high = F.greatest(F.lit(0.0), state["high"] + error - slack)
+        low = F.greatest(F.lit(0.0), state["low"] - error - slack)
+        alert = (high > limit) | (low > limit)
+        found = F.struct(day["ds"].alias("alert_date"), F.when(high > limit, "too_low").otherwise("too_high").alias("direction"))
+        return F.struct(F.when(alert, 0.0).otherwise(high).alias("high"), F.when(alert, 0.0).otherwise(low).alias("low"),
+                        F.when(alert, F.concat(state["alerts"], F.array(found))).otherwise(state["alerts"]).cast(alerts).alias("alerts"))
+
+    start = F.struct(F.lit(0.0).alias("high"), F.lit(0.0).alias("low"), F.array().cast(alerts).alias("alerts"))
+    return stores.select(key, F.explode(F.aggregate("days", start, step, lambda state: state["alerts"])).alias("alert")).select(key, "alert.*")

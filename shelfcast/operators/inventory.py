@@ -265,3 +265,47 @@ def sell_through_by_category(inventory: DataFrame, sales: DataFrame, products: D
         F.col("stock_on_hand").cast("bigint").alias("stock_on_hand"),
         F.when(total != 0, F.coalesce(F.col("units_sold"), F.lit(0)).cast("double") / total)
         .alias("sell_through"))
+
+
+def latest_stock(inventory: DataFrame) -> DataFrame:
+    """The stock of each (store, product) pair: that of its newest row, then of its highest id."""
+    newest = F.max(F.struct("last_updated", "inventory_id", "stock_on_hand")).alias("newest")
+    return (inventory.dropna(subset=["inventory_id", *PAIR, "stock_on_hand"]).groupBy(*PAIR).agg(newest)
+            .select(*PAIR, F.col("newest.stock_on_hand").cast("bigint").alias("stock")))
+
+
+def plan_transfers(inventory: DataFrame, sales: DataFrame, weeks: int = 4, safety_weeks: int = 2,
+                   as_of=None) -> DataFrame:
+    """Cover each store's need from other stores' surplus; what is left has no ``from_store_id`` and is ordered.
+
+    A pair with less than ``safety_weeks`` of demand in stock needs ``weeks`` of it; any other may
+    give what exceeds ``weeks`` of demand. Per product, surplus and need are laid side by side,
+    largest stores first. Every store then covers a span of both lines, and where two spans
+    overlap, units move. The spans' ends cut the lines into pieces that belong to one giver and
+    one receiver each, so no store is ever compared with all others.
+    """
+    recent = weekly_velocity(sales, weeks, as_of, with_units=True).select(*PAIR, "window_units")
+    demand = F.greatest(F.coalesce("window_units", F.lit(0)), F.lit(0))
+    stock = latest_stock(inventory).join(recent, PAIR, "left").withColumn("demand", demand)
+    needs = F.col("stock") * weeks < F.col("demand") * safety_weeks
+    amount = F.when(needs, F.col("demand")).otherwise(F.col("stock") - F.col("demand"))
+    lines = stock.select("product_id", "store_id", needs.alias("needs"), amount.alias("amount")).where("amount > 0")
+    order = Window.partitionBy("product_id", "needs").orderBy(F.desc("amount"), "store_id")
+    end = F.sum("amount").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    spans = lines.withColumns({"end": end, "last": F.lead("store_id").over(order).isNull()})
+    # Each span tells whose units begin at its start; the last one also that nobody's begin at its end.
+    owner = F.struct("store_id")
+    nobody = F.struct(F.lit(None).cast("bigint").alias("store_id"))
+    cuts = F.array(F.struct((F.col("end") - F.col("amount")).alias("at"), owner.alias("owner")),
+                   F.when(F.col("last"), F.struct(F.col("end").alias("at"), nobody.alias("owner"))))
+    cuts = (spans.select("product_id", "needs", F.explode(cuts).alias("cut")).where("cut IS NOT NULL")
+            .groupBy("product_id", F.col("cut.at").alias("at"))
+            .agg(F.max(F.when(~F.col("needs"), F.col("cut.owner"))).alias("giver"),
+                 F.max(F.when(F.col("needs"), F.col("cut.owner"))).alias("receiver")))
+    along = Window.partitionBy("product_id").orderBy("at")
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pieces = cuts.select("product_id", (F.lead("at").over(along) - F.col("at")).alias("quantity"),
+                         F.last("giver", ignorenulls=True).over(so_far)["store_id"].alias("from_store_id"),
+                         F.last("receiver", ignorenulls=True).over(so_far)["store_id"].alias("to_store_id"))
+    return (pieces.where("to_store_id IS NOT NULL AND quantity > 0")
+            .groupBy("product_id", "from_store_id", "to_store_id").agg(F.sum("quantity").alias("quantity")))

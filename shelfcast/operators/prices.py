@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..schemas import TOTAL_MONEY
 from .cleaning import clean_products
 
 VERSION_COLS = ["product_id", "valid_from", "valid_to", "product_cost", "product_price"]
@@ -47,3 +48,30 @@ def next_versions(versions: DataFrame, offers: DataFrame, change_date: dt.date)
     changed = still_open.join(new, "product_id", "full").select("product_id", F.explode(kept).alias("v"))
     return versions.where("valid_to IS NOT NULL").select(*VERSION_COLS).unionByName(
         changed.select("product_id", "v.*"))
+
+
+def turnover_at_sale_prices(sales: DataFrame, changes: DataFrame) -> DataFrame:
+    """Units, revenue and profit per product and month, at the cost and price of each sale's day.
+
+    The price of a day is the latest change up to it (same day: the highest ``change_id``);
+    changes with a missing value don't count. Units sold before any price are reported as
+    ``unpriced_units``. Sales and changes are first reduced to one row per product and day,
+    so the window that carries prices forward holds at most a product's days.
+    """
+    price = F.struct("change_id", "product_cost", "product_price")
+    changed = changes.dropna().select("product_id", F.col("valid_from").alias("day"), price.alias("price"))
+    sold = sales.dropna(subset=["product_id", "sale_date"]).select("product_id", F.col("sale_date").alias("day"), "units",
+                                                                   F.lit(True).alias("sale"))
+    days = sold.unionByName(changed, allowMissingColumns=True).groupBy("product_id", "day").agg(
+        F.sum("units").alias("units"), F.max("price").alias("price"), F.count("sale").alias("n_sales"))
+    so_far = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    valued = days.withColumn("price", F.last("price", ignorenulls=True).over(so_far)).where("n_sales > 0")
+    cost, paid, units = F.col("price.product_cost"), F.col("price.product_price"), F.col("units")
+
+    def total(value):
+        return F.coalesce(F.sum(value), F.lit(0))
+    return valued.groupBy("product_id", F.trunc("day", "month").alias("month")).agg(
+        total(units).cast("bigint").alias("units"),
+        total(F.when(F.col("price").isNull(), units)).cast("bigint").alias("unpriced_units"),
+        total(units * paid).cast(TOTAL_MONEY).alias("revenue"),
+        total(units * (paid - cost)).cast(TOTAL_MONEY).alias("profit"))

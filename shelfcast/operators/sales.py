@@ -228,3 +228,34 @@ def sales_by_weekday(sales: DataFrame, products: DataFrame, calendar: DataFrame)
     total = F.sum("units").over(Window.partitionBy())
     return by_day.select("day_of_week", "day_name", "units", "revenue",
                          _ratio(F.col("units"), total).alias("unit_share"))
+
+
+def sales_subtotals(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Units, revenue and profit by month, category and location, with every subtotal and the grand total.
+
+    ``grouped_by`` names the columns a row is broken down by. The fact is read once: all
+    groupings are formed from its sums per month, category and location.
+    """
+    months = sales.where(F.col("sale_date").isNotNull()).withColumn("month", F.trunc("sale_date", "month"))
+    valued = (value_units(units_by(months, "store_id", "product_id", "month"), products)
+              .join(stores.select("store_id", "store_location"), "store_id"))
+    by = ["month", "product_category", "store_location"]
+    measures = [F.sum(c).cast(t).alias(c) for c, t in (("units", "bigint"), ("revenue", TOTAL_MONEY), ("profit", TOTAL_MONEY))]
+    names = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by])
+    cube = valued.groupBy(*by).agg(*measures).cube(*by).agg(names.alias("names"), *measures)
+    return cube.select(F.when(F.col("names") == "", "total").otherwise(F.col("names")).alias("grouped_by"),
+                       *by, "units", "revenue", "profit")
+
+
+def sales_by_city(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Stores, units and revenue per city; names that differ in case or trailing spaces are one city.
+
+    ``spellings`` lists the names as they stand in the store dimension. Stores without a
+    city form a group of their own; cities without sales have no units or revenue.
+    """
+    by_store = (value_units(units_by(sales, "store_id", "product_id"), products)
+                .groupBy("store_id").agg(F.sum("units").alias("units"), _money_sum("revenue")))
+    city = F.lower(F.rtrim("store_city")).alias("city")
+    return stores.join(by_store, "store_id", "left").groupBy(city).agg(
+        F.array_sort(F.collect_set("store_city")).alias("spellings"), F.count("*").alias("n_stores"),
+        F.sum("units").cast("bigint").alias("units"), _money_sum("revenue"))

@@ -79,3 +79,31 @@ def reorder_notice(history: DataFrame, sales: DataFrame, weeks: int = 4, safety_
             .where((F.col("stock") == 0) & (F.col("previous") != 0))
             .select(*PAIR, F.col("day").alias("stockout_date"),
                     F.datediff("day", "start").cast("bigint").alias("notice_days")))
+
+
+def lost_sales(history: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Units and revenue each pair probably lost while it was out of stock.
+
+    Days at zero stock are valued at the pair's rate of sale on its other days, less what was sold
+    on them all the same. Both are NULL for pairs that never had stock. Pairs without a stockout are absent.
+    """
+    sold = (sales.dropna(subset=[*PAIR, "sale_date"]).select(*PAIR, F.col("sale_date").alias("day"), "units"))
+    changes = (sold.unionByName(closing_levels(history), allowMissingColumns=True).where(F.col("day") < _day_after_log(history))
+               .groupBy(*PAIR, "day").agg(F.sum("units").alias("units"), F.max("stock").alias("stock")))
+    by_day = Window.partitionBy(*PAIR).orderBy("day")
+    level = F.last("stock", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    until = F.coalesce(F.lead("day").over(by_day), _day_after_log(history))
+    segments = changes.select(*PAIR, "units", level.alias("stock"), F.datediff(until, "day").alias("days")).where("stock IS NOT NULL")
+    out = F.col("stock") == 0
+
+    def total(value, when):
+        return F.coalesce(F.sum(F.when(when, F.col(value))), F.lit(0)).cast("bigint")
+    pairs = segments.groupBy(*PAIR).agg(
+        total("days", out).alias("stockout_days"), total("days", ~out).alias("days_in_stock"),
+        total("units", out).alias("sold_out"), total("units", ~out).alias("sold_in_stock")).where("stockout_days > 0")
+    rate = F.col("sold_in_stock") / F.when(F.col("days_in_stock") > 0, F.col("days_in_stock"))
+    lost = rate * F.col("stockout_days") - F.col("sold_out")
+    lost = F.when(lost > 0, lost).when(lost.isNotNull(), 0.0)
+    return (pairs.withColumn("lost_units", lost).join(products.select("product_id", "product_price"), "product_id", "left")
+            .select(*PAIR, "stockout_days", "lost_units",
+                    (F.col("lost_units") * F.col("product_price").cast("double")).alias("lost_revenue")))

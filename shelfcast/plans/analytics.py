@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import inventory as inv
+from ..operators import prices
 from ..operators import sales as sl
 from ..sources.catalog import register_views
 from ..sources.tables import Tables
@@ -433,3 +434,66 @@ def sell_through_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Per category: units sold in the last four weeks against stock on hand (sell-through rate)."""
     t = Tables(spark, root)
     return inv.sell_through_by_category(t.fact_inventory, t.fact_sales, t.dim_products)
+
+
+# --- prices of the day, subtotals and cities -----------------------------------
+
+TURNOVER_AT_SALE_PRICES_SQL = """
+WITH p AS (
+  SELECT product_id, valid_from, arg_max(product_cost, change_id) AS cost, arg_max(product_price, change_id) AS price
+  FROM price_changes
+  WHERE change_id IS NOT NULL AND product_id IS NOT NULL AND product_cost IS NOT NULL AND product_price IS NOT NULL
+    AND valid_from IS NOT NULL
+  GROUP BY product_id, valid_from)
+SELECT s.product_id, CAST(date_trunc('month', s.sale_date) AS DATE) AS month,
+       CAST(coalesce(SUM(s.units), 0) AS BIGINT) AS units,
+       CAST(coalesce(SUM(s.units) FILTER (p.price IS NULL), 0) AS BIGINT) AS unpriced_units,
+       CAST(coalesce(SUM(s.units * p.price), 0) AS DECIMAL(38,2)) AS revenue,
+       CAST(coalesce(SUM(s.units * (p.price - p.cost)), 0) AS DECIMAL(38,2)) AS profit
+FROM fact_sales s ASOF LEFT JOIN p ON s.product_id = p.product_id AND s.sale_date >= p.valid_from
+WHERE s.product_id IS NOT NULL AND s.sale_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def turnover_at_sale_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Units, revenue and profit per product and month at the cost and price of each sale's day."""
+    t = Tables(spark, root)
+    return prices.turnover_at_sale_prices(t.fact_sales, t.price_changes)
+
+
+SALES_SUBTOTALS_SQL = """
+WITH v AS (
+  SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, product_category, store_location, units,
+         units * product_price AS revenue, units * (product_price - product_cost) AS profit
+  FROM fact_sales JOIN dim_products USING (product_id) JOIN dim_stores USING (store_id) WHERE sale_date IS NOT NULL)
+SELECT CASE WHEN GROUPING(month, product_category, store_location) = 7 THEN 'total' ELSE concat_ws(',',
+         CASE WHEN GROUPING(month) = 0 THEN 'month' END, CASE WHEN GROUPING(product_category) = 0 THEN 'product_category' END,
+         CASE WHEN GROUPING(store_location) = 0 THEN 'store_location' END) END AS grouped_by,
+       month, product_category, store_location, CAST(SUM(units) AS BIGINT) AS units,
+       CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue, CAST(SUM(profit) AS DECIMAL(38,2)) AS profit
+FROM v GROUP BY CUBE (month, product_category, store_location)
+"""
+
+
+def sales_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by month, category and location with every subtotal and the grand total."""
+    t = Tables(spark, root)
+    return sl.sales_subtotals(t.fact_sales, t.dim_products, t.dim_stores)
+
+
+SALES_BY_CITY_SQL = """
+WITH v AS (
+  SELECT store_id, SUM(units) AS units, SUM(units * product_price) AS revenue
+  FROM fact_sales JOIN dim_products USING (product_id) GROUP BY store_id)
+SELECT lower(rtrim(store_city, ' ')) AS city,
+       coalesce(list_sort(list(DISTINCT store_city) FILTER (store_city IS NOT NULL)), []) AS spellings,
+       COUNT(*) AS n_stores, CAST(SUM(units) AS BIGINT) AS units, CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue
+FROM dim_stores LEFT JOIN v USING (store_id) GROUP BY 1
+"""
+
+
+def sales_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Stores, units and revenue per city, with differently typed names merged."""
+    t = Tables(spark, root)
+    return sl.sales_by_city(t.fact_sales, t.dim_products, t.dim_stores)

@@ -291,3 +291,27 @@ def forecast_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
     series = _saved(sl.daily_series_by_category(t.fact_sales, t.dim_products),
                     run_dir(spark, "holdout") + "/series")
     return fc.holdout_accuracy(series, ("product_category",))
+
+
+WATCH_FORECAST_ERRORS_SQL = """
+WITH RECURSIVE s AS (
+  SELECT store_id, sale_date AS ds, SUM(units) AS y FROM fact_sales
+  WHERE sale_date IS NOT NULL AND store_id IS NOT NULL GROUP BY ALL HAVING SUM(units) IS NOT NULL),
+e AS (SELECT a.store_id, a.ds, a.y - AVG(b.y) AS e FROM s a JOIN s b
+      ON b.store_id = a.store_id AND date_diff('day', b.ds, a.ds) IN (7, 14, 21, 28) GROUP BY a.store_id, a.ds, a.y),
+n AS (SELECT store_id, ds, e / nullif(sqrt(AVG(e * e) OVER (PARTITION BY store_id)), 0) AS e,
+             row_number() OVER (PARTITION BY store_id ORDER BY ds) AS i FROM e),
+c AS (SELECT store_id, CAST(NULL AS DATE) AS ds, CAST(0 AS BIGINT) AS i, CAST(0 AS DOUBLE) AS high, CAST(0 AS DOUBLE) AS low
+      FROM n WHERE i = 1 AND e IS NOT NULL
+      UNION ALL
+      SELECT n.store_id, n.ds, n.i, greatest(0, CASE WHEN greatest(high, low) > 5 THEN 0 ELSE high END + e - 0.5),
+             greatest(0, CASE WHEN greatest(high, low) > 5 THEN 0 ELSE low END - e - 0.5)
+      FROM c JOIN n ON n.store_id = c.store_id AND n.i = c.i + 1)
+SELECT store_id, ds AS alert_date, CASE WHEN high > 5 THEN 'too_low' ELSE 'too_high' END AS direction
+FROM c WHERE greatest(high, low) > 5
+"""
+
+
+def watch_forecast_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a store's stand-in forecast had kept missing in one direction."""
+    return fc.drifting_forecasts(_store_series(Tables(spark, root).fact_sales), "store_id")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import stock_log
+from ..operators import inventory, stock_log
 from ..sources.tables import Tables
 
 _DAYS_SQL = """
@@ -56,3 +56,50 @@ def reorder_notice_before_stockouts(spark: SparkSession, root: str) -> DataFrame
     """How many days before each stockout the reorder rule called for an order."""
     t = Tables(spark, root)
     return stock_log.reorder_notice(t.stock_history, t.fact_sales)
+
+
+LOST_SALES_FROM_STOCKOUTS_SQL = f"""
+WITH {_DAYS_SQL},
+s AS (SELECT store_id, product_id, sale_date AS day, SUM(units) AS units FROM fact_sales GROUP BY ALL),
+t AS (SELECT c.store_id, c.product_id, COUNT(*) FILTER (stock = 0) AS stockout_days, COUNT(*) FILTER (stock <> 0) AS in_stock,
+             coalesce(SUM(units) FILTER (stock = 0), 0) AS sold_out, coalesce(SUM(units) FILTER (stock <> 0), 0) AS sold
+      FROM c LEFT JOIN s ON s.store_id = c.store_id AND s.product_id = c.product_id AND s.day = c.day GROUP BY ALL),
+l AS (SELECT *, CASE WHEN in_stock > 0 THEN greatest(0, CAST(sold AS DOUBLE) / in_stock * stockout_days - sold_out) END AS lost
+      FROM t WHERE stockout_days > 0)
+SELECT l.store_id, l.product_id, stockout_days, lost AS lost_units, lost * CAST(product_price AS DOUBLE) AS lost_revenue
+FROM l LEFT JOIN dim_products p ON p.product_id = l.product_id
+"""
+
+
+def lost_sales_from_stockouts(spark: SparkSession, root: str) -> DataFrame:
+    """Units and revenue each store probably lost per product while it was out of stock."""
+    t = Tables(spark, root)
+    return stock_log.lost_sales(t.stock_history, t.fact_sales, t.dim_products)
+
+
+PLAN_STOCK_TRANSFERS_SQL = """
+WITH i AS (
+  SELECT store_id, product_id, stock_on_hand AS stock FROM fact_inventory
+  WHERE inventory_id IS NOT NULL AND store_id IS NOT NULL AND product_id IS NOT NULL AND stock_on_hand IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY store_id, product_id ORDER BY last_updated DESC NULLS LAST, inventory_id DESC) = 1),
+v AS (SELECT store_id, product_id, SUM(units) AS u FROM fact_sales
+      WHERE sale_date >= (SELECT CAST(MAX(sale_date) - INTERVAL 28 DAY AS DATE) FROM fact_sales) GROUP BY ALL),
+d AS (SELECT i.*, greatest(coalesce(u, 0), 0) AS u FROM i LEFT JOIN v USING (store_id, product_id)),
+a AS (SELECT product_id, store_id, 2 * stock < u AS needs, CASE WHEN 2 * stock < u THEN u ELSE stock - u END AS n FROM d),
+r AS (SELECT *, SUM(n) OVER (PARTITION BY product_id, needs ORDER BY n DESC, store_id) AS upto FROM a WHERE n > 0),
+m AS (SELECT t.product_id, f.store_id AS from_store_id, t.store_id AS to_store_id,
+             least(f.upto, t.upto) - greatest(f.upto - f.n, t.upto - t.n) AS quantity
+      FROM r t JOIN r f ON f.product_id = t.product_id AND t.needs AND NOT f.needs
+                       AND f.upto > t.upto - t.n AND t.upto > f.upto - f.n)
+SELECT product_id, from_store_id, to_store_id, CAST(quantity AS BIGINT) AS quantity FROM m
+UNION ALL
+SELECT r.product_id, NULL, store_id, CAST(n - coalesce(moved, 0) AS BIGINT)
+FROM r LEFT JOIN (SELECT product_id, to_store_id AS store_id, SUM(quantity) AS moved FROM m GROUP BY ALL) USING (product_id, store_id)
+WHERE needs AND n > coalesce(moved, 0)
+"""
+
+
+def plan_stock_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Which store sends how many units of a product to which other, and what is left to order."""
+    t = Tables(spark, root)
+    return inventory.plan_transfers(t.fact_inventory, t.fact_sales)
