@@ -65,20 +65,23 @@ def _rule_rows(delta: DataFrame, target: str, rules: list[tuple[str, object]]) -
                         F.col("_key_text").alias("key_text"))
 
 
-def _with_repeat_flag(delta: DataFrame, key: str) -> DataFrame:
-    """Flag delta rows whose id occurs in two or more delta rows.
+def _with_repeat_flag(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Flag rows whose id occurs in two or more rows of ``ids``.
 
     Ids are counted with a partial aggregate and only the repeated ones are
     joined back, so a heavily repeated id never forms one oversized group;
     adaptive execution broadcasts the repeated-id set when it is small.
     """
-    repeated = (delta.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    repeated = (ids.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
                 .select(key, F.lit(True).alias("_repeated")))
-    return delta.join(repeated, key, "left")
+    return rows.join(repeated, key, "left")
 
 
 def constraint_violations(d: Deltas) -> DataFrame:
-    """One row per offending staged row and rule: ``(target, rule, key_text)``."""
+    """One row per offending staged row and rule: ``(target, rule, key_text)``, each with its own key text.
+
+    Dimension loads merge equal rows, so only rows that stay apart after that make an id a duplicate.
+    """
     t = d.tables
     null_keys = [
         # Keys that are NULL or do not parse, counted on the staged rows.
@@ -98,13 +101,17 @@ def constraint_violations(d: Deltas) -> DataFrame:
         part = part.select("target", F.lit("null_key").alias("rule"), "key_text")
         out = part if out is None else out.unionByName(part)
     repeated = F.coalesce(F.col("_repeated"), F.lit(False))
-    products = _rule_rows(_with_repeat_flag(d.products, "product_id"), "products", [
+    staged_products = cleaning.new_rows(cleaning.clean_products(t.stg_products).dropna(subset=["product_id"]),
+                                        t.dim_products, ["product_id"])
+    products = _rule_rows(_with_repeat_flag(staged_products, d.products, "product_id"), "products", [
         ("duplicate_key", repeated),
         ("null_name", F.col("product_name").isNull()),
         ("too_long", _too_long({"product_name": NAME_MAX, "product_category": ATTRIBUTE_MAX})),
         ("bad_cast", F.col("_bad_cast")),
     ])
-    stores = _rule_rows(_with_repeat_flag(d.stores, "store_id"), "stores", [
+    staged_stores = cleaning.new_rows(cleaning.clean_stores(t.stg_stores).dropna(subset=["store_id"]),
+                                      t.dim_stores, ["store_id"])
+    stores = _rule_rows(_with_repeat_flag(staged_stores, d.stores, "store_id"), "stores", [
         ("duplicate_key", repeated),
         ("null_name", F.col("store_name").isNull()),
         ("too_long", _too_long({"store_name": NAME_MAX, "store_city": ATTRIBUTE_MAX,
@@ -112,7 +119,9 @@ def constraint_violations(d: Deltas) -> DataFrame:
         ("bad_cast", F.col("_bad_cast")),
     ])
     inventory = _rule_rows(d.inventory, "inventory", [("bad_cast", F.col("_bad_cast"))])
-    sales = _rule_rows(_with_repeat_flag(d.sales, "sale_id"), "sales", [
+    # All rows of a new id are new, so counting staged ids spares a second check against the fact.
+    staged_ids = t.stg_sales.select(parse_int("sale_id", 64).alias("sale_id"))
+    sales = _rule_rows(_with_repeat_flag(d.sales, staged_ids, "sale_id"), "sales", [
         ("duplicate_key", repeated), ("bad_cast", F.col("_bad_cast"))])
     for part in (products, stores, inventory, sales):
         out = out.unionByName(part)

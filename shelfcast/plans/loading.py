@@ -2,9 +2,9 @@
 
 ``load_star_batch`` is the all-or-nothing load: it materialises the five deltas
 once in the shared work folder (cutting their lineage), validates all of them,
-and only then appends every delta to its table. Because loads insert only keys
-that are new, re-running a batch after success inserts nothing, and re-running
-after a crash between appends completes it.
+and only then publishes them. The rows of all five tables become visible in one step (see
+``sources.loads``). Because loads insert only keys that are new, re-running a batch
+after success inserts nothing.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from ..operators import cleaning
 from ..operators.validation import Deltas, batch_summary, constraint_violations, orphan_keys
 from ..schemas import ALL_TABLES
 from ..session import run_dir
-from ..sources import catalog, clustered, key_index
-from ..sources.tables import Tables, catalog_namespace, path_exists, table_path
+from ..sources import catalog, clustered, key_index, loads
+from ..sources.tables import Tables, catalog_namespace
 from .staging import sql_date, sql_int, sql_money
 
 # Load time stamped on rows of the nightly batch when the caller gives none.
@@ -136,28 +136,24 @@ WHERE store_id IS NOT NULL AND product_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM fact_inventory f WHERE f.store_id = c.store_id AND f.product_id = c.product_id)
 """
 
-_PRODUCT_DELTA_SQL = f"""
-SELECT product_id, product_name, product_category, product_cost, product_price,
-       MIN(raw_id) AS key_text, bool_or(bad) AS bad
-FROM (SELECT {sql_int('product_id', 64)} AS product_id, product_name, product_category,
-             {sql_money('product_cost')} AS product_cost, {sql_money('product_price')} AS product_price,
-             product_id AS raw_id,
-             (product_cost IS NOT NULL AND {sql_money('product_cost')} IS NULL)
-             OR (product_price IS NOT NULL AND {sql_money('product_price')} IS NULL) AS bad
-      FROM stg_products) c
+_PRODUCT_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT {sql_int('product_id', 64)} AS product_id, product_name, product_category,
+         {sql_money('product_cost')} AS product_cost, {sql_money('product_price')} AS product_price,
+         product_id AS key_text,
+         (product_cost IS NOT NULL AND {sql_money('product_cost')} IS NULL)
+         OR (product_price IS NOT NULL AND {sql_money('product_price')} IS NULL) AS bad
+  FROM stg_products) c
 WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM dim_products)
-GROUP BY product_id, product_name, product_category, product_cost, product_price
 """
 
-_STORE_DELTA_SQL = f"""
-SELECT store_id, store_name, store_city, store_location, store_open_date,
-       MIN(raw_id) AS key_text, bool_or(bad) AS bad
-FROM (SELECT {sql_int('store_id', 64)} AS store_id, store_name, store_city, store_location,
-             {sql_date('store_open_date')} AS store_open_date, store_id AS raw_id,
-             store_open_date IS NOT NULL AND {sql_date('store_open_date')} IS NULL AS bad
-      FROM stg_stores) c
+_STORE_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT {sql_int('store_id', 64)} AS store_id, store_name, store_city, store_location,
+         {sql_date('store_open_date')} AS store_open_date, store_id AS key_text,
+         store_open_date IS NOT NULL AND {sql_date('store_open_date')} IS NULL AS bad
+  FROM stg_stores) c
 WHERE store_id IS NOT NULL AND store_id NOT IN (SELECT store_id FROM dim_stores)
-GROUP BY store_id, store_name, store_city, store_location, store_open_date
 """
 
 _SALES_DELTA_SQL = f"""
@@ -173,7 +169,7 @@ WHERE sale_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM fact_sales f WHERE f.sal
 """
 
 FIND_CONSTRAINT_VIOLATIONS_SQL = f"""
-WITH pd AS ({_PRODUCT_DELTA_SQL}), sd AS ({_STORE_DELTA_SQL}), id AS ({_INVENTORY_DELTA_SQL}),
+WITH pd AS ({_PRODUCT_ROWS_SQL}), sd AS ({_STORE_ROWS_SQL}), id AS ({_INVENTORY_DELTA_SQL}),
 sa AS ({_SALES_DELTA_SQL})
 SELECT 'products' AS target, 'null_key' AS rule, product_id AS key_text FROM stg_products
 WHERE {sql_int('product_id', 64)} IS NULL
@@ -183,9 +179,9 @@ FROM stg_inventory WHERE {sql_int('store_id', 64)} IS NULL OR {sql_int('product_
 UNION ALL SELECT 'sales', 'null_key', sale_id FROM stg_sales WHERE {sql_int('sale_id', 64)} IS NULL
 UNION ALL SELECT 'calendar', 'null_key', date FROM stg_calendar WHERE {sql_date('date')} IS NULL
 UNION ALL SELECT 'products', 'duplicate_key', key_text FROM pd
-WHERE product_id IN (SELECT product_id FROM pd GROUP BY product_id HAVING COUNT(*) > 1)
+WHERE product_id IN (SELECT product_id FROM ({LOAD_PRODUCTS_SQL}) GROUP BY product_id HAVING COUNT(*) > 1)
 UNION ALL SELECT 'stores', 'duplicate_key', key_text FROM sd
-WHERE store_id IN (SELECT store_id FROM sd GROUP BY store_id HAVING COUNT(*) > 1)
+WHERE store_id IN (SELECT store_id FROM ({LOAD_STORES_SQL}) GROUP BY store_id HAVING COUNT(*) > 1)
 UNION ALL SELECT 'sales', 'duplicate_key', raw_id FROM sa
 WHERE sale_id IN (SELECT sale_id FROM sa GROUP BY sale_id HAVING COUNT(*) > 1)
 UNION ALL SELECT 'products', 'null_name', key_text FROM pd WHERE product_name IS NULL
@@ -201,7 +197,7 @@ UNION ALL SELECT 'sales', 'bad_cast', raw_id FROM sa WHERE bad
 """
 
 FIND_ORPHAN_KEYS_SQL = f"""
-WITH pd AS ({_PRODUCT_DELTA_SQL}), sd AS ({_STORE_DELTA_SQL}), id AS ({_INVENTORY_DELTA_SQL}),
+WITH pd AS ({_PRODUCT_ROWS_SQL}), sd AS ({_STORE_ROWS_SQL}), id AS ({_INVENTORY_DELTA_SQL}),
 sa AS ({_SALES_DELTA_SQL}),
 stores AS (SELECT store_id FROM dim_stores UNION SELECT store_id FROM sd),
 products AS (SELECT product_id FROM dim_products UNION SELECT product_id FROM pd),
@@ -266,7 +262,8 @@ def run_star_batch(spark: SparkSession, root: str, run_ts: dt.datetime = BATCH_R
                    strict: bool = True, sample: int = 20, sale_index: str | None = None) -> BatchResult:
     """Clean, validate and (only if everything is valid) append the batch to the star.
 
-    The star's tables must be folders under ``root`` to receive rows. With
+    Readers of a table folder see all new rows or none, wherever a run stops. The tables of a
+    catalog namespace are appended to one by one; the next run completes what a stopped one began. With
     ``strict`` a rejected batch raises ``BatchRejected``, which names some offending rows
     (orphaned keys included) and the table that holds them all.
     ``sale_index`` names a bucketed index of loaded sale ids (see
@@ -289,20 +286,11 @@ def run_star_batch(spark: SparkSession, root: str, run_ts: dt.datetime = BATCH_R
     if loaded:
         deltas = d.rows()
         namespace = catalog_namespace(root)
-        for target, table in TARGET_TABLES.items():
-            if namespace is not None:
-                continue
-            path = table_path(spark, root, table)
-            if not path_exists(spark, path) or path.endswith(".parquet"):
-                raise ValueError(f"{table} must be a table folder under {root} to receive rows")
-        for target, table in TARGET_TABLES.items():
-            rows = deltas[target]
-            if namespace is not None:
-                rows.write.insertInto(f"{namespace}.{table}")
-            elif target == "sales":
-                clustered.append_sales(rows, table_path(spark, root, table))
-            else:
-                rows.write.mode("append").parquet(table_path(spark, root, table))
+        if namespace is None:
+            loads.publish_load(spark, root, {table: deltas[target] for target, table in TARGET_TABLES.items()})
+        else:
+            for target, table in TARGET_TABLES.items():
+                deltas[target].write.insertInto(f"{namespace}.{table}")
         if sale_index:
             key_index.append_keys(spark, deltas["sales"].select("sale_id"), sale_index)
     out = [(r["target"], r["rows_new"], r["violations"], loaded,

@@ -3,7 +3,8 @@
 A star's ``root`` is either a *table folder*, holding one Parquet dataset per
 table as ``<root>/<name>.parquet`` (a file or a folder) or ``<root>/<name>/``,
 or a catalog namespace written ``catalog:<namespace>``, whose tables are read
-with ``spark.table``. Readers only declare which columns they need; Spark
+with ``spark.table``. Rows that a load has added to a table folder (see ``sources.loads``)
+belong to the table. Readers only declare which columns they need; Spark
 prunes the rest at the scan.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import ALL_TABLES
+from .loads import published_rows
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -48,6 +50,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         df = spark.table(f"{namespace}.{name}")
     else:
         df = spark.read.parquet(table_path(spark, root, name))
+        if added := published_rows(spark, root, name):
+            columns = df.select(*ALL_TABLES[name].names)
+            df = columns.unionByName(spark.read.schema(columns.schema).parquet(*added))
     declared = ALL_TABLES.get(name)
     if declared is not None:
         # Keep the declared column order; types are those stored in the files.

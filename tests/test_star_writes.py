@@ -209,3 +209,36 @@ def test_a_star_in_a_catalog_namespace_reads_and_loads_like_a_folder(spark, sf00
     assert loading.run_star_batch(spark, root, TS, strict=True).loaded
     spark.catalog.refreshTable("star_cat.fact_sales")
     assert spark.table("star_cat.fact_sales").count() == before + 3
+
+
+def test_a_stopped_load_leaves_every_table_old_or_new(spark, sf001, monkeypatch):
+    root = _copy_star(spark, sf001, _clean_batch())
+    before = {t: read_table(spark, root, t).count() for t in STAR}
+    write, written = type(spark.range(1)).write.fget, []
+
+    def stopping(df):
+        if "sale_id" in df.columns and "_key_text" not in df.columns:
+            raise KeyboardInterrupt
+        written.append(df)
+        return write(df)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark.range(1)), "write", property(stopping))
+        with pytest.raises(KeyboardInterrupt):
+            loading.run_star_batch(spark, root, TS, strict=True)
+    assert written and os.listdir(os.path.join(root, "_loads"))  # other tables were already written
+    assert {t: read_table(spark, root, t).count() for t in STAR} == before
+    assert loading.run_star_batch(spark, root, TS, strict=True).loaded
+    assert read_table(spark, root, "fact_sales").count() == before["fact_sales"] + 3
+    assert read_table(spark, root, "dim_products").count() == before["dim_products"] + 1
+    shutil.rmtree(root)
+
+
+def test_violations_name_every_staged_row(spark, sf001):
+    # Made-up products: one without a name staged three times, and one new id with two prices.
+    root = _copy_star(spark, sf001, _clean_batch() | {"stg_products": [
+        (" 9001", None, "Outdoor", "$2.00 ", "$5.00 "), ("9001", None, "Outdoor", "$2.00 ", "$5.00 "),
+        ("9001", None, "Outdoor", "$2.00 ", "$5.00 "), ("9002", "Kite", None, "$1.00", "$2.00"), (" 9002", "Kite", None, "$1.00", "$3.00")]})
+    found = sorted(tuple(r) for r in loading.find_constraint_violations(spark, root).collect())
+    assert found == [("products", "duplicate_key", " 9002"), ("products", "duplicate_key", "9002"),
+                     ("products", "null_name", " 9001"), ("products", "null_name", "9001"), ("products", "null_name", "9001")]
+    shutil.rmtree(root)
