@@ -259,3 +259,22 @@ def sales_by_city(sales: DataFrame, products: DataFrame, stores: DataFrame) -> D
     return stores.join(by_store, "store_id", "left").groupBy(city).agg(
         F.array_sort(F.collect_set("store_city")).alias("spellings"), F.count("*").alias("n_stores"),
         F.sum("units").cast("bigint").alias("units"), _money_sum("revenue"))
+
+
+def daily_totals(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Sales, units, revenue and profit per day, category and location, at current prices.
+
+    Sales of unknown products don't count; a missing or unknown store has no location. A sum
+    without terms is 0.
+    """
+    known = (sales.where(F.col("sale_date").isNotNull())
+             .join(products.select("product_id", "product_category", "product_cost", "product_price"), "product_id")
+             .join(stores.select("store_id", "store_location"), "store_id", "left"))
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0))
+    units, price = F.col("units"), F.col("product_price")
+    return known.groupBy("sale_date", "product_category", "store_location").agg(
+        F.count("*").alias("n_sales"), total(units).cast("bigint").alias("units"),
+        total(units * price).cast(TOTAL_MONEY).alias("revenue"),
+        total(units * (price - F.col("product_cost"))).cast(TOTAL_MONEY).alias("profit"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.joins import join_null_safe
+from ..operators import demand
 from ..operators import forecast as fc
 from ..operators import sales as sl
 from ..session import run_dir, shared_dir
@@ -315,3 +316,35 @@ FROM c WHERE greatest(high, low) > 5
 def watch_forecast_errors(spark: SparkSession, root: str) -> DataFrame:
     """Days on which a store's stand-in forecast had kept missing in one direction."""
     return fc.drifting_forecasts(_store_series(Tables(spark, root).fact_sales), "store_id")
+
+
+# --- sparse pairs and forecasts that add up -------------------------------------
+
+
+def forecast_slow_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Expected units a day, over the next 90 days, of store-product pairs that rarely sell."""
+    return demand.slow_seller_demand(Tables(spark, root).fact_sales)
+
+
+def forecast_all_levels(sales: DataFrame, products: DataFrame, work: str) -> DataFrame:
+    """The next 90 days of every pair, store and category and of the company, adding up on each day.
+
+    The company's trend and seasons come from one fitted model. With sales on a single day there
+    is none, and every day gets the pairs' present demand.
+    """
+    series = _saved(demand.daily_units_with_gaps(sales), f"{work}/series")
+    rates = _saved(demand.demand_rates(sales), f"{work}/rates")
+    future = fc.future_frame(series).where("is_future").select(F.col("ds").alias("forecast_date"))
+    fitted_days = fc.forecast(series).where("is_future").select(F.col("ds").alias("forecast_date"), "yhat")
+    company = future.join(fitted_days, "forecast_date", "left").select(
+        "forecast_date", F.coalesce("yhat", rates.select(F.sum("rate")).scalar()).alias("units"))
+    return demand.shared_forecast(_saved(company, f"{work}/company"), rates, products)
+
+
+def reconcile_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Publish store-product, store, category and company forecasts that add up, as one table."""
+    t = Tables(spark, root)
+    namespace, location = catalog.star_namespace(spark, root)
+    forecasts = forecast_all_levels(t.fact_sales, t.dim_products, run_dir(spark, "all-levels"))
+    catalog.replace_table(forecasts, f"{namespace}.forecast_all_levels", f"{location}/forecast_all_levels")
+    return spark.table(f"{namespace}.forecast_all_levels")

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..operators import inventory as inv
+from ..operators import sales as sl
 from ..session import run_dir
+from ..sources import catalog
 from ..sources.tables import Tables, catalog_namespace, table_path
 from ..streaming import sales_stream as ss
+from ..streaming import stock_alerts
 from .staging import sql_date, sql_int
 
 
@@ -58,6 +63,53 @@ def stream_store_daily_units(spark: SparkSession, root: str) -> DataFrame:
     return ss.store_daily_units(spark, handles)
 
 
+def refresh_sales_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Renew the published daily totals on the days that the newest staged sales touch; returns all of them.
+
+    The table ``sales_totals`` is built once from the whole fact. From then on only the touched days
+    are read from the fact, which must hold all earlier batches, and summed anew together with the
+    batch; the other days keep their stored rows. So the same batch can be given again.
+    """
+    t = Tables(spark, root)
+    namespace, location = catalog.star_namespace(spark, root)
+    table = f"{namespace}.sales_totals"
+    batch = stream_sales_into_star(spark, root, out=out)
+    counted = batch.where("sale_date IS NOT NULL").join(t.dim_products.select("product_id"), "product_id", "left_semi")
+    touched = F.col("sale_date").isin([r.sale_date for r in counted.select("sale_date").distinct().collect()])
+    if not catalog.table_exists(spark, table):
+        catalog.publish_version(sl.daily_totals(t.fact_sales, t.dim_products, t.dim_stores), table, f"{location}/sales_totals")
+    sales = t.fact_sales.where(touched).unionByName(batch.where(touched))
+    renewed = sl.daily_totals(sales, t.dim_products, t.dim_stores)
+    totals = spark.table(table).where(~touched).unionByName(renewed)
+    catalog.publish_version(totals, table, f"{location}/sales_totals")
+    return spark.table(table).withColumn("renewed", touched)
+
+
+def stream_reorder_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One alert for each shortage in the log of stock levels, read as a stream.
+
+    A run with the ``out`` folder of an earlier one goes on where that stopped.
+    """
+    out = out or run_dir(spark, "reorder-alerts")
+    rates = f"{run_dir(spark, 'reorder-rates')}/weekly"
+    inv.weekly_velocity(Tables(spark, root).fact_sales).write.parquet(rates)
+    return stock_alerts.run_alerts(_stream_of(spark, root, "stock_history"), spark.read.parquet(rates), out)
+
+
+def _stream_of(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A table of ``root`` as a stream of the files behind it."""
+    namespace = catalog_namespace(root)
+    stream = spark.readStream.schema(Tables(spark, root)[table].schema)
+    if namespace is not None:
+        location = spark.sql(f"DESCRIBE TABLE EXTENDED {namespace}.{table}").where("col_name = 'Location'")
+        return stream.parquet(location.first()["data_type"])
+    path = table_path(spark, root, table)
+    if path.endswith(".parquet"):  # a single file, or a folder of that name
+        folder, name = path.rsplit("/", 1)
+        return stream.option("pathGlobFilter", name).parquet(folder)
+    return stream.parquet(path)
+
+
 # SQL statements of the streams' final results, over the staged and star tables.
 
 _PARSED_STAGED_SQL = f"""
@@ -107,3 +159,28 @@ ok AS (SELECT sale_id FROM v GROUP BY sale_id HAVING COUNT(*) = 1)
 SELECT store_id, sale_date, CAST(SUM(units) AS BIGINT) AS units, COUNT(*) AS n_sales
 FROM v JOIN ok USING (sale_id) GROUP BY store_id, sale_date
 """
+
+REFRESH_SALES_TOTALS_SQL = f"""
+WITH b AS ({STREAM_SALES_INTO_STAR_SQL}),
+a AS (SELECT sale_date, store_id, product_id, units, false AS new FROM fact_sales
+      UNION ALL SELECT sale_date, store_id, product_id, units, true FROM b)
+SELECT sale_date, product_category, store_location, COUNT(*) AS n_sales, CAST(coalesce(SUM(units), 0) AS BIGINT) AS units,
+       CAST(coalesce(SUM(units * product_price), 0) AS DECIMAL(38,2)) AS revenue,
+       CAST(coalesce(SUM(units * (product_price - product_cost)), 0) AS DECIMAL(38,2)) AS profit,
+       bool_or(bool_or(new)) OVER (PARTITION BY sale_date) AS renewed
+FROM a JOIN dim_products USING (product_id) LEFT JOIN dim_stores USING (store_id)
+WHERE sale_date IS NOT NULL GROUP BY sale_date, product_category, store_location
+"""
+
+STREAM_REORDER_ALERTS_SQL = """
+WITH v AS (SELECT store_id, product_id, SUM(units) AS u FROM fact_sales
+           WHERE sale_date >= (SELECT CAST(MAX(sale_date) - INTERVAL 28 DAY AS DATE) FROM fact_sales) GROUP BY ALL),
+h AS (SELECT *, MAX(recorded_at) OVER (PARTITION BY store_id, product_id ORDER BY record_id
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+      FROM stock_history WHERE record_id IS NOT NULL AND store_id IS NOT NULL AND product_id IS NOT NULL
+                           AND stock_on_hand IS NOT NULL AND recorded_at IS NOT NULL),
+l AS (SELECT h.*, coalesce(2 * stock_on_hand < u, false) AS low FROM h LEFT JOIN v USING (store_id, product_id)
+      WHERE latest IS NULL OR recorded_at >= latest)
+SELECT record_id, store_id, product_id, stock_on_hand, recorded_at FROM l
+QUALIFY low AND NOT coalesce(lag(low) OVER (PARTITION BY store_id, product_id ORDER BY record_id), false)
+"""

@@ -49,7 +49,7 @@ def read_staged_sales(spark: SparkSession, folder: str, file_glob: str | None =
     return reader.parquet(folder)
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
+def use_rocksdb(spark: SparkSession) -> None:
     """Keep large per-id state off the JVM heap unless a state store was chosen already."""
     key = "spark.sql.streaming.stateStore.providerClass"
     if not spark.conf.get(key, None):
@@ -83,7 +83,7 @@ def classify(staged: DataFrame, stores: DataFrame | None, products: DataFrame |
     return parsed.select(*[f"raw_{c}" for c in RAW], "sale_id", *SALE_VALUES, clean.alias("clean"))
 
 
-def _epoch_writer(folder: str):
+def epoch_writer(folder: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/epoch={epoch_id}")
     return write
@@ -113,15 +113,15 @@ def run_decision_streams(rows: DataFrame, out: str, values: list[str],
     ``out`` resumes after the last committed micro-batch. Without ``keep_raw``
     only the decision query runs (for results that never look at raw rows).
     """
-    _use_rocksdb(rows.sparkSession)
+    use_rocksdb(rows.sparkSession)
     handles = StreamHandles(f"{out}/raw_log", f"{out}/decisions")
     valid = rows.where(F.col("sale_id").isNotNull())
     queries = [
-        decide(valid, values).writeStream.outputMode("update").foreachBatch(_epoch_writer(handles.decisions))
+        decide(valid, values).writeStream.outputMode("update").foreachBatch(epoch_writer(handles.decisions))
         .option("checkpointLocation", f"{out}/_checkpoints/decisions"),
     ]
     if keep_raw:
-        queries.append(rows.writeStream.foreachBatch(_epoch_writer(handles.raw_log))
+        queries.append(rows.writeStream.foreachBatch(epoch_writer(handles.raw_log))
                        .option("checkpointLocation", f"{out}/_checkpoints/raw_log"))
     started = []
     for q in queries:
