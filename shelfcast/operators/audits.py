@@ -7,9 +7,11 @@ Counts are single aggregates over one scan per table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,11 +66,17 @@ def missing_values(df: DataFrame, table_name: str) -> DataFrame:
 
 @dataclass
 class Check:
-    """A named audit: offending rows of ``value_col``; ``sample`` rows are reported."""
+    """A named audit of the ``rows`` that ``offends`` holds for; their ``value_col`` is reported.
+
+    With ``distinct``, values found in at least ``copies`` rows count once each.
+    """
 
     name: str
-    offending: DataFrame
+    rows: DataFrame
     value_col: str
+    offends: Column | None = None
+    distinct: bool = False
+    copies: int = 1
     sample: int = 5
 
 
@@ -80,27 +88,34 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def _summary(check: Check) -> tuple:
-    """One report row; the count is one aggregate and the sample a top-k."""
-    n_rows = check.offending.agg(F.count(F.lit(1))).first()[0]
-    sample = [r[0] for r in first_sorted(check.offending, check.value_col, check.sample).collect()]
-    return (check.name, "clean" if n_rows == 0 else "issues", n_rows, sample)
-
-
-def _summary_frame(check: Check) -> DataFrame:
-    """The same report row as a lazy one-row frame (count joined to the ordered top-k sample)."""
-    order = F.col(check.value_col).asc_nulls_last()
-    top = first_sorted(check.offending, check.value_col, check.sample)
-    sample = (top.select(F.struct(F.row_number().over(Window.orderBy(order)).alias("pos"),
-                                  F.col(check.value_col).alias("v")).alias("e"))
-              .agg(F.collect_list("e").alias("items"))
-              .select(F.lit(check.name).alias("check_name"),
-                      F.transform(F.array_sort("items"), lambda e: e["v"]).alias("sample")))
-    count = check.offending.agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit(check.name).alias("check_name"), "n_rows")
-    return count.join(sample, "check_name").select(
-        "check_name", F.when(F.col("n_rows") == 0, "clean").otherwise("issues").alias("status"),
-        "n_rows", "sample")
+def _offending_values(rows: DataFrame, checks: list[Check]) -> DataFrame:
+    """``(check_name, value, copies, size)`` of every offending value, from one scan of ``rows``."""
+    found = F.array(*[F.when(F.lit(True) if c.offends is None else c.offends,
+                             F.struct(F.lit(c.name).alias("check_name"), F.col(c.value_col).alias("value"))) for c in checks])
+    values = (rows.select(F.explode(found).alias("found")).where("found IS NOT NULL")
+              .groupBy("found.check_name", "found.value").agg(F.count("*").alias("copies")))
+
+    def of_check(setting: Callable[[Check], object]) -> Column:
+        return F.create_map(*[F.lit(x) for c in checks for x in (c.name, setting(c))])[F.col("check_name")]
+    return values.where(F.col("copies") >= of_check(lambda c: c.copies)).select(
+        "check_name", "value", F.when(of_check(lambda c: c.distinct), 1).otherwise(F.col("copies")).alias("copies"),
+        of_check(lambda c: c.sample).alias("size"))
+
+
+def _report(checks: list[Check]) -> list[tuple]:
+    """One report row per check; checks of the same rows share a scan."""
+    tables = {id(c.rows): c.rows for c in checks}
+    parts = [_offending_values(rows, [c for c in checks if c.rows is rows]) for rows in tables.values()]
+    values = reduce(DataFrame.unionByName, parts)
+    counts = values.groupBy("check_name").agg(F.sum("copies").alias("n_rows"))
+    place = F.row_number().over(Window.partitionBy("check_name").orderBy(F.col("value").asc_nulls_last()))
+    largest = max(c.sample for c in checks)
+    first = values.withColumn("place", place).where(F.col("place") <= largest).where(F.col("place") <= F.col("size"))
+    texts = F.transform(F.array_sort(F.collect_list(F.struct("place", "value", "copies", "size"))),
+                        lambda v: F.array_repeat(v["value"], F.least(v["copies"], v["size"]).cast("int")))
+    samples = first.groupBy("check_name").agg(F.slice(F.flatten(texts), 1, F.max("size")).alias("sample"))
+    found = {r.check_name: ("issues", r.n_rows, r.sample) for r in counts.join(samples, "check_name").collect()}
+    return [(c.name, *found.get(c.name, ("clean", 0, []))) for c in checks]
 
 
 def audit_report(spark: SparkSession, checks: list[Check]) -> DataFrame:
@@ -111,18 +126,13 @@ def audit_report(spark: SparkSession, checks: list[Check]) -> DataFrame:
     is reported as ``failed`` and the others still run.
     """
     try:
-        frames = [_summary_frame(c) for c in checks]
-        combined = frames[0]
-        for f in frames[1:]:
-            combined = combined.unionByName(f)
-        rows = {r["check_name"]: tuple(r) for r in combined.collect()}
-        return spark.createDataFrame([rows[c.name] for c in checks], REPORT_SCHEMA)
+        return spark.createDataFrame(_report(checks), REPORT_SCHEMA)
     except Exception:
         pass
     rows = []
     for check in checks:
         try:
-            rows.append(_summary(check))
+            rows += _report([check])
         except Exception as exc:  # report the failure and keep auditing
             rows.append((check.name, "failed", None, [type(exc).__name__]))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
@@ -131,10 +141,8 @@ def audit_report(spark: SparkSession, checks: list[Check]) -> DataFrame:
 def staging_checks(stg_sales: DataFrame, stg_products: DataFrame) -> list[Check]:
     """The four standard staging checks."""
     return [
-        Check("broken_sale_dates", broken_dates(stg_sales, "date"), "date"),
-        Check("currency_in_prices", currency_values(stg_products, "product_price"), "product_price"),
-        Check("duplicate_product_ids",
-              duplicate_keys(stg_products, "product_id", "stg_products").select("key_value"),
-              "key_value", sample=10),
-        Check("non_integer_units", non_integer_values(stg_sales, "units"), "units"),
+        Check("broken_sale_dates", stg_sales, "date", parse_date("date").isNull()),
+        Check("currency_in_prices", stg_products, "product_price", F.col("product_price").contains("$"), distinct=True),
+        Check("duplicate_product_ids", stg_products, "product_id", distinct=True, copies=2, sample=10),
+        Check("non_integer_units", stg_sales, "units", parse_int("units", 32).isNull()),
     ]

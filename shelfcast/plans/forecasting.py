@@ -17,12 +17,12 @@ from ..functions.joins import join_null_safe
 from ..operators import demand
 from ..operators import forecast as fc
 from ..operators import sales as sl
-from ..session import run_dir, shared_dir
+from ..session import run_dir
 from ..sources import catalog
 from ..sources.tables import Tables
 from .loading import BATCH_RUN_TS
 
-GOLD_NAMESPACE = "shelfcast"
+SALES_PROPERTY = "shelfcast.fitted_to_sales"
 
 
 def _saved(df: DataFrame, folder: str) -> DataFrame:
@@ -88,24 +88,27 @@ def company_model(sales: DataFrame, work: str, run_ts: dt.datetime) -> tuple[Dat
 
 def run_company_forecast(spark: SparkSession, root: str, run_ts: dt.datetime | None = None,
                          gold_location: str | None = None, reports: str | None = None,
-                         namespace: str = GOLD_NAMESPACE) -> CompanyForecast:
+                         namespace: str | None = None) -> CompanyForecast:
     """Forecast company-wide daily units 90 days ahead and publish forecast and metrics.
 
     Replaces the gold tables ``<namespace>.gold_forecast`` and
-    ``<namespace>.gold_model_metrics`` (new versions, switched atomically) and
-    writes both as headered CSV reports. With sales on fewer than two days there is no
+    ``<namespace>.gold_model_metrics`` (new versions, switched atomically; by default in the
+    star's own namespace) and writes both as headered CSV reports. With sales on fewer than two days there is no
     model, and what was published before stays.
     """
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
     work = run_dir(spark, "company-forecast")
-    gold, metrics = company_model(Tables(spark, root).fact_sales, work, run_ts)
+    sales = Tables(spark, root).fact_sales
+    gold, metrics = company_model(sales, work, run_ts)
     if metrics.isEmpty():
         return CompanyForecast(gold, None, False)
-    gold_location = gold_location or f"{shared_dir(spark)}/shelfcast/gold"
+    star, location = catalog.star_namespace(spark, root)
+    namespace, gold_location = namespace or star, gold_location or f"{location}/gold"
     reports = reports or f"{work}/reports"
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
     catalog.replace_table(gold, f"{namespace}.gold_forecast", f"{gold_location}/gold_forecast")
     catalog.replace_table(metrics, f"{namespace}.gold_model_metrics", f"{gold_location}/gold_model_metrics")
+    spark.sql(f"ALTER TABLE `{namespace}`.gold_forecast SET TBLPROPERTIES ('{SALES_PROPERTY}'='{_fingerprint(sales)}')")
     # One row per forecast day and a single metrics row: both reports are small, single files.
     catalog.write_csv_report(spark.table(f"{namespace}.gold_forecast").orderBy("forecast_date"),
                              f"{reports}/sales_forecast", single_file=True)
@@ -115,6 +118,20 @@ def run_company_forecast(spark: SparkSession, root: str, run_ts: dt.datetime | N
                            spark.table(f"{namespace}.gold_model_metrics"), True)
 
 
+def _fingerprint(sales: DataFrame) -> str:
+    """A number that changes with the daily units a company forecast is fitted to."""
+    days = sl.daily_series(sales).agg(F.count("*"), F.sum(F.xxhash64("ds", "y").cast("decimal(38,0)")))
+    return ":".join(map(str, days.first()))
+
+
+def current_company_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The star's published company forecast, renewed first if its sales have changed since."""
+    table = f"{catalog.star_namespace(spark, root)[0]}.gold_forecast"
+    if catalog.table_property(spark, table, SALES_PROPERTY) == _fingerprint(Tables(spark, root).fact_sales):
+        return spark.table(table)
+    return run_company_forecast(spark, root).forecast
+
+
 def company_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """The published company forecast: fitted history plus 90 future days with an 80% band."""
     return run_company_forecast(spark, root).forecast
@@ -192,7 +209,7 @@ def fitted_against_actual(series: DataFrame) -> DataFrame:
 
 def forecast_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Chart data: actuals, prediction and band per date, flagging future dates."""
-    return timeline(company_demand_forecast(spark, root), Tables(spark, root).fact_sales)
+    return timeline(current_company_forecast(spark, root), Tables(spark, root).fact_sales)
 
 
 def timeline(gold: DataFrame, sales: DataFrame) -> DataFrame:
@@ -207,7 +224,7 @@ def timeline(gold: DataFrame, sales: DataFrame) -> DataFrame:
 def forecast_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Expected revenue of the next 90 days: future forecast units x historical revenue per unit."""
     t = Tables(spark, root)
-    return expected_revenue(company_demand_forecast(spark, root), t.fact_sales, t.dim_products)
+    return expected_revenue(current_company_forecast(spark, root), t.fact_sales, t.dim_products)
 
 
 def expected_revenue(gold: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:

@@ -20,13 +20,21 @@ class HeaderMismatch(ValueError):
     """The extract's header does not name the declared columns."""
 
 
-def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field may reach over the end of a line: then that line has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool | None = None) -> DataFrame:
     """Read headered CSV with every declared column as text.
 
-    Quoted fields may hold commas, doubled quotes and line breaks
-    (``multiline=True``; such files are read one task per file, so large
-    extracts should arrive as many files).
+    Quoted fields may hold commas, doubled quotes and line breaks. Only extracts with line
+    breaks inside fields are read one task per file; all others are split between tasks.
+    ``multiline`` says which it is and spares the look at the files.
     """
+    if multiline is None:
+        multiline = has_line_breaks(spark, path)
     header = (spark.read.option("header", False).option("inferSchema", False)
               .option("multiLine", multiline).option("quote", '"').option("escape", '"')
               .csv(path).limit(1).collect())

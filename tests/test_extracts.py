@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from shelfcast.schemas import STAGING, STG_SALES
-from shelfcast.sources.extracts import HeaderMismatch, append_staging, read_raw_csv
+from shelfcast.sources.extracts import HeaderMismatch, append_staging, has_line_breaks, read_raw_csv
 
 
 def _write(text: str) -> str:
@@ -54,3 +54,19 @@ def test_appending_twice_doubles_rows(spark):
     append_staging(read_raw_csv(spark, path, STG_SALES), target)
     append_staging(read_raw_csv(spark, path, STG_SALES), target)
     assert spark.read.parquet(target).count() == 4
+
+
+def test_an_extract_without_line_breaks_is_split_between_tasks(spark):
+    # Made-up lines with quotes, commas, padding and a byte order mark.
+    lines = [f'{i},4/1/2024,"1","a,""{i}""", x ' for i in range(2000)]
+    path = _write("\ufeffsale_id,date,store_id,product_id,units\n" + "\n".join(lines) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        got = read_raw_csv(spark, path, STG_SALES)
+        assert got.rdd.getNumPartitions() > 3
+        assert sorted(map(tuple, got.collect())) == sorted((str(i), "4/1/2024", "1", f'a,"{i}"', " x ") for i in range(2000))
+        assert not has_line_breaks(spark, path)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, read_raw_csv(spark, path, STG_SALES, multiline=True).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import forecast as fc
+from shelfcast.plans import forecasting
+from shelfcast.sources import catalog
 
 START = dt.date(2022, 1, 1)
 
@@ -122,3 +124,13 @@ def test_holdout_accuracy_beats_the_weekday_mean_on_a_trending_series(spark):
         assert r.n_days == 90
         assert r.mae < r.baseline_mae
         assert r.rmse >= r.mae
+
+
+def test_each_star_has_its_own_forecast(spark, sf001, data_dir):
+    small, odd = (catalog.star_namespace(spark, root)[0] for root in (sf001, f"{data_dir}/odd"))
+    forecasting.company_demand_forecast(spark, sf001)
+    first = spark.table(f"{small}.gold_forecast").inputFiles()
+    forecasting.company_demand_forecast(spark, f"{data_dir}/odd")
+    assert spark.table(f"{odd}.gold_forecast").inputFiles() != spark.table(f"{small}.gold_forecast").inputFiles() == first
+    forecasting.forecast_timeline(spark, sf001)  # the sales are the same, so nothing is fitted again
+    assert spark.table(f"{small}.gold_forecast").inputFiles() == first
