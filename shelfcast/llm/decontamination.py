@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .batches import append_columns, text_bytes
+from .batches import append_columns, stored, text_bytes
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 # Lower A-Z; turn every byte that no word holds into a space.
@@ -173,8 +173,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     in the text. Null and wordless texts have no words, spans or items; neither
     do texts when the benchmark is empty. Items with a null id mark words but are
     not listed; repeated items count once. The benchmark is read in blocks of
-    ``block_bytes`` of text, one pass over ``docs`` for each, so neither the
-    driver nor a task ever holds more than one block.
+    ``block_bytes`` of text, one pass over ``docs`` for each. What a pass finds is stored
+    before the next one, so neither the driver nor a task ever holds more than one block.
     """
     fields = [T.StructField("n_words", T.LongType()), T.StructField("word_spans", SPAN),
               T.StructField("items", T.ArrayType(T.StringType()))]
@@ -198,6 +198,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
     out, first = docs, True
     for block in _blocks(benchmark, item_id, item_text, block_bytes):
+        out = out if first else stored(out, "contamination")
         out = append_columns(out, text, [*keep, text], fields, search(Phrases(block, window), not first),
                              () if first else ("word_spans", "items"))
         first = False

@@ -79,8 +79,10 @@ def learn_profiles(docs: DataFrame, size: int = 400, text: str = "text", lang: s
 
     counts = (docs.select(F.col(lang).cast("string").alias("lang"), text).where(F.col("lang").isNotNull() & F.col(text).isNotNull())
               .mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    place = F.row_number().over(W.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1
-    return counts.withColumn("place", place).where(F.col("place") < size).select("lang", "gram", "place")
+    # Compared with the plain row number, so that Spark drops rarer n-grams before it shuffles by language.
+    rank = F.row_number().over(W.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    return (counts.withColumn("rank", rank).where(F.col("rank") <= size)
+            .select("lang", "gram", (F.col("rank") - 1).alias("place")))
 
 
 class Profiles:

@@ -6,7 +6,8 @@ window that the passage holds whole. Winnowing picks the least line hash of each
 any two equal passages of that length share one. Fingerprints seen only once rule
 out their windows; where a fingerprint recurs, its match is extended over the
 neighbouring lines window by window, and every line inside a window that occurred
-earlier (by document id, then line) goes. The first occurrence always stays.
+earlier (by document id, then line) goes. The first occurrence always stays, also where
+a passage repeats so closely that its occurrences overlap.
 """
 
 from __future__ import annotations
@@ -67,9 +68,10 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, doc_id: str = "d
     # Counts are stored before they are joined, so that Spark can split a frequent line or passage between tasks.
     recurring = stored(windows.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark"), "line-marks")
     candidates = stored(windows.join(recurring.hint("merge"), "mark", "left_semi"), "line-candidates")
-    place = F.struct("doc", "first")
+    place = F.struct("doc", "first", "last")
     earliest = candidates.groupBy("content").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1")
-    later = candidates.join(stored(earliest, "line-origins").hint("merge"), "content").where(place > F.col("origin"))
+    later = candidates.join(stored(earliest, "line-origins").hint("merge"), "content").where(
+        (F.col("doc") > F.col("origin.doc")) | (F.col("doc") == F.col("origin.doc")) & (F.col("first") > F.col("origin.last")))
     spans = later.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("repeated_spans"))
     spans = stored(spans, "line-repeats").withColumnRenamed("doc", "repeated_doc")
     # Repeats grow with the corpus, so the plan is the one that holds at every size.

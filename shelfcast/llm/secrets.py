@@ -8,6 +8,8 @@ of windows above the class's threshold is reported unless it matches an allow-li
 
 from __future__ import annotations
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ BASE = [
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
 WINDOW = 24
-# Character class, candidates, and the entropy in bits that a window must exceed.
-CLASSES = [("entropy_hex", rf"[0-9A-Fa-f]{{{WINDOW},}}", 3.0), ("entropy_base64", rf"[A-Za-z0-9+/_-]{{{WINDOW},}}", 4.0)]
+# Character class, its characters, and the entropy in bits that a window must exceed.
+CLASSES = [("entropy_hex", digits + "ABCDEFabcdef", 3.0), ("entropy_base64", ascii_letters + digits + "+/_-", 4.0)]
 # Placeholders, alphabets and digits in order, and UUID-like ids are no secrets.
 ALLOWED = [r"(?i)example|sample|dummy|placeholder|change_?me|your_", r"(?i)abcdefgh|12345678|(.)\1{5}",
            r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"]
@@ -48,30 +50,34 @@ def _weight(n: Column) -> Column:
     return F.when(n > 0, n * F.log2(n)).otherwise(0.0)
 
 
-def _high_entropy(value: Column, threshold: float) -> Column:
+def _high_entropy(value: Column, alphabet: str, threshold: float) -> Column:
     """(first, last): end positions of the first and last window above the threshold, or 0."""
-    def count(char: Column, start: Column, length: Column) -> Column:
-        inside = F.substring(value, start, length)
-        return F.length(inside) - F.length(F.replace(inside, char))
-
-    def slide(state, i):
-        # Of n equal characters, n log2 n is part of the sum; the window is the 24 before i, then up to i.
-        enters, start = F.substring(value, i, F.lit(1)), F.greatest(i - WINDOW, F.lit(1))
-        n = count(enters, start, i - start)
-        total = state["total"] + _weight(n + 1) - _weight(n)
-        leaves = F.substring(value, start, F.lit(1))
-        m = count(leaves, start, i - start + 1)
-        total = F.when(i > WINDOW, total - _weight(m) + _weight(m - 1)).otherwise(total)
-        above = (i >= WINDOW) & (F.lit(WINDOW).cast("double") * (F.log2(F.lit(float(WINDOW))) - threshold) > total)
-        return F.struct(total.alias("total"), F.when(above & (state["first"] == 0), i).otherwise(state["first"]).alias("first"),
-                        F.when(above, i).otherwise(state["last"]).alias("last"))
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("first"), F.lit(0).alias("last"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, slide)
-
-
-def _entropy_spans(text: Column, rank: int, kind: str, pattern: str, threshold: float) -> Column:
-    measured = F.transform(_found(text, rank, kind, pattern, 0, WINDOW),
-                           lambda s: F.struct(s.alias("s"), _high_entropy(s["value"], threshold).alias("high")))
+    def slide(chars: Column) -> Column:
+        def number(i: Column) -> Column:
+            return F.call_function("locate", chars[i], F.lit(alphabet)) - 1
+
+        def step(state, i):
+            # Of n equal characters, n log2 n is part of the sum. One character enters, and one leaves a full window.
+            enters, leaves = number(i), F.when(i >= WINDOW, number(i - WINDOW))
+            n = state["counts"][enters]
+            total = state["total"] + _weight(n + 1) - _weight(n)
+            m = state["counts"][leaves] + F.when(enters == leaves, 1).otherwise(0)
+            total = total + F.when(i >= WINDOW, _weight(m - 1) - _weight(m)).otherwise(0.0)
+            counts = F.transform(state["counts"], lambda n, k: n + F.when(k == enters, 1).otherwise(0) - F.when(k == leaves, 1).otherwise(0))
+            above = (i >= WINDOW - 1) & (F.lit(WINDOW).cast("double") * (F.log2(F.lit(float(WINDOW))) - threshold) > total)
+            return F.struct(counts.alias("counts"), total.alias("total"),
+                            F.when(above & (state["first"] == 0), i + 1).otherwise(state["first"]).alias("first"),
+                            F.when(above, i + 1).otherwise(state["last"]).alias("last"))
+        start = F.struct(F.array_repeat(F.lit(0), len(alphabet)).alias("counts"), F.lit(0.0).alias("total"),
+                         F.lit(0).alias("first"), F.lit(0).alias("last"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(chars) - 1), start, step, lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
+    # As a lambda's argument, the list of characters is made once for each value and not at every step.
+    return F.transform(F.array(F.split(value, "")), slide)[0]
+
+
+def _entropy_spans(text: Column, rank: int, kind: str, alphabet: str, threshold: float) -> Column:
+    measured = F.transform(_found(text, rank, kind, f"[{alphabet}]{{{WINDOW},}}", 0, WINDOW),
+                           lambda s: F.struct(s.alias("s"), _high_entropy(s["value"], alphabet, threshold).alias("high")))
     cut = F.transform(F.filter(measured, lambda m: m["high"]["first"] > 0), lambda m: F.struct(
         (m["s"]["start"] + m["high"]["first"] - WINDOW).alias("start"), m["s"]["rank"].alias("rank"),
         (m["s"]["start"] + m["high"]["last"]).alias("end"), m["s"]["kind"].alias("kind"),

@@ -75,20 +75,32 @@ def rebalanced_map(current: DataFrame, sizes: DataFrame, shards: int) -> DataFra
     return both.join(version).select("version", "virtual_slot", "shard")
 
 
-def shard_rows(rows: DataFrame, shards: int, size: str, keys: list[str]) -> DataFrame:
+def slot_map(rows: DataFrame, shards: int, size: str, keys: list[str], current: DataFrame | None = None) -> DataFrame:
+    """The stored slot map for ``rows``: a new one, or the next version of ``current``.
+
+    Give it to ``shard_rows``, and to this function when rows or shards have changed.
+    """
+    sizes = slot_bytes(with_slots(rows.select(F.struct(*rows.columns).alias("row")), [f"row.{k}" for k in keys]), f"row.{size}")
+    return stored(new_map(sizes, shards) if current is None else rebalanced_map(current, sizes, shards), "slot-map")
+
+
+def shard_rows(rows: DataFrame, shards: int, size: str, keys: list[str], placed: DataFrame | None = None) -> DataFrame:
     """``rows`` with ``shard`` and ``place``, their number within the shard from 0.
 
     Shard sizes are near equal in bytes. ``keys`` should tell rows apart: equal keys
-    share a slot. Places are numbered slot by slot, so no task sorts more than one slot.
-    An empty table gives an empty result.
+    share a slot. ``placed`` is an existing slot map that covers the rows' slots; by default a new
+    one is made. Places are numbered slot by slot, so no task sorts more than one slot.
+    An empty table gives an empty result. Columns named like the new ones are replaced.
     """
-    slotted = stored(with_slots(rows, keys), "slots")
-    sizes = slot_bytes(slotted, size)
-    shard_map = stored(new_map(sizes, shards).join(sizes, "virtual_slot"), "slot-map")
+    columns = [c for c in rows.columns if c.lower() not in ("shard", "place")]
+    # Packed away, the rows' own columns can't clash with those of the map.
+    slotted = stored(with_slots(rows.select(F.struct(*rows.columns).alias("row")), [f"row.{k}" for k in keys]), "slots")
+    sizes = slot_bytes(slotted, f"row.{size}")
+    shard_map = stored((new_map(sizes, shards) if placed is None else placed).join(sizes, "virtual_slot"), "slot-map")
     before = F.coalesce(F.sum("rows").over(
         W.partitionBy("shard").orderBy("virtual_slot").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
     starts = shard_map.select("virtual_slot", "shard", before.alias("start"))
-    within = F.row_number().over(W.partitionBy("virtual_slot").orderBy(*keys)) - 1
+    within = F.row_number().over(W.partitionBy("virtual_slot").orderBy(*[f"row.{k}" for k in keys])) - 1
     numbered = slotted.withColumn("within", within)
     return (numbered.join(starts, "virtual_slot")
-            .select(*rows.columns, "shard", (F.col("start") + F.col("within")).alias("place")))
+            .select(*[F.col("row")[c].alias(c) for c in columns], "shard", (F.col("start") + F.col("within")).alias("place")))

@@ -19,7 +19,8 @@ def brute(texts, min_words):
     for d, lines in enumerate(full):
         for a, (first, line) in enumerate(lines):
             for other, b in seen[line]:
-                same = list(takewhile(lambda pair: pair[0][1] == pair[1][1], zip(lines[a:], full[other][b:], strict=False)))
+                earlier = full[other][b:a if other == d else None]  # occurrences that overlap are one
+                same = list(takewhile(lambda pair: pair[0][1] == pair[1][1], zip(lines[a:], earlier, strict=False)))
                 if sum(len(x[1]) for x, _ in same) >= min_words:
                     gone[d] |= set(range(first, same[-1][0][0] + 1))
             seen[line].append((d, a))
@@ -30,7 +31,7 @@ def brute(texts, min_words):
 def test_cuts_what_a_comparison_of_all_places_cuts(spark):
     rng = random.Random(8)
     lines = [sentence(rng, rng.randrange(1, 30)) for _ in range(30)] + ["", "  "]
-    texts = odd_texts()
+    texts = odd_texts() + ["\n".join([lines[0]] * 40), "\n".join([*lines[:3], ""] * 20)]
     for _ in range(60):
         start = rng.randrange(25)
         texts.append("\n".join([sentence(rng, 8), *lines[start:start + rng.randrange(1, 12)], rng.choice(lines), sentence(rng, 60)]))
@@ -50,6 +51,12 @@ def test_short_last_lines_of_a_passage_go_with_it(spark):
     assert got == {0: (f"{own[0]}\n{passage}\n{own[1]}", 0), 1: (f"{own[2]}\n{own[3]}", 3)}
 
 
+def test_the_first_words_of_a_repeated_line_stay(spark):
+    line = "one two three four five six seven eight nine ten"
+    row = remove_repeated_lines(documents(spark, ["\n".join([line] * 20)])).first()
+    assert row.text == "\n".join([line] * 5) and row.n_lines_removed == 15
+
+
 def test_empty_table_null_ids_and_clashing_columns(spark):
     docs = documents(spark)
     assert remove_repeated_lines(docs.limit(0)).count() == 0

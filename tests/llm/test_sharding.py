@@ -8,7 +8,7 @@ from collections import defaultdict
 from rows import documents, odd_texts
 
 from shelfcast.llm.queries import sharded_documents
-from shelfcast.llm.sharding import new_map, rebalanced_map, shard_rows, slot_bytes, with_slots
+from shelfcast.llm.sharding import new_map, rebalanced_map, shard_rows, slot_bytes, slot_map, with_slots
 
 
 def test_every_document_has_a_place_in_a_shard_of_near_equal_bytes(spark, sf01):
@@ -45,3 +45,15 @@ def test_odd_rows_and_empty_tables(spark):
     assert got.count() == rows.count() and got.columns == [*rows.columns, "shard", "place"]
     assert got.select("shard", "place").distinct().count() == rows.count()
     assert shard_rows(rows.limit(0), 4, "size", ["doc_id"]).count() == 0
+
+
+def test_rows_follow_an_edited_map(spark):
+    rows = spark.range(3000).selectExpr("id", "id % 97 + 1 AS size", "5 AS shard", "6 AS start", "7 AS virtual_slot", "8 AS bytes", "9 AS row")
+    first = slot_map(rows, 4, "size", ["id"])
+    placed = {r.id: r.shard for r in shard_rows(rows, 4, "size", ["id"], first).collect()}
+    grown = slot_map(rows, 5, "size", ["id"], first)
+    got = shard_rows(rows, 5, "size", ["id"], grown)
+    assert got.columns == ["id", "size", "start", "virtual_slot", "bytes", "row", "shard", "place"]
+    assert got.where("start <> 6 OR virtual_slot <> 7 OR bytes <> 8 OR row <> 9").isEmpty() and got.count() == 3000
+    moved = [r for r in got.collect() if placed[r.id] != r.shard]
+    assert {r.version for r in grown.collect()} == {2} and 0 < len(moved) < 3000 * 0.3 and {r.shard for r in moved} == {4}
