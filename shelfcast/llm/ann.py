@@ -5,14 +5,16 @@ greedy searches of the graph so far; pruning then drops a candidate that is clos
 by a relaxed factor, to a neighbour already kept, so the kept edges point in diverse
 directions. A query walks every shard's graph with a beam, and the shards' best are
 merged. Inner products become distances by one added coordinate that gives all
-vectors the same length; scores are computed from the original vectors.
+vectors of a shard the same length. Shards hold vectors whose lengths differ at most by a
+factor of two, so that short ones stay apart beside long ones. Scores are computed from the
+original vectors.
 """
 
 from __future__ import annotations
 
 import io
 import math
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -54,14 +56,16 @@ class Graph:
         order = np.argsort(target, kind="stable")
         source, target = source[order], target[order]
         place = np.arange(len(target)) - np.searchsorted(target, target)
-        changed, row = np.unique(target, return_inverse=True)
-        # What one round of a block adds to a node beyond three times its degree waits for the next.
-        width = min(int(place.max(initial=0)) + 1, 3 * self.edges.shape[1])
-        back = np.full((len(changed), width), -1, np.int32)
-        back[row[place < width], place[place < width]] = source[place < width]
-        for start in range(0, len(changed), BLOCK):
-            part = slice(start, start + BLOCK)
-            self._prune(changed[part], np.concatenate([self.edges[changed[part]], back[part]], 1), relax)
+        # A node takes in its new links in rounds of three times its degree, until all have been considered.
+        width = 3 * self.edges.shape[1]
+        for first in range(0, int(place.max(initial=-1)) + 1, width):
+            now = (place >= first) & (place < first + width)
+            changed, row = np.unique(target[now], return_inverse=True)
+            back = np.full((len(changed), int(place[now].max()) - first + 1), -1, np.int32)
+            back[row, place[now] - first] = source[now]
+            for start in range(0, len(changed), BLOCK):
+                part = slice(start, start + BLOCK)
+                self._prune(changed[part], np.concatenate([self.edges[changed[part]], back[part]], 1), relax)
 
     def _prune(self, nodes: np.ndarray, found: np.ndarray, relax: float) -> None:
         found = np.sort(found, 1)
@@ -139,7 +143,7 @@ def build_index(vectors: DataFrame, per_shard: int = 8192, degree: int = 32, bea
     are rows without an id and vectors whose length is not the most common one. Equal
     vectors are one point that lists its ``members`` smallest ids: as ties go to smaller ids, no
     search for fewer neighbours can return another. Shards hold about ``per_shard``
-    points, so building one is bounded however many there are.
+    points of similar length, so building one is bounded however many there are.
     """
     rows = _usable(vectors, vec_id, vector)
     length = rows.agg(F.mode(F.size("vector"))).first()[0]
@@ -150,24 +154,32 @@ def build_index(vectors: DataFrame, per_shard: int = 8192, degree: int = 32, bea
               .agg(F.slice(F.array_sort(F.collect_list("id")), 1, members).alias("ids"))
               .groupBy("vector").agg(least.alias("ids")))
     points = stored(points, "ann-points")
-    shards = max(1, math.ceil(points.count() / per_shard))
+    # Lengths fall into at most about 2,100 powers of two.
+    largest = F.array_max(F.transform("vector", F.abs))
+    squares = F.aggregate(F.transform("vector", lambda x: x / largest), F.lit(0.0), lambda total, x: total + x * x)
+    points = points.withColumn("power", F.floor(F.log2(largest) + F.log2(squares) / 2).cast("int"))
+    sizes = {r.power: math.ceil(r.n / per_shard) for r in points.groupBy("power").agg(F.count("*").alias("n")).collect()}
+    first = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("ids", key=lambda ids: ids.map(lambda x: x[0]))
         exact = np.stack(rows["vector"].to_numpy())
-        squares = (exact ** 2).sum(1)
-        points = np.column_stack([exact, np.sqrt(np.maximum(squares.max() - squares, 0))])
+        scaled = exact / np.abs(exact).max()
+        squares = (scaled ** 2).sum(1)
+        points = np.column_stack([scaled, np.sqrt(np.maximum(squares.max() - squares, 0))])
         points = (points / np.sqrt(squares.max())).astype(np.float32)
         file = io.BytesIO()
         np.savez(file, exact=exact, points=points, edges=Graph.build(points, degree, beam, relax).edges,
                  ids=np.array(list(chain.from_iterable(rows["ids"])), np.int64), counts=rows["ids"].map(len).to_numpy())
         return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "graph": [file.getvalue()]})
 
-    sharded = points.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)))
+    def of_power(numbers: dict[int, int]):
+        return F.create_map(*[F.lit(x) for item in numbers.items() for x in item])[F.col("power")] if numbers else F.lit(1)
+    sharded = points.withColumn("shard", (of_power(first) + F.pmod(F.xxhash64("vector"), of_power(sizes))).cast("long"))
     return stored(sharded.groupBy("shard").applyInPandas(build, "shard long, graph binary"), "ann-index")
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 128, per_block: int = 2048,
+def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 320, per_block: int = 2048,
                  vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest others found for each query.
 
@@ -192,7 +204,8 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 128,
             for at in range(0, len(fit), BLOCK):
                 part = fit.iloc[at:at + BLOCK]
                 wanted = np.stack(part["vector"].to_numpy())
-                scaled = np.column_stack([wanted / np.sqrt((wanted ** 2).sum(1, keepdims=True)), np.zeros(len(wanted))])
+                scaled = wanted / np.abs(wanted).max(1, keepdims=True)
+                scaled = np.column_stack([scaled / np.sqrt((scaled ** 2).sum(1, keepdims=True)), np.zeros(len(wanted))])
                 near, _ = graph.search(scaled.astype(np.float32), max(beam, k + 1))
                 for query, one, found in zip(part["id"], wanted, near, strict=True):
                     found = found[found >= 0]

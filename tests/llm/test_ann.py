@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from shelfcast.llm.ann import build_index, search_index
 from shelfcast.llm.queries import nearest_embeddings
@@ -52,6 +53,21 @@ def test_odd_vectors_copies_and_small_shards(spark):
     assert [r.vec_id for r in found.where("query_id = 605").orderBy("rank").collect()][:2] == [i for i, _ in want[605]][:2]
 
 
+@pytest.mark.parametrize("kind", ["random", "clustered", "uneven"])
+def test_recall_holds_for_any_spread_of_vectors(spark, kind):
+    rng = np.random.default_rng(5)
+    values = rng.normal(size=(4000, 32))
+    if kind == "clustered":
+        values = values * 0.1 + np.repeat(rng.normal(size=(8, 32)), 500, 0)
+    if kind == "uneven":
+        values *= np.exp2(rng.integers(-3, 3, (4000, 1)))
+        values[7] *= 1e4
+    vectors = dict(enumerate(values.tolist()))
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    found = search_index(build_index(table), table.where("vec_id % 20 = 0"), 20)
+    assert recall(found.collect(), exact(vectors, range(0, 4000, 20), 20)) >= 0.93
+
+
 def test_few_and_no_vectors(spark):
     table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.5, 0.5]), (3, [0.0, -1.0])], "vec_id long, embedding array<float>")
     rows = search_index(build_index(table), table, 20).orderBy("query_id", "rank").collect()
