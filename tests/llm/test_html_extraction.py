@@ -5,10 +5,11 @@ from __future__ import annotations
 import html
 import random
 import re
+import time
 
 from rows import sentence
 
-from shelfcast.llm.html_extraction import _parsed, deduce_templates, extract_text
+from shelfcast.llm.html_extraction import _Page, deduce_templates, extract_text, read_tokens
 from shelfcast.llm.queries import page_texts
 
 PAGES = "page_id long, url string, html string"
@@ -32,9 +33,9 @@ def test_articles_come_out_whole(spark):
     made = [page(rng, n % 3, n) for n in range(60)]
     got = {r.page_id: r.main_text for r in extract_text(spark.createDataFrame([m[:3] for m in made], PAGES).repartition(4)).collect()}
     assert got == {n: text for n, _, _, text in made}
-    templates = {r.host: r for r in deduce_templates(spark.createDataFrame([(m[1][8:22], m[2]) for m in made], "host string, html string")).collect()}
-    assert {r.main.rpartition("/")[2] for r in templates.values()} == {"article", "div.content"}
-    assert all(len(r.repeated) == 1 for r in templates.values())  # "Share this story"
+    hosts = spark.createDataFrame([(m[1][8:22], m[2]) for m in made], "host string, html string")
+    templates = deduce_templates(read_tokens(hosts, ["host"])).collect()
+    assert len(templates) == 3 and all(r.main and len(r.repeated) == 1 for r in templates)  # "Share this story"
 
 
 def texts(spark, bodies):
@@ -94,4 +95,37 @@ def test_odd_pages(spark):
     got = {r.page_id: r.main_text for r in extract_text(rows).collect()}
     assert list(map(got.get, range(10))) == ["", "", "plain & simple", "one two three", "a < b cd", "cut &", "", "", "x", ""]
     assert extract_text(rows.limit(0)).count() == 0
-    assert _parsed("<ul><li>a<li>b</ul>")[0] == [("ul/li", "a", False, False), ("ul/li", "b", False, False)]
+    listed = _Page("<ul><li>a<li>b</ul>")
+    assert listed.texts == ["a", "b"] and listed.depths == [1, 2, 0, 2, 0] and listed.ends == [5, 3, 3, 5, 5]
+
+
+def test_classes_tell_the_template_from_repeated_words(spark):
+    rng = random.Random(6)
+    parts = [(sentence(rng, 5), sentence(rng, 60), sentence(rng, 60)) for _ in range(40)]
+    made, want = [], {}
+    for n, (head, a, b) in enumerate(parts):
+        # A box on two pages of three always follows the text; a saying on every page stands now before the headline, now after it.
+        box = "<div class=more><p>Read our guide</p></div>" if n % 3 else ""
+        order = [f"<h1>{head}</h1>", "<p>So it goes</p>"][::1 if n % 2 else -1]
+        made.append(f"<html><body><article>{''.join(order)}<p>{a}</p><p>{b}</p>{box}</article><div><p>{sentence(rng, 9)}</p></div></body></html>")
+        want[n] = " ".join([*re.findall(r">([^<>]+)<", "".join(order)), a, b])
+    assert texts(spark, made) == want
+
+
+def test_names_and_broken_tags_inside_the_article():
+    """Made-up markup with names that only resemble furniture, media within words and unclosed quotes."""
+    cases = {"<main><section class='notice-period'><p>Three months</p></section></main>": ["Three months"],
+             "<main><div class='cookie-notice'>We use cookies</div><div class='ad-slot left'>Buy</div>text</main>": ["text"],
+             "<p>foo<img src=x>bar": ["foobar"], "<p title=\"x>Hello</p><p>World</p>": ["Hello", "World"],
+             "<p title=it's>It's</p>": ["It's"], "<b><p>one</b> two</p>": ["one two"]}
+    assert {source: _Page(source).texts for source in cases} == cases
+
+
+def test_reading_takes_linear_time():
+    for piece in ("<div>x", "<a b=\"", "<b><div></div>", "</i><i>", "<p><b>x", "<article><div class=ad>x", "<!--", "<a '"):
+        seconds = []
+        for n in (20_000, 80_000):
+            start = time.process_time()
+            _Page(piece * n)
+            seconds.append(time.process_time() - start)
+        assert seconds[1] < 10 * seconds[0] + 0.5, piece
