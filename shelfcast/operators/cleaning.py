@@ -26,6 +26,7 @@ from ..functions.parsing import failed_parse, parse_date, parse_int, parse_money
 PRODUCT_COLS = ["product_id", "product_name", "product_category", "product_cost", "product_price"]
 STORE_COLS = ["store_id", "store_name", "store_city", "store_location", "store_open_date"]
 SALE_COLS = ["sale_id", "sale_date", "store_id", "product_id", "units"]
+SALE_VALUES = [c for c in SALE_COLS if c != "sale_id"]
 INVENTORY_COLS = ["inventory_id", "store_id", "product_id", "stock_on_hand", "last_updated"]
 CALENDAR_COLS = ["date", "year", "month", "month_name", "quarter", "day_of_week", "day_name"]
 
@@ -210,6 +211,27 @@ def ignored_sale_changes(stg: DataFrame, fact: DataFrame) -> DataFrame:
             .select("sale_id", "n_rows", "loaded_units"))
 
 
+def sale_corrections(stg: DataFrame, fact: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Loaded sales that staging holds with other values: one row per sale, new values and old.
+
+    Only complete staged rows of known stores and products count, so a missing or broken
+    value replaces nothing, and a sale whose rows disagree stays as it is.
+    """
+    counting = (clean_sales(stg).select(*SALE_COLS).dropna()
+                .join(stores.select("store_id"), "store_id", "left_semi").join(products.select("product_id"), "product_id", "left_semi"))
+    values = F.struct(*SALE_VALUES)
+    agreed = counting.groupBy("sale_id").agg(F.min(values).alias("new"), F.max(values).alias("last")).where("new = last")
+    changed = agreed.join(fact.select("sale_id", values.alias("old")), "sale_id").where(~F.col("new").eqNullSafe(F.col("old")))
+    return changed.select("sale_id", "new.*", *[F.col(f"old.{c}").alias(f"old_{c}") for c in SALE_VALUES])
+
+
+def corrected_sales(fact: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The sales fact with the values of ``corrections`` (at most one row per sale)."""
+    new = corrections.select("sale_id", F.struct(*SALE_VALUES).alias("new"))
+    values = F.coalesce("new", F.struct(*SALE_VALUES))
+    return fact.join(new, "sale_id", "left").select("sale_id", values.alias("sale")).select("sale_id", "sale.*")
+
+
 def _all_equal(pairs: list[tuple[Column, Column]]) -> Column:
     out = F.lit(True)
     for a, b in pairs:

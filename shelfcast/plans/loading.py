@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.parsing import timestamp_ntz
 from ..operators import cleaning
 from ..operators.validation import Deltas, batch_summary, constraint_violations, orphan_keys
 from ..schemas import ALL_TABLES
@@ -126,6 +127,56 @@ def ignored_sale_changes(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.ignored_sale_changes(t.stg_sales, t.fact_sales)
 
 
+CORRECT_LOADED_SALES_SQL = f"""
+WITH s AS (
+  SELECT {sql_int('sale_id', 64)} AS sale_id, {sql_date('date')} AS sale_date,
+         {sql_int('store_id', 64)} AS store_id, {sql_int('product_id', 64)} AS product_id,
+         {sql_int('units')} AS units
+  FROM stg_sales),
+agreed AS (
+  SELECT sale_id, min(sale_date) AS sale_date, min(store_id) AS store_id, min(product_id) AS product_id, min(units) AS units
+  FROM s
+  WHERE sale_date IS NOT NULL AND units IS NOT NULL
+    AND store_id IN (SELECT store_id FROM dim_stores) AND product_id IN (SELECT product_id FROM dim_products)
+  GROUP BY sale_id
+  HAVING min(sale_date) = max(sale_date) AND min(store_id) = max(store_id)
+     AND min(product_id) = max(product_id) AND min(units) = max(units))
+SELECT a.*, f.sale_date AS old_sale_date, f.store_id AS old_store_id, f.product_id AS old_product_id, f.units AS old_units
+FROM agreed a JOIN fact_sales f ON a.sale_id = f.sale_id
+WHERE (a.sale_date, a.store_id, a.product_id, a.units) IS DISTINCT FROM (f.sale_date, f.store_id, f.product_id, f.units)
+"""
+
+
+def correct_loaded_sales(spark: SparkSession, root: str, run_ts: dt.datetime = BATCH_RUN_TS) -> DataFrame:
+    """Take over corrected values of loaded sales, which the load ignores; returns the sales changed by this run.
+
+    The corrected fact is published as ``fact_sales`` in one step, then the changes are
+    appended to ``sale_corrections``. The fact is always made anew from the loaded rows and that log, so it holds
+    sales loaded since, and a run stopped between the two steps can simply be started again.
+    """
+    t = Tables(spark, root)
+    namespace, location = catalog.star_namespace(spark, root)
+    log_table = f"{namespace}.sale_corrections"
+    current = t.fact_sales
+    logged = catalog.table_exists(spark, log_table)
+    if logged:
+        values = F.struct(*cleaning.SALE_VALUES)
+        latest = spark.table(log_table).groupBy("sale_id").agg(F.max_by(values, "run").alias("sale")).select("sale_id", "sale.*")
+        current = cleaning.corrected_sales(current, latest)
+    path = f"{run_dir(spark, 'sale-corrections')}/changes"
+    cleaning.sale_corrections(t.stg_sales, current, t.dim_stores, t.dim_products).write.parquet(path)
+    changes = spark.read.parquet(path)
+    catalog.publish_version(cleaning.corrected_sales(current, changes), f"{namespace}.fact_sales", f"{location}/fact_sales")
+    # Runs are numbered, as two may have the same time.
+    run = (spark.table(log_table).agg(F.max("run")).first()[0] or 0) + 1 if logged else 1
+    entries = changes.withColumn("run", F.lit(run).cast("long")).withColumn("corrected_at", timestamp_ntz(run_ts))
+    if logged:
+        entries.write.insertInto(log_table)
+    else:
+        catalog.publish_version(entries, log_table, f"{location}/sale_corrections")
+    return changes
+
+
 _INVENTORY_DELTA_SQL = f"""
 SELECT * FROM (
   SELECT {sql_int('store_id', 64)} AS store_id, {sql_int('product_id', 64)} AS product_id,

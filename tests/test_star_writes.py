@@ -242,3 +242,27 @@ def test_violations_name_every_staged_row(spark, sf001):
     assert found == [("products", "duplicate_key", " 9002"), ("products", "duplicate_key", "9002"),
                      ("products", "null_name", " 9001"), ("products", "null_name", "9001"), ("products", "null_name", "9001")]
     shutil.rmtree(root)
+
+
+def test_corrected_sales_are_taken_over_once(spark, tmp_path):
+    root, day = str(tmp_path / "star"), dt.date(2024, 1, 5)
+    sales = "sale_id long, sale_date date, store_id long, product_id long, units int"
+    loaded = [(1, day, 1, 1, 5), (2, day, 1, 1, None), (3, day, 1, 1, 5), (4, day, 1, 1, 5), (5, day, 1, 1, 5)]
+    spark.createDataFrame(loaded, sales).write.parquet(f"{root}/fact_sales")
+    # Made-up deliveries: a repeated correction, a missing value filled, two that disagree, a broken one and an unknown store.
+    staged = [("1", "1", "7"), ("1", "1", "7"), ("2", "1", "3"), ("3", "1", "6"), ("3", "1", "7"), ("4", "1", "x"), ("5", "9", "6"), ("6", "1", "1")]
+    spark.createDataFrame([(i, str(day), s, "1", u) for i, s, u in staged],
+                          "sale_id string, date string, store_id string, product_id string, units string").write.parquet(f"{root}/stg_sales")
+    for table, column in (("dim_stores", "store"), ("dim_products", "product")):
+        rows = spark.createDataFrame([(1,)], f"{column}_id long")
+        rows.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in ALL_TABLES[table].fields[1:]]).write.parquet(f"{root}/{table}")
+    changes = loading.correct_loaded_sales(spark, root)
+    assert {(r.sale_id, r.units, r.old_units) for r in changes.collect()} == {(1, 7, 5), (2, 3, None)}
+    published = catalog.star_namespace(spark, root)[0]
+    want = {1: 7, 2: 3, 3: 5, 4: 5, 5: 5}
+    assert {r.sale_id: r.units for r in spark.table(f"{published}.fact_sales").collect()} == want
+    # A rerun corrects nothing; a sale loaded since then joins the published fact.
+    spark.createDataFrame([(7, day, 1, 1, 2)], sales).write.mode("append").parquet(f"{root}/fact_sales")
+    assert loading.correct_loaded_sales(spark, root).isEmpty()
+    assert {r.sale_id: r.units for r in spark.table(f"{published}.fact_sales").collect()} == want | {7: 2}
+    assert spark.table(f"{published}.sale_corrections").count() == 2
