@@ -3,8 +3,9 @@
 Each shard links its vectors in a directed graph. A vector's candidates come from
 greedy searches of the graph so far; pruning then drops a candidate that is closer,
 by a relaxed factor, to a neighbour already kept, so the kept edges point in diverse
-directions. A query walks every shard's graph with a beam, and the shards' best are
-merged. Inner products become distances by one added coordinate that gives all
+directions. Shards hold vectors of similar direction; a query walks the graphs of the
+shards around it with a beam, and the shards' best are merged. How many it visits is measured
+on a trial of queries that visit all. Inner products become distances by one added coordinate that gives all
 vectors of a shard the same length. Shards hold vectors whose lengths differ at most by a
 factor of two, so that short ones stay apart beside long ones. Scores are computed from the
 original vectors.
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import io
 import math
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,9 @@ from pyspark.sql import Window as W
 from .batches import stored
 
 BLOCK = 1024
+SAMPLE = 8192  # vectors that the cells of similar directions are fitted on
+TRIAL = 256  # queries that measure how many cells must be searched
+COVERED = 0.98  # share of the trial's neighbours that lie in so many cells
 
 
 class Graph:
@@ -135,15 +139,54 @@ def _usable(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
             .where(finite & F.exists("vector", lambda x: x != 0)))
 
 
+def _directions(vectors) -> np.ndarray:
+    rows = np.stack(list(vectors))
+    rows = rows / np.abs(rows).max(1, keepdims=True)
+    return (rows / np.linalg.norm(rows, axis=1, keepdims=True)).astype(np.float32)
+
+
+def _centres(directions: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
+    """Directions that the given ones gather around."""
+    centres = directions[np.random.default_rng(3).permutation(len(directions))[:cells]]
+    for _ in range(rounds):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, (directions @ centres.T).argmax(1), directions)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(lengths > 0, sums / np.maximum(lengths, 1e-30), centres)
+    return centres
+
+
+def _with_cells(points: DataFrame, per_shard: int) -> tuple[DataFrame, np.ndarray | None]:
+    """``points`` with the cell of similar directions each belongs to, and the cells' centres.
+
+    Vectors of a length that fits one shard are not divided and have cell -1. The number of
+    cells grows with the root of the number of shards, which bounds the work of choosing one.
+    """
+    sizes = {r.power: r.n for r in points.groupBy("power").agg(F.count("*").alias("n")).collect()}
+    large = [power for power, n in sizes.items() if n > per_shard]
+    if not large:
+        return points.withColumn("cell", F.lit(-1)), None
+    shards = sum(math.ceil(sizes[power] / per_shard) for power in large)
+    divided = points.where(F.col("power").isin(large))
+    sample = divided.orderBy(F.xxhash64("vector")).limit(SAMPLE).select("vector").collect()
+    centres = _centres(_directions(r.vector for r in sample), min(shards, math.ceil(16 * math.sqrt(shards))))
+
+    @F.pandas_udf("int")
+    def nearest(vectors: pd.Series) -> pd.Series:
+        return pd.Series((_directions(vectors) @ centres.T).argmax(1) if len(vectors) else [], dtype="int32")
+    return stored(points.withColumn("cell", F.when(F.col("power").isin(large), nearest("vector")).otherwise(-1)), "ann-cells"), centres
+
+
 def build_index(vectors: DataFrame, per_shard: int = 8192, degree: int = 32, beam: int = 64, relax: float = 1.2,
                 members: int = 21, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """One row per shard: its number and its graph, vectors and ids in one binary.
+    """One row per shard: its number, cell and size, and its graph, vectors and ids in one binary.
 
     Null and zero vectors and those with a null or non-finite component are left out, as
     are rows without an id and vectors whose length is not the most common one. Equal
     vectors are one point that lists its ``members`` smallest ids: as ties go to smaller ids, no
     search for fewer neighbours can return another. Shards hold about ``per_shard``
-    points of similar length, so building one is bounded however many there are.
+    points of similar length and direction; a cell with more is split, so building one is
+    bounded however many there are.
     """
     rows = _usable(vectors, vec_id, vector)
     length = rows.agg(F.mode(F.size("vector"))).first()[0]
@@ -158,8 +201,7 @@ def build_index(vectors: DataFrame, per_shard: int = 8192, degree: int = 32, bea
     largest = F.array_max(F.transform("vector", F.abs))
     squares = F.aggregate(F.transform("vector", lambda x: x / largest), F.lit(0.0), lambda total, x: total + x * x)
     points = points.withColumn("power", F.floor(F.log2(largest) + F.log2(squares) / 2).cast("int"))
-    sizes = {r.power: math.ceil(r.n / per_shard) for r in points.groupBy("power").agg(F.count("*").alias("n")).collect()}
-    first = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+    points, centres = _with_cells(points, per_shard)
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("ids", key=lambda ids: ids.map(lambda x: x[0]))
@@ -171,31 +213,67 @@ def build_index(vectors: DataFrame, per_shard: int = 8192, degree: int = 32, bea
         file = io.BytesIO()
         np.savez(file, exact=exact, points=points, edges=Graph.build(points, degree, beam, relax).edges,
                  ids=np.array(list(chain.from_iterable(rows["ids"])), np.int64), counts=rows["ids"].map(len).to_numpy())
-        return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "graph": [file.getvalue()]})
+        cell = int(rows["cell"].iloc[0])
+        return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "cell": [cell], "centre": [None if cell < 0 else centres[cell]],
+                             "points": [len(rows)], "graph": [file.getvalue()]})
 
-    def of_power(numbers: dict[int, int]):
-        return F.create_map(*[F.lit(x) for item in numbers.items() for x in item])[F.col("power")] if numbers else F.lit(1)
-    sharded = points.withColumn("shard", (of_power(first) + F.pmod(F.xxhash64("vector"), of_power(sizes))).cast("long"))
-    return stored(sharded.groupBy("shard").applyInPandas(build, "shard long, graph binary"), "ann-index")
+    parts = points.groupBy("power", "cell").agg(F.ceil(F.count("*") / per_shard).alias("parts"))
+    sharded = points.join(parts, ["power", "cell"]).withColumn(
+        "shard", F.xxhash64("power", "cell", F.pmod(F.xxhash64("vector"), "parts")))
+    return stored(sharded.groupBy("shard").applyInPandas(
+        build, "shard long, cell int, centre array<float>, points long, graph binary"), "ann-index")
+
+
+def _routes(queries: DataFrame, index: DataFrame, k: int) -> tuple[DataFrame, int]:
+    """The queries with all ``cells`` in order of closeness, how many of them hold ``k`` others (``least``), and the number of cells."""
+    cells = index.where("cell >= 0").groupBy("cell").agg(F.any_value("centre").alias("centre"), F.sum("points").alias("points")).collect()
+    if not cells:
+        return queries.select("*", F.array().cast("array<int>").alias("cells"), F.lit(0).alias("least")), 0
+    centres = np.array([r.centre for r in cells], np.float32)
+    numbers, points = (np.array([r[c] for r in cells]) for c in ("cell", "points"))
+
+    def order(batches):
+        for part in batches:
+            fit = part[part["vector"].map(len) == centres.shape[1]]
+            if len(fit):
+                nearest = np.argsort(-(_directions(fit["vector"]) @ centres.T), 1, kind="stable")
+                least = (np.cumsum(points[nearest], 1) <= k).sum(1) + 1
+                yield fit.assign(cells=list(numbers[nearest].astype(np.int32)), least=least.astype(np.int32))
+    return queries.mapInPandas(order, "id long, vector array<double>, cells array<int>, least int"), len(cells)
 
 
 def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 320, per_block: int = 2048,
                  vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest others found for each query.
 
-    Queries meet every shard in blocks of about ``per_block``, so a task holds one
-    shard and one block. Ties go to the smaller id. Unusable queries (see
-    ``build_index``) return nothing; with fewer than ``k`` others, all are returned.
+    Queries meet the shards of the cells around them in blocks of about ``per_block``, so a
+    task holds one shard and one block. ``TRIAL`` queries visit every cell; the others visit as
+    many as hold ``COVERED`` of the trial's neighbours, which is all of them where
+    directions do not gather. Ties go to the smaller id. Unusable queries (see ``build_index``)
+    return nothing; with fewer than ``k`` others, all are returned.
     """
-    asked = stored(_usable(queries, vec_id, vector), "ann-queries")
-    blocks = max(1, math.ceil(asked.count() / per_block))
-    shards = [r.shard for r in index.select("shard").collect()]  # one number per shard
+    routes, n_cells = _routes(_usable(queries, vec_id, vector), index, k)
+    asked = stored(routes, "ann-queries")
+    rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+
+    def nearest(asked: DataFrame, cells: int) -> DataFrame:
+        return _visit(asked, index, k, cells, beam, per_block).withColumn("rank", rank).where(F.col("rank") <= k)
+    visited = n_cells
+    if n_cells > 1:
+        trial = asked.orderBy(F.xxhash64("id"), "id").limit(TRIAL)
+        places = nearest(trial, n_cells).where("cell >= 0").join(trial.select(F.col("id").alias("query_id"), "cells"), "query_id")
+        visited = math.ceil(places.agg(F.percentile(F.expr("array_position(cells, cell)"), COVERED)).first()[0] or n_cells)
+    return nearest(asked, visited).select("query_id", "rank", "vec_id", "score")
+
+
+def _visit(asked: DataFrame, index: DataFrame, k: int, cells: int, beam: int, per_block: int) -> DataFrame:
+    """(query_id, vec_id, score, cell): the best of each shard in the ``cells`` closest cells, or in more if those hold too few."""
     schema = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("vec_id", T.LongType()),
-                           T.StructField("score", T.DoubleType())])
+                           T.StructField("score", T.DoubleType()), T.StructField("cell", T.IntegerType())])
 
     def search(asked: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for blob in index["graph"]:
+        for blob, cell in zip(index["graph"], index["cell"], strict=True):
             with np.load(io.BytesIO(blob)) as parts:
                 exact, ids, counts = parts["exact"], parts["ids"], parts["counts"]
                 graph = Graph(parts["points"], parts["edges"])
@@ -215,13 +293,17 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 320,
                     member = ids[np.repeat(starts[found] - np.cumsum(many) + many, many) + np.arange(len(owner))]
                     best = np.lexsort((member, -scores[owner]))
                     best = best[member[best] != query][:k]
-                    out.append((np.full(len(best), query), member[best], scores[owner][best]))
-        columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [[], [], []]
+                    out.append((np.full(len(best), query), member[best], scores[owner][best], np.full(len(best), cell)))
+        columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [[]] * 4
         return pd.DataFrame(dict(zip(schema.names, columns, strict=True)))
 
-    left = (asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-            .withColumn("shard", F.explode(F.lit(shards or [0]).cast("array<long>"))))
-    right = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
-    found = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInPandas(search, schema)
-    rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    # Cell -1 stands for the shards that belong to no cell.
+    near = F.concat(F.array(F.lit(-1)), F.slice("cells", F.lit(1), F.greatest(F.lit(cells), "least")))
+    shards = index.select("shard", "cell")
+    blocks = (asked.select(F.explode(near).alias("cell")).groupBy("cell").count().join(shards, "cell")
+              .select("shard", "cell", F.ceil(F.col("count") / per_block).alias("blocks")))
+    left = (asked.select("id", "vector", F.explode(near).alias("cell")).join(blocks, "cell")
+            .select("id", "vector", "shard", F.pmod(F.xxhash64("id"), "blocks").alias("block")))
+    right = index.select("shard", "cell", "graph").join(blocks.select("shard", "blocks"), "shard").select(
+        F.col("shard").alias("graph_shard"), "cell", "graph", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("graph_block"))
+    return left.groupBy("shard", "block").cogroup(right.groupBy("graph_shard", "graph_block")).applyInPandas(search, schema)

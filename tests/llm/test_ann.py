@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from shelfcast.llm.ann import build_index, search_index
+from shelfcast.llm.ann import _routes, _usable, _visit, build_index, search_index
 from shelfcast.llm.queries import nearest_embeddings
 
 
@@ -68,6 +69,18 @@ def test_recall_holds_for_any_spread_of_vectors(spark, kind):
     assert recall(found.collect(), exact(vectors, range(0, 4000, 20), 20)) >= 0.93
 
 
+def test_queries_visit_only_the_cells_around_them(spark):
+    rng = np.random.default_rng(6)
+    vectors = dict(enumerate((rng.normal(size=(6000, 16)) * 0.1 + np.repeat(rng.normal(size=(30, 16)), 200, 0)).tolist()))
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    index, queries = build_index(table, per_shard=300), table.where("vec_id % 10 = 0")
+    assert recall(search_index(index, queries, 20).collect(), exact(vectors, range(0, 6000, 10), 20)) >= 0.93
+    routes, cells = _routes(_usable(queries, "vec_id", "embedding"), index, 20)
+    assert cells > 8 and index.agg(F.max("points")).first()[0] <= 600
+    near = _visit(routes, index, 20, 2, 64, 2048)
+    assert near.where("cell >= 0").groupBy("query_id").agg(F.countDistinct("cell").alias("n")).where("n > 2").isEmpty()
+
+
 def test_few_and_no_vectors(spark):
     table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.5, 0.5]), (3, [0.0, -1.0])], "vec_id long, embedding array<float>")
     rows = search_index(build_index(table), table, 20).orderBy("query_id", "rank").collect()
