@@ -8,6 +8,10 @@ throughout. The different segments of one anchor hash go into a suffix array, so
 two stages: suffixes smaller than their successor are sorted directly, all others are
 induced by scanning the buckets of first bytes. Neighbours whose common prefix is long
 enough are the repeated strings.
+
+A frequent anchor is split into parts that share more bytes. A part that is still crowded,
+as at the edges of a passage that a large share of the corpus holds, is split down to single
+strings, which Spark counts before the shuffle. So no group grows with the corpus.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ GRAM = 32
 SLICE_BYTES = 2 << 20
 BLOCK_BYTES = 1 << 20  # text sorted at once
 STEP = 24  # starts in a part of a split segment
+CROWDED = 4096  # segments of one part that are sorted together at most
 HASHES = np.random.default_rng(11).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 PLACE = np.uint64(0xFFFFFFFF)
 
@@ -203,7 +208,19 @@ def _sorted_blocks(length: int):
     return run
 
 
-def repeated_spans(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def _crowded_spans(parts: DataFrame, length: int) -> DataFrame:
+    """Repeated strings of the single segments of crowded parts, each string a row of its own."""
+    at = F.explode(F.sequence(F.lit(0), F.length("text") - length))
+    strings = parts.select("doc", "first", "single", "part", "text", at.alias("at")).select(
+        "doc", (F.col("first") + F.col("at")).alias("start"), "single", "part",
+        F.xxhash64(F.substring("text", F.col("at") + 1, F.lit(length))).alias("string"))
+    repeated = strings.groupBy("part", "string").agg(F.count("*").alias("n")).where("n > 1").select("part", "string")
+    found = strings.where("single").join(repeated, ["part", "string"], "left_semi")
+    return found.select("doc", "start", (F.col("start") + length).alias("end"))
+
+
+def repeated_spans(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", text: str = "text",
+                   crowded: int = CROWDED) -> DataFrame:
     """(doc, start, end): bytes of each document covered by repeated strings; spans may overlap."""
     docs = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).where("doc is not null")
     id_type = docs.schema["doc"].dataType.simpleString()
@@ -225,10 +242,12 @@ def repeated_spans(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", t
              .select("doc", F.col("first").alias("start"), (F.col("first") + F.col("starts") - 1 + length).alias("end")))
     wanted = kinds.where("mixed").select("one.*", "mark", "frequent", (F.col("n") == 1).alias("single"))
     wanted = wanted.groupBy("doc").agg(F.collect_list(F.struct("first", "starts", "anchor", "mark", "frequent", "single")).alias("wanted"))
-    parts = docs.join(wanted, "doc").mapInArrow(_parts(length), PARTS.format(id=id_type))
-    differing = (parts.repartition("part").sortWithinPartitions("part")
+    parts = stored(docs.join(wanted, "doc").mapInArrow(_parts(length), PARTS.format(id=id_type)), "segment-parts")
+    large = stored(parts.groupBy("part").agg(F.count("*").alias("n")).where(F.col("n") > crowded).select("part"), "crowded-parts")
+    differing = (parts.join(large, "part", "left_anti").repartition("part").sortWithinPartitions("part")
+                 .select("doc", "first", "single", "part", "text")
                  .mapInArrow(_sorted_blocks(length), f"doc {id_type}, start long, end long"))
-    return whole.unionAll(differing)
+    return whole.unionAll(differing).unionAll(_crowded_spans(parts.join(large, "part", "left_semi"), length))
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 200, keep: list[str] | None = None,

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from rows import documents, odd_texts, sentence
 
-from shelfcast.llm.suffix_dedup import remove_repeated_bytes, repeated_starts, suffix_array
+from shelfcast.llm.suffix_dedup import remove_repeated_bytes, repeated_spans, repeated_starts, suffix_array
 
 
 def brute(texts, length):
@@ -46,6 +46,21 @@ def test_a_frequent_passage_is_found_in_every_context(spark):
     assert got == brute(texts, 200)
 
 
+def test_parts_split_to_single_strings_give_the_same_bytes(spark):
+    rng = random.Random(10)
+    passage = sentence(rng, 60)
+    texts = [f"{rng.choice('abc')} {passage[rng.randrange(9):]} {rng.choice('xyz')}{sentence(rng, 25)}" for _ in range(1300)] + odd_texts()
+
+    def covered(crowded):
+        out = [set() for _ in texts]
+        for r in repeated_spans(documents(spark, texts), crowded=crowded).collect():
+            out[r.doc].update(range(r.start, r.end))
+        return out
+    wanted = [{i for start, end in spans for i in range(start, end)} for spans, _ in brute(texts, 200)]
+    assert covered(20) == wanted
+    assert covered(1) == wanted
+
+
 @pytest.mark.parametrize("text", [b"a", b"banana", b"aaaa", b"abaababaabaab" * 3, bytes(range(255, -1, -1)) * 2, b"mississippi" * 5 + b"zz"])
 def test_suffixes_are_in_order(text):
     order = suffix_array(text, len(text)).tolist()
