@@ -40,5 +40,13 @@ def test_near_copies_with_odd_ids(spark):
     assert corpus_pipeline.keep_one_of_near_copies(spark, docs.limit(0), "").count() == 0
 
 
+def test_short_benchmark_items_condemn_no_document(spark, tmp_path):
+    items = [(1, "paris"), (2, "in may"), (3, "which river flows through the old town")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["We met in Paris, in May.", "Paris", "Quiz: which river flows through the old town?", None]
+    left = corpus_pipeline.drop_benchmark_leaks(spark, documents(spark, texts), str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in left) == [0, 1, 3]
+
+
 def test_whole_run(spark, sf001):
     assert corpus_pipeline.run(spark, sf001).count() > 100
