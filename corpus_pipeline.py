@@ -19,6 +19,8 @@ from shelfcast.llm.packing import pack
 from shelfcast.llm.simhash import near_duplicates
 from shelfcast.sources.tables import read_table
 
+LEAK_WORDS = 5
+
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language: those without text or without a letter."""
@@ -48,9 +50,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat a phrase of the benchmark: their context gives the item away too."""
+    """Drop documents that repeat a phrase of the benchmark: their context gives the item away too.
+
+    Fewer than ``LEAK_WORDS`` words in a row, as from a one-word item, give nothing away.
+    """
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(F.size("word_spans") == 0).select(*docs.columns)
+    leaks = F.exists("word_spans", lambda s: s["end"] - s["start"] >= LEAK_WORDS)
+    return found.where(~leaks).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
