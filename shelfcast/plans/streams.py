@@ -9,23 +9,28 @@ from ..operators import inventory as inv
 from ..operators import sales as sl
 from ..session import run_dir
 from ..sources import catalog
-from ..sources.tables import Tables, catalog_namespace, table_path
+from ..sources.tables import Tables, catalog_namespace, is_folder, table_path
 from ..streaming import sales_stream as ss
 from ..streaming import stock_alerts
 from .staging import sql_date, sql_int
 
 
-def _staged_stream(spark: SparkSession, root: str) -> DataFrame:
+def _files_of(spark: SparkSession, root: str, table: str) -> tuple[str, str | None]:
+    """The folder that a table of ``root`` is streamed from and, if it is a single file there, its name."""
     namespace = catalog_namespace(root)
     if namespace is not None:
         # A catalog table is streamed from the files behind it.
-        location = spark.sql(f"DESCRIBE TABLE EXTENDED {namespace}.stg_sales").where("col_name = 'Location'")
-        return ss.read_staged_sales(spark, location.first()["data_type"])
-    path = table_path(spark, root, "stg_sales")
-    if path.endswith(".parquet"):
-        folder, name = path.rsplit("/", 1)
-        return ss.read_staged_sales(spark, folder, file_glob=name)
-    return ss.read_staged_sales(spark, path)
+        location = spark.sql(f"DESCRIBE TABLE EXTENDED {namespace}.{table}").where("col_name = 'Location'")
+        return location.first()["data_type"], None
+    path = table_path(spark, root, table)
+    if is_folder(spark, path):
+        return path, None
+    folder, name = path.rsplit("/", 1)
+    return folder, name
+
+
+def _staged_stream(spark: SparkSession, root: str) -> DataFrame:
+    return ss.read_staged_sales(spark, *_files_of(spark, root, "stg_sales"))
 
 
 def sales_stream_results(spark: SparkSession, root: str, out: str | None = None) -> ss.StreamHandles:
@@ -98,16 +103,9 @@ def stream_reorder_alerts(spark: SparkSession, root: str, out: str | None = None
 
 def _stream_of(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A table of ``root`` as a stream of the files behind it."""
-    namespace = catalog_namespace(root)
+    folder, name = _files_of(spark, root, table)
     stream = spark.readStream.schema(Tables(spark, root)[table].schema)
-    if namespace is not None:
-        location = spark.sql(f"DESCRIBE TABLE EXTENDED {namespace}.{table}").where("col_name = 'Location'")
-        return stream.parquet(location.first()["data_type"])
-    path = table_path(spark, root, table)
-    if path.endswith(".parquet"):  # a single file, or a folder of that name
-        folder, name = path.rsplit("/", 1)
-        return stream.option("pathGlobFilter", name).parquet(folder)
-    return stream.parquet(path)
+    return (stream.option("pathGlobFilter", name) if name else stream).parquet(folder)
 
 
 # SQL statements of the streams' final results, over the staged and star tables.

@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
-from shelfcast.schemas import STG_SALES
+from shelfcast.plans import streams
+from shelfcast.schemas import ALL_TABLES, STG_SALES
 from shelfcast.streaming import sales_stream as ss
 
 D = dt.date
+STOCK_HISTORY = "record_id bigint, store_id bigint, product_id bigint, stock_on_hand int, recorded_at timestamp_ntz"
 
 
 def _dims(spark):
@@ -101,8 +104,6 @@ def test_accepted_rows_are_appended_to_the_fact_once(spark):
 
 
 def test_streaming_job_appends_to_a_folder_star(spark, sf001):
-    from shelfcast.plans import streams
-    from shelfcast.schemas import ALL_TABLES
     from shelfcast.sources.tables import read_table
     root = tempfile.mkdtemp(prefix="stream-star-")
     for name in ALL_TABLES:
@@ -139,3 +140,27 @@ def test_store_totals_resume_to_the_same_result(spark):
     once = ss.store_totals_stream(_stream(spark, _stage(spark, FILES)), tempfile.mkdtemp(prefix="stream-"))
     assert sorted(tuple(r) for r in ss.store_daily_units(spark, resumed).collect()) == \
         sorted(tuple(r) for r in ss.store_daily_units(spark, once).collect())
+
+
+def _star_of_folders(spark, tables):
+    """A table folder whose tables are folders named like single files; ``tables`` holds made-up rows."""
+    root = tempfile.mkdtemp(prefix="folder-star-")
+    for name, rows in tables.items():
+        schema = ALL_TABLES.get(name, STOCK_HISTORY)
+        spark.createDataFrame(rows, schema).repartition(2).write.parquet(os.path.join(root, f"{name}.parquet"))
+    return root
+
+
+STAR_ROWS = {
+    "dim_products": [(10, "Kite", "Toys", Decimal(3), Decimal(5)), (11, "Ball", "Toys", Decimal(1), Decimal(2))],
+    "dim_stores": [(1, "North", "Ulm", "Mall", None), (2, "South", "Bonn", "Airport", None)],
+    "fact_sales": [(100, D(2024, 3, 30), 1, 10, 9), (101, D(2024, 3, 31), 2, 11, 4)],
+    "stg_sales": [row for file in FILES for row in file],
+    "stock_history": [(1, 1, 10, 100, dt.datetime(2024, 3, 30, 8)), (2, 1, 10, 3, dt.datetime(2024, 3, 31, 8)),
+                      (3, 2, 11, 50, dt.datetime(2024, 3, 31, 8))],
+}
+
+
+def test_sales_are_streamed_from_a_table_of_many_files(spark):
+    accepted = streams.stream_sales_into_star(spark, _star_of_folders(spark, STAR_ROWS))
+    assert sorted(r.sale_id for r in accepted.collect()) == [2, 5, 6]
