@@ -164,3 +164,8 @@ STAR_ROWS = {
 def test_sales_are_streamed_from_a_table_of_many_files(spark):
     accepted = streams.stream_sales_into_star(spark, _star_of_folders(spark, STAR_ROWS))
     assert sorted(r.sale_id for r in accepted.collect()) == [2, 5, 6]
+
+
+def test_rejected_sales_of_a_table_of_many_files_are_quarantined(spark):
+    rejected = streams.stream_sales_quarantine(spark, _star_of_folders(spark, STAR_ROWS))
+    assert sorted(str(r.sale_id) for r in rejected.collect()) == ["1", "1", "3", "4", "None", "x7"]
