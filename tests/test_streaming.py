@@ -169,3 +169,9 @@ def test_sales_are_streamed_from_a_table_of_many_files(spark):
 def test_rejected_sales_of_a_table_of_many_files_are_quarantined(spark):
     rejected = streams.stream_sales_quarantine(spark, _star_of_folders(spark, STAR_ROWS))
     assert sorted(str(r.sale_id) for r in rejected.collect()) == ["1", "1", "3", "4", "None", "x7"]
+
+
+def test_store_totals_are_streamed_from_a_table_of_many_files(spark):
+    totals = streams.stream_store_daily_units(spark, _star_of_folders(spark, STAR_ROWS))
+    assert sorted(tuple(r) for r in totals.collect()) == [
+        (1, D(2024, 4, 1), 9, 1), (2, D(2024, 1, 15), 4, 1), (2, D(2024, 4, 1), 1, 1), (9, D(2024, 4, 2), 1, 1)]
