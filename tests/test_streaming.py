@@ -181,3 +181,8 @@ def test_daily_totals_take_in_staged_sales_of_a_table_of_many_files(spark):
     totals = streams.refresh_sales_totals(spark, _star_of_folders(spark, STAR_ROWS)).where("renewed")
     assert sorted((r.sale_date, r.n_sales, r.units) for r in totals.collect()) == [
         (D(2024, 1, 15), 1, 4), (D(2024, 4, 1), 1, 1), (D(2024, 4, 2), 1, 0)]
+
+
+def test_alerts_are_streamed_from_a_table_of_many_files(spark):
+    alerts = streams.stream_reorder_alerts(spark, _star_of_folders(spark, STAR_ROWS))
+    assert [r.record_id for r in alerts.collect()] == [2]
