@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PAIR = ["store_id", "product_id"]
+ROWS_PER_TASK = 1_000_000
 
 
 def complete_records(history: DataFrame) -> DataFrame:
@@ -22,9 +23,13 @@ def complete_records(history: DataFrame) -> DataFrame:
 
 def closing_levels(history: DataFrame) -> DataFrame:
     """The last level of each pair and day with a record (same instant: the highest ``record_id``)."""
+    return _last_of_day(complete_records(history).withColumn("day", F.to_date("recorded_at")))
+
+
+def _last_of_day(records: DataFrame) -> DataFrame:
     last = F.max(F.struct("recorded_at", "record_id", "stock_on_hand"))
-    return (complete_records(history).groupBy(*PAIR, F.to_date("recorded_at").alias("day"))
-            .agg(last.alias("last")).select(*PAIR, "day", F.col("last.stock_on_hand").alias("stock")))
+    return (records.groupBy(*PAIR, "day").agg(last.alias("last"))
+            .select(*PAIR, "day", F.col("last.stock_on_hand").alias("stock")))
 
 
 def _day_after_log(history: DataFrame):
@@ -40,6 +45,12 @@ def stockout_days(history: DataFrame) -> DataFrame:
                  F.sum(F.when(F.col("stock") == 0, F.col("days")).otherwise(0)).alias("stockout_days")))
 
 
+def _spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` by ``keys`` over as many tasks as keep each small, however large the log and the sales grow."""
+    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
+    return df.repartition(tasks, *keys)
+
+
 def reorder_notice(history: DataFrame, sales: DataFrame, weeks: int = 4, safety_weeks: int = 2) -> DataFrame:
     """Per stockout: for how many days in a row before it the reorder rule had called for an order.
 
@@ -50,18 +61,22 @@ def reorder_notice(history: DataFrame, sales: DataFrame, weeks: int = 4, safety_
     logged = complete_records(history)
     window = 7 * weeks
     none = F.lit(None).cast("int")
-    sold = (sales.dropna(subset=[*PAIR, "sale_date", "units"])
-            .where(F.col("sale_date") >= F.date_sub(logged.select(F.to_date(F.min("recorded_at"))).scalar(), window))
+    recent = (sales.dropna(subset=[*PAIR, "sale_date", "units"])
+              .where(F.col("sale_date") >= F.date_sub(logged.select(F.to_date(F.min("recorded_at"))).scalar(), window)))
+    rows = logged.count() + 2 * recent.count()
+    sold = (_spread(recent, rows, *PAIR, "sale_date")
             .groupBy(*PAIR, "sale_date").agg(F.sum("units").alias("units"), F.count("units").alias("rows")))
     steps = F.explode(F.array(
         F.struct(F.col("sale_date").alias("day"), F.col("units"), F.col("rows")),
         F.struct(F.date_add("sale_date", window + 1).alias("day"), (-F.col("units")).alias("units"),
                  (-F.col("rows")).alias("rows"))))
+    levels = _last_of_day(_spread(logged.withColumn("day", F.to_date("recorded_at")), rows, *PAIR, "day"))
     changes = (sold.select(*PAIR, steps.alias("s")).select(*PAIR, "s.*", none.alias("stock"))
-               .unionByName(closing_levels(history).select(
+               .unionByName(levels.select(
                    *PAIR, "day", F.lit(0).cast("bigint").alias("units"), F.lit(0).cast("bigint").alias("rows"), "stock"))
-               .where(F.col("day") < _day_after_log(history))
-               .groupBy(*PAIR, "day")
+               .where(F.col("day") < _day_after_log(history)))
+    # One row per pair and day at most from either side, so all days of a pair fit into one task.
+    changes = (_spread(changes, rows, *PAIR).groupBy(*PAIR, "day")
                .agg(F.sum("units").alias("units"), F.sum("rows").alias("rows"), F.max("stock").alias("stock")))
     by_day = Window.partitionBy(*PAIR).orderBy("day")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -114,3 +114,14 @@ def test_dashboard_tables_agree(spark, sf001):
     total = spark.table(f"{namespace}.headline_kpis").first().total_revenue
     assert spark.table(f"{namespace}.revenue_by_category").groupBy().sum("revenue").first()[0] == total
     assert spark.table(f"{namespace}.inventory_health").groupBy().sum("n_rows").first()[0] == rows["stockout_risk"]
+
+
+def test_a_longer_stock_log_is_dealt_to_more_tasks(spark, monkeypatch):
+    log = spark.createDataFrame([(i, i % 7, 1, 0 if i // 7 % 2 else 3, march(1 + i // 7)) for i in range(70)], LOG)
+    sales = spark.createDataFrame([(march(1).date(), store, 1, 20) for store in range(7)], SALES)
+    few = stock_log.reorder_notice(log, sales)
+    monkeypatch.setattr(stock_log, "ROWS_PER_TASK", 4)
+    many = stock_log.reorder_notice(log, sales)
+    # 70 levels and the start and end of 7 sales, at most 4 to a task.
+    assert many.rdd.getNumPartitions() == 21
+    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, few.collect())) != []
