@@ -13,11 +13,12 @@ least two weeks). Coefficients get Gaussian priors (variance 25 for ``offset`` a
 MAP estimate is a ridge solve, iterated a few rounds with the noise variance
 re-estimated from the residuals.
 
-Distribution: Spark first reduces the sales to one row per (series, day); each
-series is then fitted in one ``applyInPandas`` group. A group's size is the
-number of days of history, never the sales volume, so a hot store or product
-cannot overload a task. The fit returns one parameter row per series; scoring
-(history and future dates) is plain Spark expressions over that table.
+Distribution: Spark first reduces the sales to one row per (series, day) and then
+brings the days of a series together. Their number is that of days of history,
+never the sales volume, so a hot store or product cannot overload a task. Tasks fit
+series of similar length together, in blocks of bounded size, so that millions of short
+series cost little more than the arithmetic. The fit returns one parameter row per
+series, from which any dates can also be scored with plain Spark expressions.
 
 Prediction band: the in-sample residual quantiles give the 80% band around the
 fit; past the history, the band widens with the variance of future trend
@@ -33,7 +34,8 @@ import sys
 from statistics import NormalDist
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,6 +58,7 @@ PRIOR_ABSENT = 1e-9  # keeps yearly terms at zero in series of under a year
 FIT_ROUNDS = 5
 BAND_WIDTH = 0.8
 HORIZON_DAYS = 90
+BLOCK_DAYS = 10_000  # days of all series that are fitted together, each a row of about 50 numbers
 
 PARAM_FIELDS = [
     T.StructField("n_days", T.LongType()),
@@ -77,7 +80,7 @@ PARAM_FIELDS = [
 ]
 
 
-# --- one series, in pandas on an executor ------------------------------------
+# --- blocks of series, in a task -----------------------------------------------
 
 
 def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
@@ -85,105 +88,153 @@ def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
     for n in range(1, order + 1):
         angle = 2.0 * math.pi * n * days / period
         cols.extend([np.sin(angle), np.cos(angle)])
-    return np.column_stack(cols) if cols else np.zeros((len(days), 0))
-
-
-def _changepoints(t: np.ndarray) -> np.ndarray:
-    hist = int(math.floor(len(t) * CHANGEPOINT_RANGE))
-    n = min(N_CHANGEPOINTS, max(hist - 1, 0))
-    if n <= 0:
-        return np.zeros(0)
-    idx = np.linspace(0, hist - 1, n + 1).round().astype(int)
-    return t[idx[1:]]
-
-
-def _design(days: np.ndarray, first_day: float, span: float, cps: np.ndarray, weekly_order: int) -> np.ndarray:
-    t = (days - first_day) / span
-    return np.column_stack([
-        np.ones_like(t), t,
-        np.maximum(t[:, None] - cps[None, :], 0.0) if len(cps) else np.zeros((len(t), 0)),
-        _fourier(days, YEARLY_PERIOD, YEARLY_ORDER),
-        _fourier(days, WEEKLY_PERIOD, weekly_order),
-    ])
-
-
-def _epoch_days(ds: np.ndarray) -> np.ndarray:
-    return (ds - np.datetime64(EPOCH, "D")).astype(np.int64).astype(float)
-
-
-def fit_series(ds: np.ndarray, y: np.ndarray) -> dict | None:
-    """Fit one series (``ds`` as datetime64[D], ``y`` float); None if under two days."""
-    keep = ~np.isnan(y)
-    ds, y = ds[keep], y[keep]
-    order = np.argsort(ds)
-    ds, y = ds[order], y[order]
-    if len(ds) < 2:
-        return None
-    days = _epoch_days(ds)
-    span = float(days[-1] - days[0]) or 1.0
-    t = (days - days[0]) / span
-    scale = float(np.max(np.abs(y))) or 1.0
-    ys = y / scale
-    cps = _changepoints(t)
-    weekly_order = WEEKLY_ORDER if span >= 14 else 0
-    x = _design(days, days[0], span, cps, weekly_order)
-    prior = np.concatenate([[PRIOR_TREND, PRIOR_TREND], np.full(len(cps), PRIOR_DELTA),
-                            np.full(2 * YEARLY_ORDER, PRIOR_SEASONAL if span >= 365 else PRIOR_ABSENT),
-                            np.full(2 * weekly_order, PRIOR_SEASONAL)])
-    xtx, xty = x.T @ x, x.T @ ys
-    sigma2 = max(float(np.var(ys)), 1e-4)
-    beta = np.zeros(x.shape[1])
+    return np.column_stack(cols)
+
+
+def _changepoints(t: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each series' number of changepoints and their times; unused places hold infinity."""
+    hist = np.floor(counts * CHANGEPOINT_RANGE).astype(int)
+    n = np.clip(hist - 1, 0, N_CHANGEPOINTS)[:, None]
+    place = np.arange(1, N_CHANGEPOINTS + 1)
+    at = np.round(place * ((hist - 1)[:, None] / np.maximum(n, 1))).astype(int)
+    used = place <= n
+    return n[:, 0], np.where(used, np.take_along_axis(t, np.where(used, at, 0), 1), np.inf)
+
+
+def _design(days: np.ndarray, first_day: np.ndarray, span: np.ndarray, cps: np.ndarray) -> np.ndarray:
+    """The model's terms for ``days`` (series x day): offset, growth, changepoints, yearly, weekly."""
+    t = (days - first_day[:, None]) / span[:, None]
+    known, at = np.unique(days, return_inverse=True)
+    seasons = np.hstack([_fourier(known, YEARLY_PERIOD, YEARLY_ORDER), _fourier(known, WEEKLY_PERIOD, WEEKLY_ORDER)])
+    x = np.empty((*t.shape, 2 + N_CHANGEPOINTS + seasons.shape[1]))
+    x[..., 0], x[..., 1] = 1.0, t
+    np.maximum(t[..., None] - cps[:, None, :], 0.0, out=x[..., 2:2 + N_CHANGEPOINTS])
+    x[..., 2 + N_CHANGEPOINTS:] = seasons[at.reshape(t.shape)]
+    return x
+
+
+def _fit_block(days: np.ndarray, y: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Fit every row of ``days`` and ``y``, of which the first ``counts`` values (two or more) are the series."""
+    real = np.arange(days.shape[1]) < counts[:, None]
+    first, last = days[:, 0], days[:, -1]
+    span = np.where(last > first, last - first, 1.0)
+    scale = np.max(np.abs(y), axis=1, where=real, initial=0.0)
+    scale[scale == 0] = 1.0
+    ys = np.where(real, y / scale[:, None], 0.0)
+    n_cp, cps = _changepoints((days - first[:, None]) / span[:, None], counts)
+    x = _design(days, first, span, cps)
+    x[~real] = 0.0
+    ahead = _design(last[:, None] + np.arange(1.0, HORIZON_DAYS + 1), first, span, cps)
+    for terms in (x, ahead):
+        terms[span < 14, :, -2 * WEEKLY_ORDER:] = 0.0  # too short for weekly terms
+    prior = np.tile(np.repeat([PRIOR_TREND, PRIOR_DELTA, PRIOR_SEASONAL],
+                              [2, N_CHANGEPOINTS, 2 * (YEARLY_ORDER + WEEKLY_ORDER)]), (len(days), 1))
+    yearly = slice(2 + N_CHANGEPOINTS, 2 + N_CHANGEPOINTS + 2 * YEARLY_ORDER)
+    prior[span < 365, yearly] = PRIOR_ABSENT
+    xt = x.transpose(0, 2, 1)
+    xtx, xty = xt @ x, xt @ ys[..., None]
+    diagonal = np.arange(x.shape[2])
+
+    def penalised(sigma2: np.ndarray) -> np.ndarray:
+        out = xtx.copy()
+        out[:, diagonal, diagonal] += sigma2[:, None] / prior
+        return out
+
+    mean = ys.sum(axis=1) / counts
+    sigma2 = np.maximum((np.where(real, ys - mean[:, None], 0.0) ** 2).sum(axis=1) / counts, 1e-4)
     for _ in range(FIT_ROUNDS):
-        beta = np.linalg.solve(xtx + sigma2 * np.diag(1.0 / prior), xty)
-        resid = ys - x @ beta
-        sigma2 = max(float(np.mean(resid ** 2)), 1e-8)
+        beta = np.linalg.solve(penalised(sigma2), xty)
+        resid = ys - (x @ beta)[..., 0]
+        sigma2 = np.maximum((resid ** 2).sum(axis=1) / counts, 1e-8)
+    beta = beta[..., 0]
     # Estimating the parameters costs degrees of freedom and adds error to new days.
-    inverse = np.linalg.inv(xtx + sigma2 * np.diag(1.0 / prior))
-    noise = sigma2 * len(ys) / max(len(ys) - float(np.trace(inverse @ xtx)), 1.0)
-    ahead = _design(days[-1] + np.arange(1.0, HORIZON_DAYS + 1), days[0], span, cps, weekly_order)
-    spread = float(np.mean(np.einsum("ij,jk,ik->i", ahead, inverse, ahead)))
-    fit_var = scale ** 2 * (noise * (1.0 + spread) - sigma2)
-    resid = (ys - x @ beta) * scale
-    lo_q, hi_q = np.quantile(resid, [(1 - BAND_WIDTH) / 2, 1 - (1 - BAND_WIDTH) / 2])
-    n_cp = len(cps)
-    deltas = beta[2:2 + n_cp]
-    seasonal = beta[2 + n_cp:]
-    lam = float(np.mean(np.abs(deltas))) if n_cp else 0.0
+    inverse = np.linalg.inv(penalised(sigma2))
+    noise = sigma2 * counts / np.maximum(counts - (inverse * xtx).sum(axis=(1, 2)), 1.0)
+    spread = (inverse * (ahead.transpose(0, 2, 1) @ ahead)).sum(axis=(1, 2)) / HORIZON_DAYS
+    deltas = beta[:, 2:2 + N_CHANGEPOINTS]
+    lam = np.abs(deltas).sum(axis=1) / np.maximum(n_cp, 1)
+    ranked = np.sort(np.where(real, resid * scale[:, None], np.inf), axis=1)
     return {
-        "n_days": int(len(ds)),
-        "first_ds": pd.Timestamp(ds[0]).date(),
-        "last_ds": pd.Timestamp(ds[-1]).date(),
-        "t_span": span,
-        "y_scale": scale,
-        "growth": float(beta[1]),
-        "offset": float(beta[0]),
-        "changepoints": [float(c) for c in cps],
-        "deltas": [float(d) for d in deltas],
-        "yearly": [float(v) for v in seasonal[:2 * YEARLY_ORDER]],
-        "weekly": [float(v) for v in seasonal[2 * YEARLY_ORDER:]] + [0.0] * (2 * (WEEKLY_ORDER - weekly_order)),
-        "sigma": math.sqrt(sigma2) * scale,
-        "band_low": float(min(lo_q, 0.0)),
-        "band_high": float(max(hi_q, 0.0)),
+        "n_days": counts, "first_ds": first, "last_ds": last, "t_span": span, "y_scale": scale,
+        "growth": beta[:, 1], "offset": beta[:, 0], "n_changepoints": n_cp, "changepoints": cps, "deltas": deltas,
+        "yearly": beta[:, yearly], "weekly": beta[:, yearly.stop:], "sigma": np.sqrt(sigma2) * scale,
+        "band_low": np.minimum(_quantile(ranked, counts, (1 - BAND_WIDTH) / 2), 0.0),
+        "band_high": np.maximum(_quantile(ranked, counts, 1 - (1 - BAND_WIDTH) / 2), 0.0),
         "trend_rate_var": 2.0 * n_cp * lam ** 2 / 3.0,
-        "fit_var": fit_var,
+        "fit_var": scale ** 2 * (noise * (1.0 + spread) - sigma2),
     }
 
 
-def score_series(params: dict, ds: np.ndarray, width: float = BAND_WIDTH) -> tuple[np.ndarray, ...]:
-    """Point estimate and band for dates ``ds`` (datetime64[D]) from fitted parameters."""
-    days = _epoch_days(ds)
-    first_day = float(_epoch_days(np.array([np.datetime64(params["first_ds"], "D")]))[0])
-    cps = np.asarray(params["changepoints"], dtype=float)
-    x = _design(days, first_day, params["t_span"], cps, WEEKLY_ORDER)
-    beta = np.concatenate([[params["offset"], params["growth"]], params["deltas"], params["yearly"],
-                           params["weekly"]])
-    yhat = (x @ beta) * params["y_scale"]
-    h = np.maximum((days - first_day) / params["t_span"] - 1.0, 0.0)
-    trend_sd = params["y_scale"] * np.sqrt(params["trend_rate_var"] * h ** 3) * NormalDist().inv_cdf(0.5 + width / 2)
-    new_var = np.where(h > 0, params["fit_var"], 0.0) * NormalDist().inv_cdf(0.5 + width / 2) ** 2
-    lower = np.sqrt(params["band_low"] ** 2 + trend_sd ** 2 + new_var)
-    upper = np.sqrt(params["band_high"] ** 2 + trend_sd ** 2 + new_var)
-    return yhat, yhat - lower, yhat + upper
+def _quantile(ranked: np.ndarray, counts: np.ndarray, q: float) -> np.ndarray:
+    """The ``q`` quantile of the first ``counts`` values of each sorted row, between neighbours by proportion."""
+    at = (counts - 1) * q
+    below = np.floor(at).astype(int)
+    low, high = (np.take_along_axis(ranked, i[:, None], 1)[:, 0] for i in (below, np.minimum(below + 1, counts - 1)))
+    return low + (high - low) * (at - below)
+
+
+def _score_block(params: dict[str, np.ndarray], days: np.ndarray, width: float = BAND_WIDTH) -> tuple[np.ndarray, ...]:
+    """Point estimate and band for ``days`` (series x day) from fitted parameters."""
+    first, span, scale = params["first_ds"], params["t_span"], params["y_scale"][:, None]
+    beta = np.column_stack([params[k] for k in ("offset", "growth", "deltas", "yearly", "weekly")])
+    yhat = (_design(days, first, span, params["changepoints"]) @ beta[..., None])[..., 0] * scale
+    z = NormalDist().inv_cdf(0.5 + width / 2)
+    h = np.maximum((days - first[:, None]) / span[:, None] - 1.0, 0.0)
+    new_var = (scale * z) ** 2 * params["trend_rate_var"][:, None] * h ** 3
+    new_var += np.where(h > 0, params["fit_var"][:, None], 0.0) * z ** 2
+    return (yhat, yhat - np.sqrt(params["band_low"][:, None] ** 2 + new_var),
+            yhat + np.sqrt(params["band_high"][:, None] ** 2 + new_var))
+
+
+class _Rows:
+    """Values of several series one after another, taken out as a table with one row per series."""
+
+    def __init__(self, owner: np.ndarray, n_series: int):
+        self.counts = np.bincount(owner, minlength=n_series)
+        self.starts = np.cumsum(self.counts) - self.counts
+
+    def places(self, ids: np.ndarray) -> np.ndarray:
+        """Where the values of series ``ids`` stand; shorter rows repeat their last one."""
+        counts = self.counts[ids, None]
+        return self.starts[ids, None] + np.minimum(np.arange(counts.max()), counts - 1)
+
+
+def _whole_series(batches, keys: list[str]):
+    """Rows sorted by series, dealt out so that none is split: yields batches and where each of their series ends."""
+    rest = None
+    for batch in batches:
+        batch = batch if rest is None else pa.concat_batches([rest, batch])
+        ends = _series_ends(batch, keys)
+        whole = int(ends[-2]) if len(ends) > 1 else 0
+        if whole:
+            yield batch.slice(0, whole), ends[:-1]
+        rest = batch.slice(whole)
+    if rest is not None and len(rest):
+        yield rest, _series_ends(rest, keys)
+
+
+def _series_ends(batch: pa.RecordBatch, keys: list[str]) -> np.ndarray:
+    return np.unique(np.concatenate([pc.run_end_encode(batch.column(k)).run_ends.to_numpy() for k in keys]))
+
+
+def _fitted_blocks(batch: pa.RecordBatch, ends: np.ndarray):
+    """Fit all series of a batch: yields a row of each, their parameters, and their dates with the number of each."""
+    owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+    day, y = batch.column("day").to_numpy().astype(float), batch.column("y").to_numpy(zero_copy_only=False)
+    order = np.lexsort((day, owner))
+    owner, day, y = owner[order], day[order], y[order]
+    known = ~np.isnan(y)
+    new = np.append(True, (owner[1:] != owner[:-1]) | (day[1:] != day[:-1]))
+    rows, dates = _Rows(owner[known], len(ends)), _Rows(owner[new], len(ends))
+    known_day, known_y, date = day[known], y[known], day[new]
+    # The longest series come first, so each block holds series of similar length.
+    ids = np.argsort(-rows.counts, kind="stable")[:np.count_nonzero(rows.counts > 1)]
+    while len(ids):
+        n = max(1, BLOCK_DAYS // (int(rows.counts[ids[0]]) + HORIZON_DAYS))
+        block, ids = ids[:n], ids[n:]
+        at = rows.places(block)
+        params = _fit_block(known_day[at], known_y[at], rows.counts[block])
+        yield ends[block] - 1, params, date[dates.places(block)], dates.counts[block]
 
 
 # The per-series fit runs in Python workers; ship this module's code with each
@@ -191,34 +242,42 @@ def score_series(params: dict, ds: np.ndarray, width: float = BAND_WIDTH) -> tup
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _fit_group(keys: list[str]):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        ds = pd.to_datetime(pdf["ds"]).to_numpy(dtype="datetime64[D]")
-        params = fit_series(ds, pdf["y"].to_numpy(dtype=float))
-        if params is None:
-            return pd.DataFrame(columns=keys + [f.name for f in PARAM_FIELDS])
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(params)
-        return pd.DataFrame([row])
-    return fit
-
-
-def _forecast_group(keys: list[str], periods: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        ds = pd.to_datetime(pdf["ds"]).to_numpy(dtype="datetime64[D]")
-        params = fit_series(ds, pdf["y"].to_numpy(dtype=float))
-        if params is None:
-            return pd.DataFrame(columns=keys + PREDICTION_COLUMNS)
-        history = np.unique(ds)
-        future = history[-1] + np.arange(1, periods + 1).astype("timedelta64[D]")
-        dates = np.concatenate([history, future])
-        yhat, lower, upper = score_series(params, dates)
-        out = pd.DataFrame({"ds": dates.astype("datetime64[D]").astype(object),
-                            "is_future": np.arange(len(dates)) >= len(history),
-                            "yhat": yhat, "yhat_lower": lower, "yhat_upper": upper})
-        for k in keys:
-            out.insert(0, k, pdf[k].iloc[0])
-        return out[keys + PREDICTION_COLUMNS]
+def _dates(days: np.ndarray) -> pa.Array:
+    return pa.array(days.astype(np.int32)).view(pa.date32())
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The first ``sizes`` values of each row, as lists."""
+    used = np.arange(values.shape[1]) < sizes[:, None]
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values[used])
+
+
+def _fit_task(keys: list[str]):
+    def run(batches):
+        for batch, ends in _whole_series(batches, keys):
+            for ids, params, _, _ in _fitted_blocks(batch, ends):
+                sizes = {"changepoints": params["n_changepoints"], "deltas": params["n_changepoints"]}
+                columns = {k: batch.column(k).take(pa.array(ids)) for k in keys}
+                for field in PARAM_FIELDS:
+                    value = params[field.name]
+                    if value.ndim == 2:
+                        columns[field.name] = _lists(value, sizes.get(field.name, np.full(len(ids), value.shape[1])))
+                    else:
+                        columns[field.name] = _dates(value) if field.dataType == T.DateType() else pa.array(value)
+                yield pa.RecordBatch.from_pydict(columns)
+    return run
+
+
+def _forecast_task(keys: list[str], periods: int):
+    def run(batches):
+        for batch, ends in _whole_series(batches, keys):
+            for ids, params, history, counts in _fitted_blocks(batch, ends):
+                days = np.hstack([history, history[:, -1:] + np.arange(1.0, periods + 1)])
+                future = np.broadcast_to(np.arange(days.shape[1]) >= history.shape[1], days.shape)
+                used = future | (np.arange(days.shape[1]) < counts[:, None])
+                columns = {k: batch.column(k).take(pa.array(np.repeat(ids, used.sum(axis=1)))) for k in keys}
+                values = [_dates(days[used]), future[used], *(v[used] for v in _score_block(params, days))]
+                yield pa.RecordBatch.from_pydict(columns | dict(zip(PREDICTION_COLUMNS, values, strict=True)))
     return run
 
 
@@ -232,12 +291,12 @@ def fit_models(series: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """One parameter row per series of ``(*keys, ds, y)``; series under two days are skipped."""
     group_keys, data = _grouped_input(series.where(F.col("y").isNotNull()), keys)
     schema = T.StructType([T.StructField(k, data.schema[k].dataType, True) for k in group_keys] + PARAM_FIELDS)
-    params = data.groupBy(*group_keys).applyInPandas(_fit_group(group_keys), schema)
+    params = data.mapInArrow(_fit_task(group_keys), schema)
     return params.drop("_series") if not keys else params
 
 
 def _grouped_input(series: DataFrame, keys: tuple[str, ...]) -> tuple[list[str], DataFrame]:
-    """Series rows with a non-NULL date, spread over a fixed number of tasks by series key.
+    """Series rows with a non-NULL date, sorted by series and spread over a fixed number of tasks by series key.
 
     Fits are CPU-bound Python work on small inputs, so adaptive execution must not
     merge the shuffle into a few partitions: an explicit repartition keeps one
@@ -250,8 +309,8 @@ def _grouped_input(series: DataFrame, keys: tuple[str, ...]) -> tuple[list[str],
         group_keys = ["_series"]
     spark = series.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    rows = data.select(*group_keys, "ds", F.col("y").cast("double").alias("y"))
-    return group_keys, rows.repartition(tasks, *group_keys)
+    rows = data.select(*group_keys, F.unix_date("ds").alias("day"), F.col("y").cast("double").alias("y"))
+    return group_keys, rows.repartition(tasks, *group_keys).sortWithinPartitions(*group_keys)
 
 
 def future_frame(series: DataFrame, keys: tuple[str, ...] = (), periods: int = HORIZON_DAYS) -> DataFrame:
@@ -309,8 +368,8 @@ def forecast(series: DataFrame, keys: tuple[str, ...] = (), periods: int = HORIZ
              params: DataFrame | None = None) -> DataFrame:
     """History and ``periods`` future days per series: ``(*keys, ds, is_future, yhat, band)``.
 
-    Without ``params`` each series is fitted and scored in the same Python
-    group (one shuffle, vectorised scoring). With a stored parameter table the
+    Without ``params`` each series is fitted and scored in the same task
+    (one shuffle, vectorised scoring). With a stored parameter table the
     dates are scored by Spark expressions instead. Series without a model
     (under two days) produce no rows.
     """
@@ -321,7 +380,7 @@ def forecast(series: DataFrame, keys: tuple[str, ...] = (), periods: int = HORIZ
         T.StructField("ds", T.DateType()), T.StructField("is_future", T.BooleanType()),
         T.StructField("yhat", T.DoubleType()), T.StructField("yhat_lower", T.DoubleType()),
         T.StructField("yhat_upper", T.DoubleType())])
-    out = data.groupBy(*group_keys).applyInPandas(_forecast_group(group_keys, periods), schema)
+    out = data.mapInArrow(_forecast_task(group_keys, periods), schema)
     return out.drop("_series") if not keys else out
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,3 +135,18 @@ def test_each_star_has_its_own_forecast(spark, sf001, data_dir):
     assert spark.table(f"{odd}.gold_forecast").inputFiles() != spark.table(f"{small}.gold_forecast").inputFiles() == first
     forecasting.forecast_timeline(spark, sf001)  # the sales are the same, so nothing is fitted again
     assert spark.table(f"{small}.gold_forecast").inputFiles() == first
+
+
+def _made_up_series(n):
+    """Rows of ``n`` short series of different length, sorted by series as a task gets them."""
+    rows = [(k, 19000 + 9 * i, float((i * k) % 5 + 1)) for k in range(n) for i in range(2 + k % 9)]
+    return pa.RecordBatch.from_pylist([{"k": k, "day": d, "y": y} for k, d, y in rows],
+                                      pa.schema([("k", pa.int64()), ("day", pa.int32()), ("y", pa.float64())]))
+
+
+def test_short_series_are_fitted_many_at_a_time(monkeypatch):
+    fit, blocks = fc._fit_block, []
+    monkeypatch.setattr(fc, "_fit_block", lambda days, y, counts: blocks.append(len(counts)) or fit(days, y, counts))
+    fitted = [r for part in fc._fit_task(["k"])([_made_up_series(300)]) for r in part.to_pylist()]
+    assert sorted(r["k"] for r in fitted) == list(range(300))
+    assert sum(blocks) == 300 and len(blocks) <= 5
