@@ -150,3 +150,16 @@ def test_short_series_are_fitted_many_at_a_time(monkeypatch):
     fitted = [r for part in fc._fit_task(["k"])([_made_up_series(300)]) for r in part.to_pylist()]
     assert sorted(r["k"] for r in fitted) == list(range(300))
     assert sum(blocks) == 300 and len(blocks) <= 5
+
+
+def test_forecasts_do_not_depend_on_how_rows_reach_a_task(monkeypatch):
+    rows = _made_up_series(40)
+
+    def forecast(batches):
+        parts = [r for part in fc._forecast_task(["k"], 5)(batches) for r in part.to_pylist()]
+        return {(r["k"], r["ds"]): r["yhat"] for r in parts}
+    together = forecast([rows])
+    monkeypatch.setattr(fc, "BLOCK_DAYS", 1)
+    split = forecast([rows.slice(at, 7) for at in range(0, len(rows), 7)])
+    assert len(together) == len(rows) + 40 * 5
+    assert split == pytest.approx(together, rel=1e-3, abs=1e-3)
