@@ -163,3 +163,13 @@ def test_forecasts_do_not_depend_on_how_rows_reach_a_task(monkeypatch):
     split = forecast([rows.slice(at, 7) for at in range(0, len(rows), 7)])
     assert len(together) == len(rows) + 40 * 5
     assert split == pytest.approx(together, rel=1e-3, abs=1e-3)
+
+
+def test_fitted_days_stay_with_their_own_series_in_a_block():
+    # Every series is a constant of its own, so a mix-up within a block would show at once.
+    rows = _made_up_series(60).to_pandas()
+    rows["y"] = rows["k"] + 1.0
+    parts = fc._forecast_task(["k"], 1)([pa.RecordBatch.from_pandas(rows, preserve_index=False)])
+    found = [(r["k"] + 1.0, r["yhat"]) for part in parts for r in part.to_pylist() if not r["is_future"]]
+    assert len(found) == len(rows)
+    assert all(abs(y - yhat) < 0.05 * y for y, yhat in found)
