@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from .sales_stream import epoch_writer, use_rocksdb
 
 PAIR = ["store_id", "product_id"]
+LEVEL = ["record_id", "stock_on_hand", "recorded_at", "low"]
 ALERT = "record_id long, store_id long, product_id long, stock_on_hand int, recorded_at string"
 # Written like this, times compare as texts, whatever the session's time zone.
 TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -30,13 +31,16 @@ def _alerts(pair, batches, state):
     """The alerts of one pair's new levels, taken in order of arrival; outdated levels are skipped."""
     latest, low = state.get if state.exists else ("", False)
     found = []
-    for row in pd.concat(list(batches)).sort_values("record_id").itertuples(index=False):
-        if row.recorded_at >= latest:
-            if row.low and not low:
-                found.append((row.record_id, *pair, row.stock_on_hand, row.recorded_at))
-            latest, low = row.recorded_at, bool(row.low)
+    # Most pairs have few new levels, for which plain tuples are much faster than data frames.
+    rows = (row for b in batches for row in zip(*(b[c].tolist() for c in LEVEL), strict=True))
+    for record_id, stock, recorded_at, is_low in sorted(rows, key=lambda row: row[0]):
+        if recorded_at >= latest:
+            if is_low and not low:
+                found.append((record_id, *pair, stock, recorded_at))
+            latest, low = recorded_at, is_low
     state.update((latest, low))
-    yield pd.DataFrame(found, columns=["record_id", *PAIR, "stock_on_hand", "recorded_at"])
+    if found:
+        yield pd.DataFrame(found, columns=["record_id", *PAIR, "stock_on_hand", "recorded_at"])
 
 
 def run_alerts(levels: DataFrame, weekly_rates: DataFrame, out: str, safety_weeks: int = 2) -> DataFrame:
