@@ -101,15 +101,23 @@ def _changepoints(t: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     return n[:, 0], np.where(used, np.take_along_axis(t, np.where(used, at, 0), 1), np.inf)
 
 
+def _seasons(days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The yearly and weekly terms of each different day, and where those of every one of ``days`` stand."""
+    known, at = np.unique(days, return_inverse=True)
+    terms = np.hstack([_fourier(known, YEARLY_PERIOD, YEARLY_ORDER), _fourier(known, WEEKLY_PERIOD, WEEKLY_ORDER)])
+    return terms, at.reshape(days.shape)
+
+
 def _design(days: np.ndarray, first_day: np.ndarray, span: np.ndarray, cps: np.ndarray) -> np.ndarray:
     """The model's terms for ``days`` (series x day): offset, growth, changepoints, yearly, weekly."""
     t = (days - first_day[:, None]) / span[:, None]
-    known, at = np.unique(days, return_inverse=True)
-    seasons = np.hstack([_fourier(known, YEARLY_PERIOD, YEARLY_ORDER), _fourier(known, WEEKLY_PERIOD, WEEKLY_ORDER)])
+    seasons, at = _seasons(days)
     x = np.empty((*t.shape, 2 + N_CHANGEPOINTS + seasons.shape[1]))
     x[..., 0], x[..., 1] = 1.0, t
-    np.maximum(t[..., None] - cps[:, None, :], 0.0, out=x[..., 2:2 + N_CHANGEPOINTS])
-    x[..., 2 + N_CHANGEPOINTS:] = seasons[at.reshape(t.shape)]
+    changes = x[..., 2:2 + N_CHANGEPOINTS]
+    np.subtract(t[..., None], cps[:, None, :], out=changes)
+    np.maximum(changes, 0.0, out=changes)
+    x[..., 2 + N_CHANGEPOINTS:] = seasons[at]
     return x
 
 
@@ -122,11 +130,10 @@ def _fit_block(days: np.ndarray, y: np.ndarray, counts: np.ndarray) -> dict[str,
     scale[scale == 0] = 1.0
     ys = np.where(real, y / scale[:, None], 0.0)
     n_cp, cps = _changepoints((days - first[:, None]) / span[:, None], counts)
-    x = _design(days, first, span, cps)
+    terms = _design(np.hstack([days, last[:, None] + np.arange(1.0, HORIZON_DAYS + 1)]), first, span, cps)
+    terms[span < 14, :, -2 * WEEKLY_ORDER:] = 0.0  # too short for weekly terms
+    x, ahead = terms[:, :days.shape[1]], terms[:, days.shape[1]:]
     x[~real] = 0.0
-    ahead = _design(last[:, None] + np.arange(1.0, HORIZON_DAYS + 1), first, span, cps)
-    for terms in (x, ahead):
-        terms[span < 14, :, -2 * WEEKLY_ORDER:] = 0.0  # too short for weekly terms
     prior = np.tile(np.repeat([PRIOR_TREND, PRIOR_DELTA, PRIOR_SEASONAL],
                               [2, N_CHANGEPOINTS, 2 * (YEARLY_ORDER + WEEKLY_ORDER)]), (len(days), 1))
     yearly = slice(2 + N_CHANGEPOINTS, 2 + N_CHANGEPOINTS + 2 * YEARLY_ORDER)
@@ -135,20 +142,23 @@ def _fit_block(days: np.ndarray, y: np.ndarray, counts: np.ndarray) -> dict[str,
     xtx, xty = xt @ x, xt @ ys[..., None]
     diagonal = np.arange(x.shape[2])
 
-    def penalised(sigma2: np.ndarray) -> np.ndarray:
-        out = xtx.copy()
-        out[:, diagonal, diagonal] += sigma2[:, None] / prior
+    def penalised(series: np.ndarray) -> np.ndarray:
+        out = xtx[series]
+        out[:, diagonal, diagonal] += sigma2[series, None] / prior[series]
         return out
 
     mean = ys.sum(axis=1) / counts
     sigma2 = np.maximum((np.where(real, ys - mean[:, None], 0.0) ** 2).sum(axis=1) / counts, 1e-4)
+    beta, every = np.empty_like(xty), np.arange(len(days))
+    moving = every
     for _ in range(FIT_ROUNDS):
-        beta = np.linalg.solve(penalised(sigma2), xty)
+        beta[moving] = np.linalg.solve(penalised(moving), xty[moving])
         resid = ys - (x @ beta)[..., 0]
-        sigma2 = np.maximum((resid ** 2).sum(axis=1) / counts, 1e-8)
+        before, sigma2 = sigma2, np.maximum((resid ** 2).sum(axis=1) / counts, 1e-8)
+        moving = np.flatnonzero(sigma2 != before)  # the others would get the same solution again
     beta = beta[..., 0]
     # Estimating the parameters costs degrees of freedom and adds error to new days.
-    inverse = np.linalg.inv(penalised(sigma2))
+    inverse = np.linalg.inv(penalised(every))
     noise = sigma2 * counts / np.maximum(counts - (inverse * xtx).sum(axis=(1, 2)), 1.0)
     spread = (inverse * (ahead.transpose(0, 2, 1) @ ahead)).sum(axis=(1, 2)) / HORIZON_DAYS
     deltas = beta[:, 2:2 + N_CHANGEPOINTS]
@@ -176,10 +186,15 @@ def _quantile(ranked: np.ndarray, counts: np.ndarray, q: float) -> np.ndarray:
 def _score_block(params: dict[str, np.ndarray], days: np.ndarray, width: float = BAND_WIDTH) -> tuple[np.ndarray, ...]:
     """Point estimate and band for ``days`` (series x day) from fitted parameters."""
     first, span, scale = params["first_ds"], params["t_span"], params["y_scale"][:, None]
-    beta = np.column_stack([params[k] for k in ("offset", "growth", "deltas", "yearly", "weekly")])
-    yhat = (_design(days, first, span, params["changepoints"]) @ beta[..., None])[..., 0] * scale
+    t = (days - first[:, None]) / span[:, None]
+    yhat = params["offset"][:, None] + params["growth"][:, None] * t
+    for delta, start in zip(params["deltas"].T, params["changepoints"].T, strict=True):
+        yhat += delta[:, None] * np.maximum(t - start[:, None], 0.0)
+    seasons, at = _seasons(days)
+    by_series = np.hstack([params["yearly"], params["weekly"]]) @ seasons.T
+    yhat = (yhat + np.take_along_axis(by_series, at, 1)) * scale
     z = NormalDist().inv_cdf(0.5 + width / 2)
-    h = np.maximum((days - first[:, None]) / span[:, None] - 1.0, 0.0)
+    h = np.maximum(t - 1.0, 0.0)
     new_var = (scale * z) ** 2 * params["trend_rate_var"][:, None] * h ** 3
     new_var += np.where(h > 0, params["fit_var"][:, None], 0.0) * z ** 2
     return (yhat, yhat - np.sqrt(params["band_low"][:, None] ** 2 + new_var),

@@ -173,3 +173,12 @@ def test_fitted_days_stay_with_their_own_series_in_a_block():
     found = [(r["k"] + 1.0, r["yhat"]) for part in parts for r in part.to_pylist() if not r["is_future"]]
     assert len(found) == len(rows)
     assert all(abs(y - yhat) < 0.05 * y for y, yhat in found)
+
+
+def test_settled_series_are_not_solved_again(monkeypatch):
+    solve, solved = np.linalg.solve, []
+    monkeypatch.setattr(np.linalg, "solve", lambda a, b: solved.append(len(a)) or solve(a, b))
+    days = np.tile(np.arange(19000.0, 19040.0), (20, 1))
+    params = fc._fit_block(days, np.ones(days.shape), np.full(20, 40))
+    assert sum(solved) <= 3 * 20  # a constant series has its noise at the lower limit after two rounds
+    assert params["sigma"] == pytest.approx(np.full(20, 1e-4))
