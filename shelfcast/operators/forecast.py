@@ -233,7 +233,7 @@ def _series_ends(batch: pa.RecordBatch, keys: list[str]) -> np.ndarray:
 
 
 def _fitted_blocks(batch: pa.RecordBatch, ends: np.ndarray):
-    """Fit all series of a batch: yields a row of each, their parameters, and their dates with the number of each."""
+    """Fit all series of a batch: yields a row of each, their parameters, their dates and values, and the number of dates."""
     owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
     day, y = batch.column("day").to_numpy().astype(float), batch.column("y").to_numpy(zero_copy_only=False)
     order = np.lexsort((day, owner))
@@ -241,7 +241,7 @@ def _fitted_blocks(batch: pa.RecordBatch, ends: np.ndarray):
     known = ~np.isnan(y)
     new = np.append(True, (owner[1:] != owner[:-1]) | (day[1:] != day[:-1]))
     rows, dates = _Rows(owner[known], len(ends)), _Rows(owner[new], len(ends))
-    known_day, known_y, date = day[known], y[known], day[new]
+    known_day, known_y, date, date_y = day[known], y[known], day[new], y[new]
     # The longest series come first, so each block holds series of similar length.
     ids = np.argsort(-rows.counts, kind="stable")[:np.count_nonzero(rows.counts > 1)]
     while len(ids):
@@ -249,7 +249,8 @@ def _fitted_blocks(batch: pa.RecordBatch, ends: np.ndarray):
         block, ids = ids[:n], ids[n:]
         at = rows.places(block)
         params = _fit_block(known_day[at], known_y[at], rows.counts[block])
-        yield ends[block] - 1, params, date[dates.places(block)], dates.counts[block]
+        at = dates.places(block)
+        yield ends[block] - 1, params, date[at], date_y[at], dates.counts[block]
 
 
 # The per-series fit runs in Python workers; ship this module's code with each
@@ -270,7 +271,7 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
 def _fit_task(keys: list[str]):
     def run(batches):
         for batch, ends in _whole_series(batches, keys):
-            for ids, params, _, _ in _fitted_blocks(batch, ends):
+            for ids, params, *_ in _fitted_blocks(batch, ends):
                 sizes = {"changepoints": params["n_changepoints"], "deltas": params["n_changepoints"]}
                 columns = {k: batch.column(k).take(pa.array(ids)) for k in keys}
                 for field in PARAM_FIELDS:
@@ -283,16 +284,20 @@ def _fit_task(keys: list[str]):
     return run
 
 
-def _forecast_task(keys: list[str], periods: int):
+def _forecast_task(keys: list[str], periods: int, actual: bool = False):
     def run(batches):
         for batch, ends in _whole_series(batches, keys):
-            for ids, params, history, counts in _fitted_blocks(batch, ends):
+            for ids, params, history, y, counts in _fitted_blocks(batch, ends):
                 days = np.hstack([history, history[:, -1:] + np.arange(1.0, periods + 1)])
                 future = np.broadcast_to(np.arange(days.shape[1]) >= history.shape[1], days.shape)
                 used = future | (np.arange(days.shape[1]) < counts[:, None])
                 columns = {k: batch.column(k).take(pa.array(np.repeat(ids, used.sum(axis=1)))) for k in keys}
                 values = [_dates(days[used]), future[used], *(v[used] for v in _score_block(params, days))]
-                yield pa.RecordBatch.from_pydict(columns | dict(zip(PREDICTION_COLUMNS, values, strict=True)))
+                columns |= dict(zip(PREDICTION_COLUMNS, values, strict=True))
+                if actual:
+                    y = np.hstack([y, np.full((len(y), periods), np.nan)])
+                    columns["y"] = pa.array(y[used], from_pandas=True)  # null where unknown
+                yield pa.RecordBatch.from_pydict(columns)
     return run
 
 
@@ -380,22 +385,27 @@ def predict(params: DataFrame, frame: DataFrame, keys: tuple[str, ...] = (),
 
 
 def forecast(series: DataFrame, keys: tuple[str, ...] = (), periods: int = HORIZON_DAYS,
-             params: DataFrame | None = None) -> DataFrame:
+             params: DataFrame | None = None, actual: bool = False) -> DataFrame:
     """History and ``periods`` future days per series: ``(*keys, ds, is_future, yhat, band)``.
 
     Without ``params`` each series is fitted and scored in the same task
     (one shuffle, vectorised scoring). With a stored parameter table the
     dates are scored by Spark expressions instead. Series without a model
     (under two days) produce no rows.
+
+    With ``actual``, the fitted series' own values come along as ``y``, so that errors need
+    no join. This asks for one row per series and day, and for no ``params``.
     """
     if params is not None:
+        if actual:
+            raise ValueError("actual values come with newly fitted models only")
         return predict(params, future_frame(series, keys, periods), keys)
     group_keys, data = _grouped_input(series, keys)
     schema = T.StructType([data.schema[k] for k in group_keys] + [
         T.StructField("ds", T.DateType()), T.StructField("is_future", T.BooleanType()),
         T.StructField("yhat", T.DoubleType()), T.StructField("yhat_lower", T.DoubleType()),
-        T.StructField("yhat_upper", T.DoubleType())])
-    out = data.mapInArrow(_forecast_task(group_keys, periods), schema)
+        T.StructField("yhat_upper", T.DoubleType())] + [T.StructField("y", T.DoubleType())] * actual)
+    out = data.mapInArrow(_forecast_task(group_keys, periods, actual), schema)
     return out.drop("_series") if not keys else out
 
 
@@ -415,10 +425,15 @@ def forecast_errors(predictions: DataFrame, actuals: DataFrame, keys: tuple[str,
     """
     a = actuals.where(F.col("y").isNotNull()).select(*keys, "ds", F.col("y").cast("double").alias("y"))
     p = predictions.where(F.col("yhat").isNotNull()).select(*keys, "ds", F.col("yhat").cast("double").alias("yhat"))
-    joined = join_null_safe(a, p, [*keys, "ds"])
+    return fitted_errors(join_null_safe(a, p, [*keys, "ds"]), keys)
+
+
+def fitted_errors(days: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """The same errors for ``days`` that hold both the actual ``y`` and ``yhat``; others are left out."""
     abs_error = F.abs(F.col("y") - F.col("yhat"))
-    return joined.select(*keys, "ds", "y", "yhat", abs_error.alias("abs_error"),
-                         F.when(F.col("y") != 0, abs_error / F.col("y")).alias("pct_error"))
+    known = days.where(F.col("y").isNotNull() & F.col("yhat").isNotNull())
+    return known.select(*keys, "ds", "y", "yhat", abs_error.alias("abs_error"),
+                        F.when(F.col("y") != 0, abs_error / F.col("y")).alias("pct_error"))
 
 
 def forecast_metrics(errors: DataFrame, keys: tuple[str, ...] = (), run_ts: dt.datetime | None = None) -> DataFrame:

@@ -177,12 +177,10 @@ def forecast_run_metrics(spark: SparkSession, root: str, run_ts: dt.datetime = B
     }
     metrics = None
     for level, (keys, series) in levels.items():
-        series = _saved(series, f"{work}/{level}/series")
-        pred = _saved(fc.forecast(series, keys), f"{work}/{level}/prediction")
+        pred = _saved(fc.forecast(series, keys, actual=True), f"{work}/{level}/prediction")
         table = f"forecast_per_{level}"
         catalog.replace_table(fc.as_gold(pred, keys), f"{namespace}.{table}", f"{location}/{table}")
-        errors = fc.forecast_errors(pred.where(~F.col("is_future")), series, keys)
-        part = fc.forecast_metrics(errors, keys, run_ts).withColumn("level", F.lit(level))
+        part = fc.forecast_metrics(fc.fitted_errors(pred, keys), keys, run_ts).withColumn("level", F.lit(level))
         metrics = part if metrics is None else metrics.unionByName(part, allowMissingColumns=True)
     metrics = metrics.select("level", "product_category", "store_id", "product_id", "n_days", "mae", "mape", "rmse",
                              "accuracy", "last_run")

@@ -182,3 +182,18 @@ def test_settled_series_are_not_solved_again(monkeypatch):
     params = fc._fit_block(days, np.ones(days.shape), np.full(20, 40))
     assert sum(solved) <= 3 * 20  # a constant series has its noise at the lower limit after two rounds
     assert params["sigma"] == pytest.approx(np.full(20, 1e-4))
+
+
+def test_actual_values_come_with_the_forecast(spark):
+    rows = [(k, dt.date(2022, 1, 1) + dt.timedelta(3 * i), None if i == 4 else float(i % 5 + (k or 0)))
+            for k in (1, 2, None) for i in range(30)]
+    series = spark.createDataFrame(rows, "k long, ds date, y double")
+    pred = fc.forecast(series, ("k",), actual=True).cache()
+    found = {(r.k, r.ds): r.y for r in pred.where("not is_future").collect()}
+    assert found == {(k, ds): y for k, ds, y in rows}
+    assert pred.where("is_future and y is not null").isEmpty()
+    joined = fc.forecast_metrics(fc.forecast_errors(pred.drop("y"), series, ("k",)), ("k",))
+    direct = {r.k: r for r in fc.forecast_metrics(fc.fitted_errors(pred, ("k",)), ("k",)).collect()}
+    assert len(direct) == 3
+    for r in joined.collect():
+        assert tuple(direct[r.k])[1:] == pytest.approx(tuple(r)[1:])
