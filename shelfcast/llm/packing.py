@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Iterable
 from itertools import batched, chain
 from unicodedata import is_normalized
 
@@ -30,7 +31,8 @@ class WordCoder:
 
     The vocabulary lowers letters and never joins text across white space, or a
     letter with a comma or full stop, so words are encoded once in lower case and
-    without a final mark. Words are remembered until they take about ``limit`` bytes.
+    without a final mark. Words are remembered until they take about ``limit`` bytes; then
+    only those stay that the next texts use again, as most words never come back.
     """
 
     def __init__(self, vocabulary: str, limit: int = 96 << 20):
@@ -45,7 +47,8 @@ class WordCoder:
         split = [self._words(t) for t in texts]
         words = set(chain.from_iterable(split))
         if self.size > self.limit:
-            self.known, self.size = {}, 0
+            self.known = {word: self.known[word] for word in words.intersection(self.known)}
+            self.size = self._bytes(self.known)
         self._learn(words.difference(self.known))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
@@ -71,8 +74,11 @@ class WordCoder:
                 start = end
         for word in marked:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-        # What Python needs for the entries, or a little more.
-        self.size += sum(4 * len(word) + len(self.known[word]) + 200 for word in new.union(plain))
+        self.size += self._bytes(new.union(plain))
+
+    def _bytes(self, words: Iterable[str]) -> int:
+        """What Python needs for the entries of known words, or a little more."""
+        return sum(4 * len(word) + len(self.known[word]) + 200 for word in words)
 
 
 class Windows:

@@ -10,7 +10,7 @@ import numpy as np
 from rows import documents, odd_texts
 from tokenizers import Tokenizer
 
-from shelfcast.llm.packing import Windows, pack
+from shelfcast.llm.packing import Windows, WordCoder, pack
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -59,3 +59,14 @@ def test_a_piece_goes_where_the_squares_grow_least():
                 costs[level] = int((after ** 2).sum())
         windows.place(("x", 0, b"", 0), length)
         assert int((windows.count ** 2).sum()) == min(costs.values())
+
+
+def test_words_met_again_outlive_a_full_memory(monkeypatch):
+    coder, learnt = WordCoder(VOCABULARY, limit=1), []
+    learn = coder._learn
+    monkeypatch.setattr(coder, "_learn", lambda new: learnt.append(new) or learn(new))
+    texts = ["shelf stock", "stock order", "stock crate"]
+    found = [coder.encode([text])[0] for text in texts]
+    assert learnt == [{"shelf", "stock"}, {"order"}, {"crate"}]
+    assert coder.known.keys() == {"stock", "crate"}
+    assert found == [WordCoder(VOCABULARY).encode([text])[0] for text in texts]
